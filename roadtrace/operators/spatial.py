@@ -9,7 +9,7 @@ Points whose best candidate is farther (GPS spikes, points outside the network)
 coarser grid whose cell is chosen from the distance already found, so the next round is
 certain; points with no candidate at all double the cell each round. The retry set is small,
 is collapsed to distinct positions first (a hot spot of identical fixes is matched once), and
-each round is checkpointed to the shared folder to cut lineage.
+each round is written to the shared folder and read back, which cuts the lineage.
 
 The join side that is broadcast is the cell index, whose row count is measured before the
 join; above ``broadcast_rows`` both sides are shuffled on the cell instead, and adaptive
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtrace.functions.geometry import box_distance2, segment_projection, wkt_vertices
-from roadtrace.session import shared_dir
+from roadtrace.session import materialize
 
 DEFAULT_CELL_DEG = 0.001
 # Share of the cell size below which a best candidate is certain; leaves room for rounding.
@@ -173,16 +173,15 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
     pts = _with_cell(pts, cell_deg)
     group_cols = [*carry, x, y, "_px", "_py", "level"]
 
-    shared_dir(spark)
     index0 = cell_index(shapes, [0], cell_deg, kind).persist()
     small = index0.count() <= broadcast_rows
-    first = _best_candidates(pts, index0, kind, group_cols, small).checkpoint(eager=True)
+    first = materialize(_best_candidates(pts, index0, kind, group_cols, small), "match-round")
     index0.unpersist()
 
     done = [first.where(_certain(cell_deg))]
     pending = first.where(~_certain(cell_deg)).withColumn("level", _next_level(cell_deg)) \
         .drop("_best")
-    pending = pending.checkpoint(eager=True)
+    pending = materialize(pending, "match-pending")
     n_pending = pending.count()
     rounds = 0
     while n_pending > 0:
@@ -190,12 +189,12 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
         if rounds > MAX_LEVEL:
             raise RuntimeError("nearest-road retry did not converge")
         locations = pending.select("level", "_px", "_py").distinct()
-        locations = _with_cell(locations, cell_deg).checkpoint(eager=True)
+        locations = materialize(_with_cell(locations, cell_deg), "match-locations")
         levels = sorted(r["level"] for r in locations.select("level").distinct().collect())
         index = cell_index(shapes, levels, cell_deg, kind).persist()
         small_index = index.count() <= broadcast_rows
         best = _best_candidates(locations, index, kind, ["level", "_px", "_py"], small_index)
-        best = best.checkpoint(eager=True)
+        best = materialize(best, "match-round")
         index.unpersist()
         n_locations = best.count()
         resolved = best.where(_certain(cell_deg)).select("level", "_px", "_py", "_best")
@@ -206,7 +205,8 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
             .withColumn("_next", _next_level(cell_deg)).select("level", "_px", "_py", "_next")
         pending = pending.join(F.broadcast(unresolved) if n_locations <= broadcast_rows
                                else unresolved, ["level", "_px", "_py"]) \
-            .withColumn("level", F.col("_next")).drop("_next").checkpoint(eager=True)
+            .withColumn("level", F.col("_next")).drop("_next")
+        pending = materialize(pending, "match-pending")
         n_pending = pending.count()
     shapes.unpersist()
 

@@ -143,3 +143,11 @@ GCJ_TO_WGS84_SQL = f"""
 SELECT point_id, trajectory_id, {_WLON} AS lon, {_WLAT} AS lat
 FROM ({_parsed("traj_points")}) WHERE lon IS NOT NULL
 """
+
+
+def reference_queries() -> dict[str, str]:
+    """Query name to reference SQL, for every query whose result the SQL states exactly."""
+    return {
+        "map_match_history": MAP_MATCH_HISTORY_SQL,
+        "gcj_to_wgs84": GCJ_TO_WGS84_SQL,
+    }

@@ -69,3 +69,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for the tables one job run writes."""
     path = os.path.join(shared_dir(spark), "roadtrace-runs", f"{job}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def materialize(df, name: str):
+    """Writes ``df`` once as Parquet under a new folder of the shared folder and reads it back.
+
+    This cuts the lineage like a checkpoint, but computes the plan a single time (an eager RDD
+    checkpoint runs it once to count and again to save), and a lost executor costs a re-read,
+    not a recomputation.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
