@@ -32,7 +32,9 @@ def segment_projection(px: Column, py: Column, ax: Column, ay: Column,
                        bx: Column, by: Column) -> tuple[Column, Column, Column]:
     """Closest point ``(qx, qy)`` on segment ``ab`` to ``p`` and its squared distance.
 
-    ``u`` is the clamped projection parameter; a zero-length segment gives ``q = a``.
+    ``u`` is the clamped projection parameter; a zero-length segment gives ``q = a``. This
+    returns one expression tree that repeats ``u``; on large tables prefer
+    :func:`with_segment_projection`, which computes each step once.
     """
     dx = bx - ax
     dy = by - ay
@@ -46,6 +48,30 @@ def segment_projection(px: Column, py: Column, ax: Column, ay: Column,
     return qx, qy, d2
 
 
+def with_segment_projection(df, px: str, py: str, ax: str, ay: str, bx: str, by: str,
+                            qx: str = "qx", qy: str = "qy", d2: str = "d2"):
+    """Adds ``qx``, ``qy`` (closest point on segment ``ab`` to ``p``) and ``d2`` (its squared
+    distance) as columns, one step per projection.
+
+    Each intermediate value is its own column, so the optimizer keeps the steps apart instead
+    of inlining a value into every place that uses it, and the generated code stays small.
+    """
+    p_x, p_y, a_x, a_y, b_x, b_y = (F.col(c) for c in (px, py, ax, ay, bx, by))
+    df = df.withColumns({"_sp_dx": b_x - a_x, "_sp_dy": b_y - a_y})
+    dx, dy = F.col("_sp_dx"), F.col("_sp_dy")
+    df = df.withColumns({"_sp_len2": dx * dx + dy * dy,
+                         "_sp_dot": (p_x - a_x) * dx + (p_y - a_y) * dy})
+    len2, dot = F.col("_sp_len2"), F.col("_sp_dot")
+    df = df.withColumn("_sp_u", F.when(len2 > 0, dot / len2).otherwise(F.lit(0.0)))
+    u = F.col("_sp_u")
+    df = df.withColumn("_sp_u", F.when(u < 0, F.lit(0.0)).when(u > 1, F.lit(1.0)).otherwise(u))
+    df = df.withColumns({qx: a_x + u * dx, qy: a_y + u * dy})
+    ex, ey = p_x - F.col(qx), p_y - F.col(qy)
+    df = df.withColumns({"_sp_ex": ex, "_sp_ey": ey})
+    df = df.withColumn(d2, F.col("_sp_ex") * F.col("_sp_ex") + F.col("_sp_ey") * F.col("_sp_ey"))
+    return df.drop("_sp_dx", "_sp_dy", "_sp_len2", "_sp_dot", "_sp_u", "_sp_ex", "_sp_ey")
+
+
 def box_distance2(px: Column, py: Column, min_x: Column, min_y: Column,
                   max_x: Column, max_y: Column) -> Column:
     """Squared distance from a point to an axis-aligned box; 0 inside it."""

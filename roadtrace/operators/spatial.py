@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtrace.functions.geometry import box_distance2, segment_projection, wkt_vertices
+from roadtrace.functions.geometry import box_distance2, wkt_vertices, with_segment_projection
 from roadtrace.session import materialize
 
 DEFAULT_CELL_DEG = 0.001
@@ -121,17 +121,21 @@ def _best_candidates(points: DataFrame, index: DataFrame, kind: str, group_cols:
     """Per point, the nearest candidate as ``_best`` (null when the cell holds no shape)."""
     idx = F.broadcast(index) if broadcast else index
     j = points.join(idx, ["level", "cx", "cy"], "left")
-    px, py = F.col("_px"), F.col("_py")
     if kind == "segment":
-        qx, qy, d2 = segment_projection(px, py, F.col("ax"), F.col("ay"),
-                                        F.col("bx"), F.col("by"))
+        j = with_segment_projection(j, "_px", "_py", "ax", "ay", "bx", "by",
+                                    qx="_qx", qy="_qy", d2="_d2")
     else:
-        d2 = box_distance2(px, py, F.col("ax"), F.col("ay"), F.col("bx"), F.col("by"))
-        qx, qy = F.lit(None).cast("double"), F.lit(None).cast("double")
-    cand = F.struct(d2.alias("d2"), F.col("road_id"), F.col("part"),
-                    qx.alias("qx"), qy.alias("qy"))
-    return j.groupBy(*group_cols).agg(
-        F.min(F.when(F.col("road_id").isNotNull(), cand)).alias("_best"))
+        j = j.withColumns({"_d2": box_distance2(F.col("_px"), F.col("_py"), F.col("ax"),
+                                                F.col("ay"), F.col("bx"), F.col("by")),
+                           "_qx": F.lit(None).cast("double"),
+                           "_qy": F.lit(None).cast("double")})
+    cand = F.struct(F.col("_d2").alias("d2"), F.col("road_id"), F.col("part"),
+                    F.col("_qx").alias("qx"), F.col("_qy").alias("qy"))
+    # The candidate is built in projections (whole-stage code); the aggregate only compares
+    # structs. Candidates of a point come out of one task, so the partial aggregate leaves one
+    # row per point before any shuffle.
+    j = j.withColumn("_cand", F.when(F.col("road_id").isNotNull(), cand))
+    return j.groupBy(*group_cols).agg(F.min("_cand").alias("_best"))
 
 
 def _certain(base: float) -> F.Column:
