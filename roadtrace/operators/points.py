@@ -105,8 +105,12 @@ def assign_dense_ids(df: DataFrame, order_col: str = POINT_KEY, out: str = "dens
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.approxQuantile(order_col, probs, 0.001) if probs else []
     splits = [float("-inf"), *sorted({float(b) for b in bounds}), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket") \
-        .transform(df.withColumn("_order_d", F.col(order_col).cast("double")))
+    with_order = df.withColumn("_order_d", F.col(order_col).cast("double"))
+    if len(splits) < 3:
+        bucketed = with_order.withColumn("_bucket", F.lit(0.0))
+    else:
+        bucketed = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_bucket") \
+            .transform(with_order)
     ranked = bucketed.withColumn(
         "_rank", F.row_number().over(Window.partitionBy("_bucket").orderBy(order_col)) - 1)
     counts = ranked.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))

@@ -33,7 +33,9 @@ def sessionize(points: DataFrame, key: str = "entity_id", gap_s: float = 600.0,
     offsets = starts.withColumn("_offset", F.coalesce(F.sum("_n_starts").over(
         Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0))).select(key, "_bucket", "_offset")
-    running = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    # A range frame counts every row of an equal time together, so fixes that share a time
+    # share a session whatever order the sort left them in. Only the first of them can start one.
+    running = F.sum("_start").over(w.rangeBetween(Window.unboundedPreceding, 0))
     return flagged.join(offsets, [key, "_bucket"]) \
         .withColumn("session_no", (F.col("_offset") + running - 1).cast("long")) \
         .drop("_us", "_bucket", "_prev_last", "_start", "_offset")

@@ -143,13 +143,31 @@ def _certain(base: float) -> F.Column:
     return F.col("_best").isNotNull() & (F.col("_best.d2") < g * g)
 
 
-def _next_level(base: float) -> F.Column:
+def _next_level(base: float, bounds: tuple[float, float, float, float]) -> F.Column:
+    """The grid level of a point's next round.
+
+    With a candidate at distance ``d``, the level whose cell exceeds ``d`` (so the next round is
+    certain). Without one, the level whose cell reaches the network's bounding box: the
+    distance to that box is a lower bound of the distance to any road, so smaller cells would
+    find nothing again.
+    """
     d = F.sqrt(F.col("_best.d2"))
     jump = F.floor(F.log(GROWTH, d / (base * CERTAIN_SHARE))).cast("int") + 1
-    return F.when(F.col("_best").isNull(), F.col("level") + 1) \
+    x0, y0, x1, y1 = bounds
+    lower = F.sqrt(box_distance2(F.col("_px"), F.col("_py"), F.lit(x0), F.lit(y0),
+                                 F.lit(x1), F.lit(y1)))
+    reach = F.floor(F.log(GROWTH, F.greatest(lower, F.lit(base)) / base)).cast("int") + 1
+    return F.when(F.col("_best").isNull(), F.greatest(F.col("level") + 1, reach)) \
         .otherwise(F.greatest(F.col("level") + 1, jump))
 
 
+def network_bounds(shapes: DataFrame) -> tuple[float, float, float, float]:
+    """Bounding box ``(min x, min y, max x, max y)`` of all shapes: four numbers."""
+    r = shapes.agg(F.min(F.least("ax", "bx")), F.min(F.least("ay", "by")),
+                   F.max(F.greatest("ax", "bx")), F.max(F.greatest("ay", "by"))).first()
+    return tuple(float(v) for v in r)
+
+
 def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "lat",
                  by: str = "geometry", cell_deg: float = DEFAULT_CELL_DEG,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -171,6 +189,7 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
     if shapes.limit(1).count() == 0:
         shapes.unpersist()
         raise ValueError("cannot match points against an empty road table")
+    bounds = network_bounds(shapes)
 
     carry = [c for c in points.columns if c not in (x, y)]
     pts = points.withColumns({"_px": F.col(x), "_py": F.col(y), "level": F.lit(0)})
@@ -183,8 +202,8 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
     index0.unpersist()
 
     done = [first.where(_certain(cell_deg))]
-    pending = first.where(~_certain(cell_deg)).withColumn("level", _next_level(cell_deg)) \
-        .drop("_best")
+    pending = first.where(~_certain(cell_deg)) \
+        .withColumn("level", _next_level(cell_deg, bounds)).drop("_best")
     pending = materialize(pending, "match-pending")
     n_pending = pending.count()
     rounds = 0
@@ -206,7 +225,8 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
                               else resolved, ["level", "_px", "_py"])
         done.append(joined.select(*group_cols, "_best"))
         unresolved = best.where(~_certain(cell_deg)) \
-            .withColumn("_next", _next_level(cell_deg)).select("level", "_px", "_py", "_next")
+            .withColumn("_next", _next_level(cell_deg, bounds)) \
+            .select("level", "_px", "_py", "_next")
         pending = pending.join(F.broadcast(unresolved) if n_locations <= broadcast_rows
                                else unresolved, ["level", "_px", "_py"]) \
             .withColumn("level", F.col("_next")).drop("_next")
