@@ -59,7 +59,8 @@ def quarantined_points(raw: DataFrame, text_col: str = "coordinates") -> DataFra
 def strict_points(raw: DataFrame) -> DataFrame:
     """``point_id, trajectory_id, lon, lat`` from every row; any unreadable value fails the job."""
     ll = strict_lonlat(F.col("coordinates"))
-    return raw.select(POINT_KEY, TRIP_KEY, ll.alias("_ll")) \
+    # The check sits in a filter, which no plan can prune, so even a bare count fails.
+    return raw.select(POINT_KEY, TRIP_KEY, ll.alias("_ll")).where(F.col("_ll").isNotNull()) \
         .select(POINT_KEY, TRIP_KEY, F.col("_ll.lon").alias("lon"), F.col("_ll.lat").alias("lat"))
 
 

@@ -66,3 +66,14 @@ def test_strict_fails_on_unreadable(spark, bad):
     df = spark.createDataFrame([("[1,2]",), (bad,)], "t string")
     with pytest.raises(PySparkException):
         df.select(strict_lonlat(F.col("t")).alias("ll")).collect()
+
+
+def test_strict_points_fail_even_when_only_counted(spark):
+    from roadtrace.operators.points import strict_points
+    df = spark.createDataFrame([(1, 1, "[1,2]"), (2, 1, "[]")],
+                               "point_id long, trajectory_id long, coordinates string")
+    with pytest.raises(PySparkException):
+        strict_points(df).count()
+    ok = spark.createDataFrame([(1, 1, "[1,2,3]"), (1, 1, "[1,2,3]")],
+                               "point_id long, trajectory_id long, coordinates string")
+    assert strict_points(ok).count() == 2
