@@ -145,9 +145,245 @@ FROM ({_parsed("traj_points")}) WHERE lon IS NOT NULL
 """
 
 
+def _valid(table: str) -> str:
+    """Distinct valid points of a feed: ``point_id, trajectory_id, entity_id, ts, lon, lat``."""
+    return f"""(SELECT point_id, trajectory_id, entity_id, ts, lon, lat
+            FROM ({_parsed(table)}) WHERE lon IS NOT NULL)"""
+
+
+def _timed(table: str = "traj_points") -> str:
+    """Distinct valid points that carry a time."""
+    return f"(SELECT * FROM {_valid(table)} WHERE ts IS NOT NULL)"
+
+
+NORMALIZE_TIME_SQL = f"""
+SELECT point_id, ts AS time FROM ({_parsed("traj_points")})
+"""
+
+# Tolerant parse of every row (repeats kept): exactly two numbers in square or round brackets.
+CLEAN_LONLAT_SQL = f"""
+SELECT point_id, trajectory_id,
+       CAST(regexp_extract(t, '{_PAIR_ANY}', 1) AS DOUBLE) AS lon,
+       CAST(regexp_extract(t, '{_PAIR_ANY}', 2) AS DOUBLE) AS lat
+FROM (SELECT *, regexp_replace(coordinates, '^\\s+|\\s+$', '', 'g') AS t FROM jump_tasks)
+WHERE (regexp_full_match(t, '{_PAIR_SQUARE}') OR regexp_full_match(t, '{_PAIR_ROUND}'))
+  AND isfinite(TRY_CAST(regexp_extract(t, '{_PAIR_ANY}', 1) AS DOUBLE))
+  AND isfinite(TRY_CAST(regexp_extract(t, '{_PAIR_ANY}', 2) AS DOUBLE))
+"""
+
+ORDER_POINTS_SQL = f"""
+SELECT point_id, trajectory_id, ts AS time,
+       CAST(row_number() OVER (PARTITION BY trajectory_id ORDER BY ts NULLS LAST, point_id) - 1
+            AS INTEGER) AS seq
+FROM {_valid("traj_points")}
+"""
+
+ASSIGN_DENSE_POINT_IDS_SQL = f"""
+SELECT point_id, row_number() OVER (ORDER BY point_id) - 1 AS dense_id
+FROM {_valid("traj_points")}
+"""
+
+DUPLICATE_TIMESTAMPS_SQL = f"""
+SELECT trajectory_id, ts AS time, count(*) AS n_points
+FROM ({_parsed("traj_points")}) WHERE ts IS NOT NULL
+GROUP BY trajectory_id, ts HAVING count(*) > 1
+"""
+
+DEDUP_TIMESTAMPS_SQL = f"""
+SELECT point_id, trajectory_id, ts AS time, lon, lat FROM {_timed()}
+QUALIFY row_number() OVER (PARTITION BY trajectory_id, ts ORDER BY point_id) = 1
+"""
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT point_id, sum(n) AS n_rows, count(*) AS n_versions
+FROM (SELECT point_id, type, time, entity_id, coordinates, trajectory_id, count(*) AS n
+      FROM traj_points GROUP BY ALL)
+GROUP BY point_id HAVING sum(n) > 1
+"""
+
+
+def _form_counts(table: str) -> str:
+    num = _NUM
+    item = f"(?:{num}|null|None)"
+    items = rf"[\[(]\s*(?:{item}(?:\s*,\s*{item})*)?\s*[\])]"
+    return f"""
+SELECT '{table}' AS table_name, category, count(*) AS n_points FROM (
+  SELECT CASE
+    WHEN coordinates IS NULL THEN 'null'
+    WHEN t = '' THEN 'empty'
+    WHEN regexp_full_match(t, '{_PAIR_SQUARE}') AND ok THEN 'list'
+    WHEN regexp_full_match(t, '{_PAIR_ROUND}') AND ok THEN 'tuple'
+    WHEN regexp_full_match(t, '{items}') AND n_items <> 2 THEN 'wrong_count'
+    WHEN regexp_full_match(t, '{items}') AND n_items = 2 AND regexp_matches(t, 'null|None')
+      THEN 'null_item'
+    ELSE 'unreadable' END AS category
+  FROM (SELECT *,
+          coalesce(isfinite(TRY_CAST(regexp_extract(t, '{_PAIR_ANY}', 1) AS DOUBLE))
+                   AND isfinite(TRY_CAST(regexp_extract(t, '{_PAIR_ANY}', 2) AS DOUBLE)),
+                   false) AS ok,
+          CASE WHEN trim(regexp_replace(t, '^[\\[(]|[\\])]$', '', 'g')) = '' THEN 0
+               ELSE len(string_split(regexp_replace(t, '^[\\[(]|[\\])]$', '', 'g'), ','))
+          END AS n_items
+        FROM (SELECT DISTINCT ON (point_id) point_id, coordinates,
+                     regexp_replace(coordinates, '^\\s+|\\s+$', '', 'g') AS t
+              FROM {table} ORDER BY point_id)))
+GROUP BY category"""
+
+
+COORDINATE_QUALITY_REPORT_SQL = " UNION ALL ".join(
+    _form_counts(t) for t in ("traj_points", "eta_tasks", "jump_tasks"))
+
+# Legs between consecutive timed points of a trip, ordered by time then point_id.
+_LEGS = f"""
+(SELECT *, coalesce((epoch_us(ts) - epoch_us(p_ts)) / 60000000.0, 0.0) AS leg_minutes,
+        coalesce(sqrt((lon - p_lon) * (lon - p_lon) + (lat - p_lat) * (lat - p_lat)), 0.0)
+          AS leg_distance
+ FROM (SELECT *, lag(ts) OVER w AS p_ts, lag(lon) OVER w AS p_lon, lag(lat) OVER w AS p_lat
+       FROM {_timed()}
+       WINDOW w AS (PARTITION BY trajectory_id ORDER BY ts, point_id)))"""
+
+HISTORY_LEGS_SQL = f"""
+SELECT point_id, trajectory_id, leg_minutes, leg_distance,
+       CASE WHEN leg_minutes = 0 THEN 0.0 ELSE leg_distance / leg_minutes END AS leg_speed
+FROM {_LEGS}
+"""
+
+FILL_LEG_GAPS_SQL = f"""
+SELECT point_id, trajectory_id, leg_minutes,
+       coalesce(leg_minutes,
+                first_value(leg_minutes IGNORE NULLS) OVER (
+                  PARTITION BY trajectory_id ORDER BY point_id
+                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING),
+                0.0) AS filled_minutes
+FROM (SELECT *, CASE WHEN row_number() OVER w = 1 THEN 0.0
+                     ELSE (epoch_us(ts) - epoch_us(lag(ts) OVER w)) / 60000000.0 END
+                  AS leg_minutes
+      FROM {_valid("traj_points")} WINDOW w AS (PARTITION BY trajectory_id ORDER BY point_id))
+"""
+
+TRIP_SUMMARY_SQL = f"""
+SELECT trajectory_id, min(entity_id) AS entity_id, count(*) AS n_points,
+       min(ts) AS start_time, max(ts) AS end_time,
+       (epoch_us(max(ts)) - epoch_us(min(ts))) / 1e6 AS duration_s,
+       sum(leg_distance) AS path_deg
+FROM {_LEGS} GROUP BY trajectory_id
+"""
+
+TERMINAL_POINTS_SQL = f"""
+SELECT trajectory_id, point_id, ts AS time, lon, lat
+FROM (SELECT *, count(*) OVER (PARTITION BY trajectory_id) AS n FROM {_timed()})
+WHERE n >= 2
+QUALIFY row_number() OVER (PARTITION BY trajectory_id ORDER BY ts DESC, point_id DESC) = 1
+"""
+
+FILTER_SHORT_TRAJECTORIES_SQL = f"""
+SELECT point_id, trajectory_id FROM {_timed()}
+QUALIFY count(*) OVER (PARTITION BY trajectory_id) >= 2
+"""
+
+OUT_OF_ORDER_POINTS_SQL = f"""
+SELECT point_id, trajectory_id, ts AS time,
+       (epoch_us(latest) - epoch_us(ts)) / 1e6 AS lag_s
+FROM (SELECT *, max(ts) OVER (PARTITION BY trajectory_id ORDER BY point_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM ({_parsed("traj_points")}) WHERE ts IS NOT NULL)
+WHERE latest > ts
+"""
+
+TOP_VEHICLES_BY_POINTS_SQL = """
+WITH pts AS (SELECT DISTINCT ON (point_id) point_id, trajectory_id, entity_id
+             FROM traj_points ORDER BY point_id),
+per AS (SELECT entity_id, count(*) AS n_points, count(DISTINCT trajectory_id) AS n_trajectories
+        FROM pts GROUP BY entity_id)
+SELECT CAST(row_number() OVER (ORDER BY n_points DESC, entity_id) AS INTEGER) AS rank,
+       entity_id, n_points, n_trajectories, n_points / (SELECT count(*) FROM pts) AS share
+FROM per ORDER BY n_points DESC, entity_id LIMIT 10
+"""
+
+VEHICLE_DAILY_DISTANCE_SQL = f"""
+SELECT entity_id, CAST(ts AS DATE) AS day, count(DISTINCT trajectory_id) AS n_trajectories,
+       count(*) AS n_points, sum(leg_distance) AS distance_deg
+FROM {_LEGS} GROUP BY entity_id, CAST(ts AS DATE)
+"""
+
+# One-second ticks from each trip's first fix to its last; each tick takes the latest fix at or
+# before it and the earliest at or after it (as-of joins), interpolated linearly in time.
+RESAMPLE_INTERPOLATE_SQL = f"""
+WITH fixes AS ({DEDUP_TIMESTAMPS_SQL}),
+fx AS (SELECT trajectory_id, epoch_us(time) AS us, lon, lat FROM fixes),
+ticks AS (
+  SELECT trajectory_id, unnest(generate_series(CAST(ceil(min(us) / 1e6) AS BIGINT),
+                                               CAST(floor(max(us) / 1e6) AS BIGINT))) AS s
+  FROM fx GROUP BY trajectory_id),
+anchored AS (
+  SELECT t.trajectory_id, t.s, a.us AS us0, a.lon AS lon0, a.lat AS lat0
+  FROM ticks t ASOF JOIN fx a ON t.trajectory_id = a.trajectory_id AND a.us <= t.s * 1000000),
+both_sides AS (
+  SELECT x.*, b.us AS us1, b.lon AS lon1, b.lat AS lat1
+  FROM anchored x ASOF JOIN (SELECT trajectory_id, -us AS neg_us, us, lon, lat FROM fx) b
+    ON x.trajectory_id = b.trajectory_id AND b.neg_us <= -(x.s * 1000000))
+SELECT trajectory_id, make_timestamp(s * 1000000) AS time,
+       CASE WHEN us0 = s * 1000000 OR us1 = us0 THEN lon0
+            ELSE lon0 + (lon1 - lon0) * ((s * 1000000 - us0) / (us1 - us0)) END AS lon,
+       CASE WHEN us0 = s * 1000000 OR us1 = us0 THEN lat0
+            ELSE lat0 + (lat1 - lat0) * ((s * 1000000 - us0) / (us1 - us0)) END AS lat
+FROM both_sides
+"""
+
+SPLIT_LABELLED_ROADS_SQL = """
+SELECT id, highway, highway IS NOT NULL AS labelled FROM roads
+"""
+
+ROAD_TRAFFIC_SQL = f"""
+WITH {history_matches_ctes()}
+SELECT r.id AS road_id, count(DISTINCT h.trajectory_id) AS n_trajectories
+FROM roads r LEFT JOIN matches m ON m.road_id = r.id LEFT JOIN hist h USING (point_id)
+GROUP BY r.id
+"""
+
+ROAD_TRANSITION_COUNTS_SQL = f"""
+WITH {history_matches_ctes()},
+seq AS (SELECT h.trajectory_id, m.road_id,
+               lag(m.road_id) OVER (PARTITION BY h.trajectory_id ORDER BY h.ts, h.point_id)
+                 AS prev_road
+        FROM hist h JOIN matches m USING (point_id) WHERE h.ts IS NOT NULL)
+SELECT prev_road AS from_road_id, road_id AS to_road_id, count(*) AS n_transitions,
+       count(DISTINCT trajectory_id) AS n_trajectories
+FROM seq WHERE prev_road IS NOT NULL AND prev_road <> road_id
+GROUP BY prev_road, road_id
+"""
+
+DROP_TERMINAL_POINTS_SQL = """
+SELECT point_id, trajectory_id, coordinates
+FROM (SELECT DISTINCT ON (point_id) * FROM jump_tasks ORDER BY point_id)
+QUALIFY point_id < max(point_id) OVER (PARTITION BY trajectory_id)
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result the SQL states exactly."""
     return {
         "map_match_history": MAP_MATCH_HISTORY_SQL,
         "gcj_to_wgs84": GCJ_TO_WGS84_SQL,
+        "normalize_time": NORMALIZE_TIME_SQL,
+        "clean_lonlat": CLEAN_LONLAT_SQL,
+        "order_points": ORDER_POINTS_SQL,
+        "assign_dense_point_ids": ASSIGN_DENSE_POINT_IDS_SQL,
+        "duplicate_timestamps": DUPLICATE_TIMESTAMPS_SQL,
+        "dedup_timestamps": DEDUP_TIMESTAMPS_SQL,
+        "exact_duplicate_rows": EXACT_DUPLICATE_ROWS_SQL,
+        "coordinate_quality_report": COORDINATE_QUALITY_REPORT_SQL,
+        "history_legs": HISTORY_LEGS_SQL,
+        "fill_leg_gaps": FILL_LEG_GAPS_SQL,
+        "trip_summary": TRIP_SUMMARY_SQL,
+        "terminal_points": TERMINAL_POINTS_SQL,
+        "filter_short_trajectories": FILTER_SHORT_TRAJECTORIES_SQL,
+        "out_of_order_points": OUT_OF_ORDER_POINTS_SQL,
+        "top_vehicles_by_points": TOP_VEHICLES_BY_POINTS_SQL,
+        "vehicle_daily_distance": VEHICLE_DAILY_DISTANCE_SQL,
+        "resample_interpolate": RESAMPLE_INTERPOLATE_SQL,
+        "split_labelled_roads": SPLIT_LABELLED_ROADS_SQL,
+        "road_traffic": ROAD_TRAFFIC_SQL,
+        "road_transition_counts": ROAD_TRANSITION_COUNTS_SQL,
+        "drop_terminal_points": DROP_TERMINAL_POINTS_SQL,
     }
