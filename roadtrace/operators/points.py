@@ -13,7 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtrace.functions.coords import coordinate_form, parse_lonlat, strict_lonlat
+from roadtrace.functions.coords import (with_coordinate_form, with_parsed_coordinates,
+                                        with_strict_coordinates)
 from roadtrace.functions.geodesy import gcj02_to_wgs84
 from roadtrace.functions.timeparse import parse_instant
 
@@ -28,9 +29,7 @@ def distinct_points(raw: DataFrame) -> DataFrame:
 
 def with_lonlat(raw: DataFrame, text_col: str = "coordinates") -> DataFrame:
     """Adds ``lon``, ``lat`` parsed from the coordinate text; null where it is invalid."""
-    parsed = parse_lonlat(F.col(text_col))
-    return raw.withColumn("_ll", parsed).withColumn("lon", F.col("_ll.lon")) \
-        .withColumn("lat", F.col("_ll.lat")).drop("_ll")
+    return with_parsed_coordinates(raw, text_col)
 
 
 def with_time(raw: DataFrame, text_col: str = "time", out: str = "time") -> DataFrame:
@@ -51,17 +50,16 @@ def typed_points(raw: DataFrame, keep=("entity_id",)) -> DataFrame:
 
 def quarantined_points(raw: DataFrame, text_col: str = "coordinates") -> DataFrame:
     """Distinct rows whose coordinate text cannot be read, with the raw text and its form."""
-    bad = raw.where(parse_lonlat(F.col(text_col)).isNull())
-    return distinct_points(bad.select(POINT_KEY, TRIP_KEY, text_col)) \
-        .withColumn("form", coordinate_form(F.col(text_col)))
+    bad = with_lonlat(raw.select(POINT_KEY, TRIP_KEY, text_col), text_col) \
+        .where(F.col("lon").isNull()).select(POINT_KEY, TRIP_KEY, text_col)
+    return with_coordinate_form(distinct_points(bad), text_col)
 
 
 def strict_points(raw: DataFrame) -> DataFrame:
-    """``point_id, trajectory_id, lon, lat`` from every row; any unreadable value fails the job."""
-    ll = strict_lonlat(F.col("coordinates"))
-    # The check sits in a filter, which no plan can prune, so even a bare count fails.
-    return raw.select(POINT_KEY, TRIP_KEY, ll.alias("_ll")).where(F.col("_ll").isNotNull()) \
-        .select(POINT_KEY, TRIP_KEY, F.col("_ll.lon").alias("lon"), F.col("_ll.lat").alias("lat"))
+    """``point_id, trajectory_id, lon, lat`` from every row; any unreadable value fails the job,
+    even when the rows are only counted."""
+    return with_strict_coordinates(raw.select(POINT_KEY, TRIP_KEY, "coordinates")) \
+        .select(POINT_KEY, TRIP_KEY, "lon", "lat")
 
 
 def tolerant_points(raw: DataFrame) -> DataFrame:
@@ -126,5 +124,5 @@ def assign_dense_ids(df: DataFrame, order_col: str = POINT_KEY, out: str = "dens
 
 def coordinate_forms(raw: DataFrame) -> DataFrame:
     """``point_id`` and the form of its coordinate text, one row per distinct point."""
-    return distinct_points(raw.select(POINT_KEY, "coordinates")) \
-        .select(POINT_KEY, coordinate_form(F.col("coordinates")).alias("category"))
+    return with_coordinate_form(distinct_points(raw.select(POINT_KEY, "coordinates")),
+                                out="category").select(POINT_KEY, "category")

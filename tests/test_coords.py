@@ -77,3 +77,16 @@ def test_strict_points_fail_even_when_only_counted(spark):
     ok = spark.createDataFrame([(1, 1, "[1,2,3]"), (1, 1, "[1,2,3]")],
                                "point_id long, trajectory_id long, coordinates string")
     assert strict_points(ok).count() == 2
+
+
+def test_table_forms_agree_with_expressions(spark):
+    from roadtrace.functions.coords import with_coordinate_form, with_parsed_coordinates
+    df = spark.createDataFrame([(i, c[0]) for i, c in enumerate(CASES)], "i int, t string")
+    rows = with_coordinate_form(with_parsed_coordinates(df, "t"), "t").collect()
+    for r in rows:
+        expected = CASES[r["i"]]
+        assert r["form"] == expected[2]
+        if expected[1] is None:
+            assert r["lon"] is None and r["lat"] is None
+        else:
+            assert (r["lon"], r["lat"]) == pytest.approx(expected[1])
