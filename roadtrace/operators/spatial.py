@@ -117,8 +117,12 @@ def _with_cell(points: DataFrame, base: float) -> DataFrame:
 
 
 def _best_candidates(points: DataFrame, index: DataFrame, kind: str, group_cols: list[str],
-                     broadcast: bool) -> DataFrame:
-    """Per point, the nearest candidate as ``_best`` (null when the cell holds no shape)."""
+                     broadcast: bool, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per point, the nearest candidate as ``_best`` (null when the cell holds no shape).
+
+    ``group_cols`` must identify a point; ``carry`` columns ride along unchanged. A narrow key
+    keeps the per-point minimum cheap, as it sorts the candidates by that key.
+    """
     idx = F.broadcast(index) if broadcast else index
     j = points.join(idx, ["level", "cx", "cy"], "left")
     if kind == "segment":
@@ -135,7 +139,8 @@ def _best_candidates(points: DataFrame, index: DataFrame, kind: str, group_cols:
     # structs. Candidates of a point come out of one task, so the partial aggregate leaves one
     # row per point before any shuffle.
     j = j.withColumn("_cand", F.when(F.col("road_id").isNotNull(), cand))
-    return j.groupBy(*group_cols).agg(F.min("_cand").alias("_best"))
+    return j.groupBy(*group_cols).agg(F.min("_cand").alias("_best"),
+                                      *[F.first(c).alias(c) for c in carry])
 
 
 def _certain(base: float) -> F.Column:
@@ -171,11 +176,12 @@ def network_bounds(shapes: DataFrame) -> tuple[float, float, float, float]:
 def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "lat",
                  by: str = "geometry", cell_deg: float = DEFAULT_CELL_DEG,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 key: str = "point_id") -> DataFrame:
+                 key: str | tuple[str, ...] = "point_id") -> DataFrame:
     """Exact nearest road for every point; every point gets one, however far.
 
-    ``points`` needs a unique ``key`` and finite ``x``/``y`` (WGS-84 degrees); its other
-    columns are carried. ``roads`` is the raw or decoded road table. With
+    ``points`` needs finite ``x``/``y`` (WGS-84 degrees) and ``key``, one column or several,
+    unique per row; its other columns are carried. ``roads`` is the raw or decoded road
+    table. With
     ``by="geometry"`` distance is planar to the road polyline, and the result adds
     ``matched_road_id``, ``snap_lon``, ``snap_lat`` (closest position, first segment on ties)
     and ``snap_distance``. With ``by="bbox"`` it is to the road's bounding box and the result
@@ -191,14 +197,19 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
         raise ValueError("cannot match points against an empty road table")
     bounds = network_bounds(shapes)
 
-    carry = [c for c in points.columns if c not in (x, y)]
+    keys = [key] if isinstance(key, str) else list(key)
+    missing = [k for k in keys if k not in points.columns]
+    if missing:
+        raise ValueError(f"points lack key column(s) {missing}")
+    carry = [c for c in points.columns if c not in keys]
     pts = points.withColumns({"_px": F.col(x), "_py": F.col(y), "level": F.lit(0)})
     pts = _with_cell(pts, cell_deg)
-    group_cols = [*carry, x, y, "_px", "_py", "level"]
+    group_cols = [*keys, *carry, "_px", "_py", "level"]
 
     index0 = cell_index(shapes, [0], cell_deg, kind).persist()
     small = index0.count() <= broadcast_rows
-    first = materialize(_best_candidates(pts, index0, kind, group_cols, small), "match-round")
+    first = materialize(_best_candidates(pts, index0, kind, keys, small,
+                                         carry=(*carry, "_px", "_py", "level")), "match-round")
     index0.unpersist()
 
     done = [first.where(_certain(cell_deg))]
