@@ -360,6 +360,231 @@ QUALIFY point_id < max(point_id) OVER (PARTITION BY trajectory_id)
 """
 
 
+INGEST_HISTORY_POINTS_SQL = f"""
+SELECT point_id, trajectory_id, entity_id, ts AS time, lon, lat FROM {_valid("traj_points")}
+"""
+
+MAX_PREFIX_LENGTH_SQL = f"""
+SELECT CAST(max(n - 1) AS INTEGER) AS max_prefix_length, count(*) AS n_examples
+FROM (SELECT trajectory_id, count(*) AS n FROM {_timed()} GROUP BY trajectory_id HAVING n >= 2)
+"""
+
+LEG_TRAVEL_TIME_SQL = f"""
+SELECT point_id, trajectory_id, stand_in_speed,
+       CASE WHEN stand_in_speed = 0 THEN 0.0 ELSE leg_distance / stand_in_speed END
+         AS travel_minutes
+FROM (SELECT *, avg(leg_speed) OVER (PARTITION BY trajectory_id) AS stand_in_speed
+      FROM ({HISTORY_LEGS_SQL}))
+"""
+
+ARRIVAL_TIMES_REPLAY_SQL = f"""
+SELECT point_id, trajectory_id,
+       60.0 * sum(CASE WHEN p_ts IS NULL OR leg_speed = 0 THEN 0.0
+                       ELSE leg_distance / leg_speed END)
+         OVER (PARTITION BY trajectory_id ORDER BY ts, point_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS arrival_offset_s,
+       (epoch_us(ts) - epoch_us(min(ts) OVER (PARTITION BY trajectory_id))) / 1e6
+         AS observed_offset_s
+FROM (SELECT *, CASE WHEN leg_minutes = 0 THEN 0.0 ELSE leg_distance / leg_minutes END
+                  AS leg_speed FROM {_LEGS})
+"""
+
+# Timed matched history points with their leg speed and their road's attributes.
+_ENRICHED_CTES = f"""{history_matches_ctes()},
+legs AS (
+  SELECT h.point_id, h.trajectory_id, h.ts, m.road_id,
+         coalesce((epoch_us(h.ts) - epoch_us(lag(h.ts) OVER w)) / 60000000.0, 0.0) AS minutes,
+         coalesce(sqrt((h.lon - lag(h.lon) OVER w) * (h.lon - lag(h.lon) OVER w)
+                       + (h.lat - lag(h.lat) OVER w) * (h.lat - lag(h.lat) OVER w)), 0.0)
+           AS distance,
+         lag(h.ts) OVER w IS NULL AS is_first
+  FROM hist h JOIN matches m USING (point_id) WHERE h.ts IS NOT NULL
+  WINDOW w AS (PARTITION BY h.trajectory_id ORDER BY h.ts, h.point_id)),
+enriched AS (
+  SELECT l.point_id, l.trajectory_id, l.ts AS time,
+         CASE WHEN l.minutes = 0 THEN 0.0 ELSE l.distance / l.minutes END AS leg_speed,
+         l.road_id AS matched_road_id, r.highway, r.lanes, r.tunnel, r.bridge, r.roundabout,
+         r.oneway, l.is_first
+  FROM legs l LEFT JOIN roads r ON r.id = l.road_id)"""
+
+MATCHED_HISTORY_ENRICHED_SQL = f"""
+WITH {_ENRICHED_CTES}
+SELECT point_id, trajectory_id, time, leg_speed, matched_road_id, highway, lanes, tunnel,
+       bridge, roundabout, oneway
+FROM enriched
+"""
+
+COMPLETE_SPEED_CASES_SQL = f"""
+WITH {_ENRICHED_CTES}
+SELECT point_id, highway, lanes, tunnel, bridge, roundabout, oneway, leg_speed
+FROM enriched
+WHERE highway IS NOT NULL AND lanes IS NOT NULL AND tunnel IS NOT NULL AND bridge IS NOT NULL
+  AND roundabout IS NOT NULL AND oneway IS NOT NULL AND leg_speed IS NOT NULL
+"""
+
+REGRESSION_ERRORS_STANDIN_SQL = f"""
+WITH {_ENRICHED_CTES},
+scored AS (SELECT leg_speed, avg(leg_speed) OVER (PARTITION BY highway) AS standin FROM enriched)
+SELECT count(*) AS n, avg(abs(leg_speed - standin)) AS mae,
+       avg((leg_speed - standin) * (leg_speed - standin)) AS mse
+FROM scored
+"""
+
+ROAD_CLASS_HOURLY_SPEED_SQL = f"""
+WITH {_ENRICHED_CTES}
+SELECT highway, CAST(hour(time) AS INTEGER) AS hour, count(*) AS n_legs,
+       avg(leg_speed) AS mean_speed
+FROM enriched WHERE NOT is_first GROUP BY highway, hour(time)
+"""
+
+# Last and next-to-last matched road of trips with two or more timed matched points.
+_LAST_TWO_CTES = f"""{history_matches_ctes()},
+ordered AS (
+  SELECT h.trajectory_id, m.road_id,
+         lag(m.road_id) OVER (PARTITION BY h.trajectory_id ORDER BY h.ts, h.point_id) AS prev,
+         row_number() OVER (PARTITION BY h.trajectory_id ORDER BY h.ts DESC, h.point_id DESC)
+           AS back
+  FROM hist h JOIN matches m USING (point_id) WHERE h.ts IS NOT NULL),
+last_two AS (SELECT trajectory_id, road_id AS last_road, prev AS previous_road
+             FROM ordered WHERE back = 1 AND prev IS NOT NULL)"""
+
+NEXT_HOP_STAY_BASELINE_SQL = f"""
+WITH {_LAST_TWO_CTES}
+SELECT count(*) AS n_examples,
+       coalesce(sum(CASE WHEN last_road = previous_road THEN 1 ELSE 0 END), 0) AS n_stay,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE sum(CASE WHEN last_road = previous_road THEN 1 ELSE 0 END) / count(*) END
+         AS stay_accuracy
+FROM last_two
+"""
+
+ENCODE_ROAD_LABELS_SQL = f"""
+WITH {_LAST_TWO_CTES}
+SELECT road_id, CAST(row_number() OVER (ORDER BY road_id) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT last_road AS road_id FROM last_two)
+"""
+
+# Stand-in road class: the most frequent class among labelled roads of the same lane count,
+# ties to the lowest class; the overall most frequent class otherwise.
+_STANDIN_CTES = """
+lab AS (SELECT * FROM roads WHERE highway IS NOT NULL),
+by_lanes AS (
+  SELECT lanes, highway AS mode FROM (SELECT lanes, highway, count(*) AS n FROM lab
+                                      WHERE lanes IS NOT NULL GROUP BY lanes, highway)
+  QUALIFY row_number() OVER (PARTITION BY lanes ORDER BY n DESC, highway) = 1),
+overall AS (
+  SELECT highway AS mode FROM (SELECT highway, count(*) AS n FROM lab GROUP BY highway)
+  ORDER BY n DESC, highway LIMIT 1),
+standin AS (
+  SELECT r.id, r.highway, CAST(coalesce(b.mode, (SELECT mode FROM overall)) AS INTEGER) AS pred
+  FROM roads r LEFT JOIN by_lanes b ON r.lanes = b.lanes)"""
+
+PREDICTION_ACCURACY_STANDIN_SQL = f"""
+WITH {_STANDIN_CTES}
+SELECT count(*) AS n, coalesce(sum(CASE WHEN pred = highway THEN 1 ELSE 0 END), 0) AS n_correct,
+       CASE WHEN count(*) = 0 THEN 0.0
+            ELSE sum(CASE WHEN pred = highway THEN 1 ELSE 0 END) / count(*) END AS accuracy
+FROM standin WHERE highway IS NOT NULL
+"""
+
+IMPUTE_ROAD_CLASS_STANDIN_SQL = f"""
+WITH {_STANDIN_CTES}
+SELECT id, coalesce(highway, pred) AS highway, highway IS NULL AS imputed FROM standin
+"""
+
+CLASSIFICATION_REPORT_STANDIN_SQL = f"""
+WITH {_STANDIN_CTES},
+scored AS (SELECT highway AS t, pred AS p FROM standin WHERE highway IS NOT NULL),
+classes AS (SELECT t AS c FROM scored UNION SELECT p FROM scored),
+per AS (
+  SELECT c, (SELECT count(*) FROM scored WHERE t = c AND p = c) AS tp,
+         (SELECT count(*) FROM scored WHERE p = c) AS predicted,
+         (SELECT count(*) FROM scored WHERE t = c) AS support
+  FROM classes),
+scores AS (
+  SELECT CAST(c AS VARCHAR) AS label,
+         CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall, support
+  FROM per),
+rows AS (
+  SELECT label, precision, recall,
+         CASE WHEN precision + recall = 0 THEN 0.0
+              ELSE 2 * precision * recall / (precision + recall) END AS f1, support
+  FROM scores)
+SELECT label, precision, recall, f1, support FROM rows
+UNION ALL
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(support) FROM rows
+UNION ALL
+SELECT 'weighted avg', sum(precision * support) / sum(support),
+       sum(recall * support) / sum(support), sum(f1 * support) / sum(support), sum(support)
+FROM rows
+"""
+
+
+def _z(col: str) -> str:
+    return (f"CASE WHEN (SELECT stddev_pop({col}) FROM lab) = 0 "
+            f"THEN {col} - (SELECT avg({col}) FROM lab) "
+            f"ELSE ({col} - (SELECT avg({col}) FROM lab)) / (SELECT stddev_pop({col}) FROM lab) "
+            f"END AS z_{col}")
+
+
+_ROAD_NUMBERS = ["lanes", "length", "maxspeed", "s_lon", "s_lat", "m_lon", "m_lat", "e_lon",
+                 "e_lat"]
+
+STANDARDIZE_ROAD_NUMBERS_SQL = f"""
+WITH lab AS (SELECT * FROM roads WHERE highway IS NOT NULL)
+SELECT id, {", ".join(_z(c) for c in _ROAD_NUMBERS)} FROM roads
+"""
+
+# Nearest road bounding box: a coarse grid settles most points, the rest meet every box.
+_BOX_CELL = 0.004
+NEAREST_ROAD_BBOX_SQL = f"""
+WITH hist AS (
+  SELECT point_id, {_WLON} AS px, {_WLAT} AS py FROM {_valid("traj_points")}),
+{ROAD_SEGMENTS_CTE},
+boxes AS (SELECT road_id, min(least(x1, x2)) AS x0, min(least(y1, y2)) AS y0,
+                 max(greatest(x1, x2)) AS x1, max(greatest(y1, y2)) AS y1
+          FROM road_segments GROUP BY road_id),
+box_cells AS (
+  SELECT *, unnest(generate_series(CAST(floor(y0/{_BOX_CELL}) AS BIGINT) - 1,
+                                   CAST(floor(y1/{_BOX_CELL}) AS BIGINT) + 1)) AS cy
+  FROM (SELECT *, unnest(generate_series(CAST(floor(x0/{_BOX_CELL}) AS BIGINT) - 1,
+                                         CAST(floor(x1/{_BOX_CELL}) AS BIGINT) + 1)) AS cx
+        FROM boxes)),
+cand AS (
+  SELECT p.point_id,
+         min(struct_pack(d2 := greatest(b.x0 - p.px, 0.0, p.px - b.x1) ^ 2
+                              + greatest(b.y0 - p.py, 0.0, p.py - b.y1) ^ 2,
+                         road_id := b.road_id)) AS best
+  FROM hist p JOIN box_cells b ON b.cx = CAST(floor(p.px/{_BOX_CELL}) AS BIGINT)
+                              AND b.cy = CAST(floor(p.py/{_BOX_CELL}) AS BIGINT)
+  GROUP BY p.point_id),
+settled AS (SELECT * FROM cand WHERE best.d2 < {0.99 * _BOX_CELL} ^ 2),
+rest AS (
+  SELECT p.point_id,
+         min(struct_pack(d2 := greatest(b.x0 - p.px, 0.0, p.px - b.x1) ^ 2
+                              + greatest(b.y0 - p.py, 0.0, p.py - b.y1) ^ 2,
+                         road_id := b.road_id)) AS best
+  FROM (SELECT * FROM hist WHERE point_id NOT IN (SELECT point_id FROM settled)) p, boxes b
+  GROUP BY p.point_id)
+SELECT point_id, best.road_id AS matched_road_id, sqrt(best.d2) AS box_distance
+FROM (SELECT * FROM settled UNION ALL SELECT * FROM rest)
+"""
+
+MAP_MATCH_JUMP_REQUESTS_SQL = f"""
+WITH known AS (
+  SELECT point_id, trajectory_id, {_WLON} AS px, {_WLAT} AS py
+  FROM (SELECT *, max(point_id) OVER (PARTITION BY trajectory_id) AS last_id
+        FROM ({_parsed("jump_tasks")}))
+  WHERE lon IS NOT NULL AND point_id < last_id),
+{ROAD_SEGMENTS_CTE},
+{nearest_segment_ctes("known", "jm")}
+SELECT k.point_id, k.trajectory_id, k.px AS lon, k.py AS lat, b.road_id AS matched_road_id,
+       b.qx AS snap_lon, b.qy AS snap_lat
+FROM known k JOIN jm_best b USING (point_id)
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result the SQL states exactly."""
     return {
@@ -386,4 +611,20 @@ def reference_queries() -> dict[str, str]:
         "road_traffic": ROAD_TRAFFIC_SQL,
         "road_transition_counts": ROAD_TRANSITION_COUNTS_SQL,
         "drop_terminal_points": DROP_TERMINAL_POINTS_SQL,
+        "ingest_history_points": INGEST_HISTORY_POINTS_SQL,
+        "max_prefix_length": MAX_PREFIX_LENGTH_SQL,
+        "leg_travel_time": LEG_TRAVEL_TIME_SQL,
+        "arrival_times_replay": ARRIVAL_TIMES_REPLAY_SQL,
+        "matched_history_enriched": MATCHED_HISTORY_ENRICHED_SQL,
+        "complete_speed_cases": COMPLETE_SPEED_CASES_SQL,
+        "regression_errors_standin": REGRESSION_ERRORS_STANDIN_SQL,
+        "road_class_hourly_speed": ROAD_CLASS_HOURLY_SPEED_SQL,
+        "next_hop_stay_baseline": NEXT_HOP_STAY_BASELINE_SQL,
+        "encode_road_labels": ENCODE_ROAD_LABELS_SQL,
+        "prediction_accuracy_standin": PREDICTION_ACCURACY_STANDIN_SQL,
+        "impute_road_class_standin": IMPUTE_ROAD_CLASS_STANDIN_SQL,
+        "classification_report_standin": CLASSIFICATION_REPORT_STANDIN_SQL,
+        "standardize_road_numbers": STANDARDIZE_ROAD_NUMBERS_SQL,
+        "nearest_road_bbox": NEAREST_ROAD_BBOX_SQL,
+        "map_match_jump_requests": MAP_MATCH_JUMP_REQUESTS_SQL,
     }

@@ -93,14 +93,13 @@ def fill_road_classes(spark: SparkSession, data_dir: str, out_dir: str | None =
 def standin_class_predictions(road_table: DataFrame) -> DataFrame:
     """A fixed stand-in class for every road: the most frequent class among labelled roads
     with the same lane count (ties to the lowest class); the overall most frequent class for
-    roads with unknown lanes."""
+    roads with unknown lanes, or with a lane count no labelled road has."""
     lab = _labelled(road_table)
     by_lanes = mode_by(lab.where(F.col("lanes").isNotNull()), ["lanes"], "highway", "_by_lanes")
     overall = mode_by(lab, [], "highway", "_overall").first()
     fallback = overall["_overall"] if overall else None
     return road_table.join(by_lanes, "lanes", "left").withColumn(
-        "standin", F.when(F.col("lanes").isNull(), F.lit(fallback))
-        .otherwise(F.col("_by_lanes")).cast("int")).drop("_by_lanes")
+        "standin", F.coalesce(F.col("_by_lanes"), F.lit(fallback)).cast("int")).drop("_by_lanes")
 
 
 def classification_report_standin(spark: SparkSession, data_dir: str) -> DataFrame:
