@@ -126,3 +126,15 @@ def test_decode_rejects_bad_geometry(spark):
     with pytest.raises(PySparkException):
         decode_roads(df).collect()
     assert decode_roads(df, strict=False).first().vertices is None
+
+
+def test_composite_key(spark):
+    import datetime as dt
+    roads = [(1, [(0.0, 0.0), (0.01, 0.0)]), (2, [(0.0, 0.01), (0.01, 0.01)])]
+    t0 = dt.datetime(2024, 3, 4)
+    rows = [(7, t0, 0.005, 0.001), (7, t0 + dt.timedelta(seconds=1), 0.005, 0.009),
+            (8, t0, 0.005, 0.001)]
+    df = spark.createDataFrame(rows, "trajectory_id long, time timestamp, lon double, lat double")
+    out = nearest_road(df, road_frame(spark, roads), key=("trajectory_id", "time")).collect()
+    got = sorted((r.trajectory_id, r.time.second, r.matched_road_id) for r in out)
+    assert got == [(7, 0, 1), (7, 1, 2), (8, 0, 1)]
