@@ -28,16 +28,17 @@ SPLIT_SEED = 42
 ETA_COLUMNS = [POINT_KEY, "type", "time", "entity_id", "coordinates", TRIP_KEY]
 
 
-def complete_speed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def complete_speed_cases(spark: SparkSession, data_dir: str,
+                         matched: DataFrame | None = None) -> DataFrame:
     """Training rows with every speed feature and the label present, dropped jointly."""
-    return matched_history_enriched(spark, data_dir) \
+    return matched_history_enriched(spark, data_dir, matched) \
         .select(POINT_KEY, *SPEED_FEATURES, "leg_speed").dropna()
 
 
-def speed_model(spark: SparkSession, data_dir: str):
+def speed_model(spark: SparkSession, data_dir: str, matched: DataFrame | None = None):
     """Fits the speed forest on the training 80%; returns the model, the held-out rows and the
-    training mean speed."""
-    cases = materialize(complete_speed_cases(spark, data_dir).withColumn(
+    training mean speed. ``matched`` is the matched history when the caller already has it."""
+    cases = materialize(complete_speed_cases(spark, data_dir, matched).withColumn(
         "_test", is_test_row(POINT_KEY, SPLIT_SEED)), "speed-cases")
     train = cases.where(~F.col("_test"))
     model = fit_speed_model(train)
@@ -62,9 +63,9 @@ def speed_model_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_leg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted speed of every matched history point whose road features are complete."""
-    model, _, _, _ = speed_model(spark, data_dir)
-    matched = attach_road_attributes(common.matched_history(spark, data_dir),
-                                     common.roads(spark, data_dir))
+    history = materialize(common.matched_history(spark, data_dir), "matched-history")
+    model, _, _, _ = speed_model(spark, data_dir, history)
+    matched = attach_road_attributes(history, common.roads(spark, data_dir))
     return predict_speed(model, matched).where(F.col("predicted_speed").isNotNull()) \
         .select(POINT_KEY, "matched_road_id", "predicted_speed")
 

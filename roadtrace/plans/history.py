@@ -65,15 +65,21 @@ def nearest_road_bbox(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.select(POINT_KEY, "matched_road_id", "box_distance")
 
 
-def matched_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Timed matched history points with legs in travel order (GCJ-02 distances)."""
-    return with_legs(common.timed_matched_history(spark, data_dir))
+def matched_legs(spark: SparkSession, data_dir: str,
+                 matched: DataFrame | None = None) -> DataFrame:
+    """Timed matched history points with legs in travel order (GCJ-02 distances).
 
+    ``matched`` is the matched history when the caller already has it."""
+    if matched is None:
+        matched = common.matched_history(spark, data_dir)
+    return with_legs(timed(matched))
 
-def matched_history_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def matched_history_enriched(spark: SparkSession, data_dir: str,
+                             matched: DataFrame | None = None) -> DataFrame:
     """The speed model's training table: timed matched points, their leg speed and road
     attributes."""
-    legs = matched_legs(spark, data_dir)
+    legs = matched_legs(spark, data_dir, matched)
     enriched = attach_road_attributes(legs, common.roads(spark, data_dir))
     return enriched.select(POINT_KEY, TRIP_KEY, "time", "leg_speed", "matched_road_id",
                            "highway", "lanes", "tunnel", "bridge", "roundabout", "oneway")
