@@ -585,6 +585,33 @@ FROM known k JOIN jm_best b USING (point_id)
 """
 
 
+# The streaming jobs' final tables equal these batch results, whatever the batches were.
+STREAM_ROAD_TRAFFIC_WINDOWS_SQL = f"""
+WITH {history_matches_ctes()}
+SELECT m.road_id, time_bucket(INTERVAL 15 MINUTES, h.ts) AS window_start, count(*) AS n_points,
+       count(DISTINCT h.trajectory_id) AS n_trajectories
+FROM hist h JOIN matches m USING (point_id) WHERE h.ts IS NOT NULL
+GROUP BY m.road_id, time_bucket(INTERVAL 15 MINUTES, h.ts)
+"""
+
+STREAM_VEHICLE_SESSIONS_SQL = f"""
+WITH fixes AS (SELECT point_id, trajectory_id, entity_id, ts FROM ({_parsed("traj_points")})
+               WHERE ts IS NOT NULL),
+starts AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL
+                   OR epoch_us(ts) - epoch_us(lag(ts) OVER w) > 600000000 THEN 1 ELSE 0 END
+              AS is_start
+  FROM fixes WINDOW w AS (PARTITION BY entity_id ORDER BY ts, point_id)),
+numbered AS (
+  SELECT *, sum(is_start) OVER (PARTITION BY entity_id ORDER BY ts, point_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_no
+  FROM starts)
+SELECT entity_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS n_points,
+       count(DISTINCT trajectory_id) AS n_trajectories
+FROM numbered GROUP BY entity_id, session_no
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result the SQL states exactly."""
     return {
@@ -627,4 +654,8 @@ def reference_queries() -> dict[str, str]:
         "standardize_road_numbers": STANDARDIZE_ROAD_NUMBERS_SQL,
         "nearest_road_bbox": NEAREST_ROAD_BBOX_SQL,
         "map_match_jump_requests": MAP_MATCH_JUMP_REQUESTS_SQL,
+        "stream_map_match_history": MAP_MATCH_HISTORY_SQL,
+        "merge_point_batches": INGEST_HISTORY_POINTS_SQL,
+        "stream_road_traffic_windows": STREAM_ROAD_TRAFFIC_WINDOWS_SQL,
+        "stream_vehicle_sessions": STREAM_VEHICLE_SESSIONS_SQL,
     }
