@@ -44,7 +44,8 @@ def _gcj_inverse(lon: str, lat: str) -> tuple[str, str]:
             f" + (150.0*sin({x}/12.0*pi()) + 300.0*sin({x}/30.0*pi()))*2.0/3.0)")
     rad = f"({lat}/180.0*pi())"
     magic = f"(1.0 - 0.00669342162296594323*sin({rad})*sin({rad}))"
-    dlat = f"(({tlat}*180.0) / ((6378245.0*(1.0 - 0.00669342162296594323)) / ({magic}*sqrt({magic}))*pi()))"
+    dlat = (f"(({tlat}*180.0) / ((6378245.0*(1.0 - 0.00669342162296594323))"
+            f" / ({magic}*sqrt({magic}))*pi()))")
     dlon = f"(({tlon}*180.0) / (6378245.0/sqrt({magic})*cos({rad})*pi()))"
     return f"({lon}*2.0 - ({lon} + {dlon}))", f"({lat}*2.0 - ({lat} + {dlat}))"
 
@@ -104,7 +105,9 @@ def nearest_segment_ctes(points: str, prefix: str) -> str:
 {prefix}_grid AS (
   SELECT point_id, min(struct_pack(d2 := d2, road_id := road_id, part := part,
                                    qx := qx, qy := qy)) AS b
-  FROM ({_segment_d2(points, f" JOIN {prefix}_cells s ON s.cx = CAST(floor(p.px/{g}) AS BIGINT) AND s.cy = CAST(floor(p.py/{g}) AS BIGINT)")})
+  FROM ({_segment_d2(points, f" JOIN {prefix}_cells s"
+                             f" ON s.cx = CAST(floor(p.px/{g}) AS BIGINT)"
+                             f" AND s.cy = CAST(floor(p.py/{g}) AS BIGINT)")})
   GROUP BY point_id),
 {prefix}_rest AS (
   SELECT p.* FROM {points} p LEFT JOIN {prefix}_grid r USING (point_id)

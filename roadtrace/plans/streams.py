@@ -4,12 +4,14 @@ Each job reads ``traj_points`` as a stream with the declared schema, merges ever
 into keyed Parquet tables (new keys inserted, known keys left alone) and saves its progress in
 a checkpoint folder. Run again with the same ``out_dir`` a job resumes from its saved
 progress; a replayed or re-uploaded batch adds nothing. Derived tables (traffic windows,
-sessions) are computed from the merged state, so late rows are never dropped.
+sessions) are computed from the merged state, so late rows are never dropped; each run writes
+them to a new subfolder, so no earlier result is replaced.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +87,7 @@ def stream_road_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str
     """
     out = out_dir or run_dir(spark, "stream_road_traffic_windows")
     matches_path = os.path.join(out, "matches")
-    windows_path = os.path.join(out, "windows")
+    windows_path = os.path.join(out, "windows", f"run-{uuid.uuid4().hex[:12]}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         matched = _match_batch(spark, data_dir, batch).select(
@@ -120,6 +122,7 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str, out_dir: str | N
     run_batches(_history_stream(spark, data_dir, max_files_per_trigger), handle,
                 os.path.join(out, "_progress"))
     sessions = session_summary(sessionize(read_merged(spark, fixes_path), gap_s=gap_s))
-    write_table(sessions, os.path.join(out, "sessions"))
-    return spark.read.parquet(os.path.join(out, "sessions"))
+    sessions_path = os.path.join(out, "sessions", f"run-{uuid.uuid4().hex[:12]}")
+    write_table(sessions, sessions_path)
+    return spark.read.parquet(sessions_path)
 

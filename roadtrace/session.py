@@ -79,5 +79,5 @@ def materialize(df, name: str):
     not a recomputation.
     """
     path = run_dir(df.sparkSession, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -95,9 +95,10 @@ def read_roads(spark: SparkSession, path: str, required=("id", "geometry"),
     return _cast_known(df, ROAD_COLUMNS)
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
-                partition_by=None) -> str:
-    """Write a result table; ``mode="ignore"`` keeps an existing table as it is."""
+def write_table(df: DataFrame, path: str, fmt: str = "parquet",
+                mode: str = "errorifexists", partition_by=None) -> str:
+    """Write a result table. By default an existing table at ``path`` is an error, so a job
+    never replaces data it did not make; ``mode="ignore"`` keeps an existing table as it is."""
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
         writer = writer.option("header", True)

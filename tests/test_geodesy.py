@@ -32,7 +32,8 @@ def test_matches_formula(spark):
     rng = np.random.default_rng(7)
     lon = rng.uniform(73, 135, 200)
     lat = rng.uniform(18, 53, 200)
-    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(lon, lat)], "lon double, lat double")
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(lon, lat)],
+                               "lon double, lat double")
     wl, wt = gcj02_to_wgs84(F.col("lon"), F.col("lat"))
     got = np.array(df.select(wl, wt).collect())
     dlon, dlat = offset_numpy(lon, lat)

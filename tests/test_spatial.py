@@ -65,7 +65,8 @@ def test_matches_brute_force(spark, cell):
     pts = [(i, float(x), float(y)) for i, (x, y) in enumerate(rng.uniform(-0.01, 0.06, (300, 2)))]
     pts += [(1000, 5.0, -3.0), (1001, 0.01, 0.02), (1002, 0.01, 0.02), (1003, 0.03, 0.01)]
     df = spark.createDataFrame(pts, "point_id long, lon double, lat double")
-    got = {r.point_id: r for r in nearest_road(df, road_frame(spark, roads), cell_deg=cell).collect()}
+    matched = nearest_road(df, road_frame(spark, roads), cell_deg=cell)
+    got = {r.point_id: r for r in matched.collect()}
     want = brute_force(pts, roads)
     assert set(got) == set(want)
     for pid, (d2, rid, _, qx, qy) in want.items():
