@@ -91,3 +91,14 @@ def test_approximate_distinct_trips_near_exact(spark, sf):
     assert set(approx) == set(exact)
     for road, n in exact.items():
         assert abs(approx[road] - n) <= max(2, 0.05 * n)
+
+
+def test_dwell_times_cover_every_tick(spark, small_dir):
+    from roadtrace.plans import denoise
+    dwell = denoise.road_dwell_times(spark, small_dir)
+    per_trip = {r.trajectory_id: r.n for r in dwell.groupBy("trajectory_id")
+                .agg(F.sum("n_seconds").alias("n")).collect()}
+    ticks = {r.trajectory_id: r["count"] for r in denoise.resample_interpolate_job(spark, small_dir)
+             .groupBy("trajectory_id").count().collect()}
+    assert per_trip == ticks
+    assert dwell.where(F.col("first_tick") > F.col("last_tick")).count() == 0
