@@ -86,8 +86,10 @@ def ingest_jump_requests(spark: SparkSession, data_dir: str,
         .where(F.col("is_target") | F.col("lon").isNotNull()) \
         .select(POINT_KEY, TRIP_KEY, "entity_id", "time", "lon", "lat", "is_target")
     write_table(rows, os.path.join(out, "requests"), partition_by=["is_target"])
+    # A partition value reads back as text; the flag is restored to its boolean type.
     return spark.read.parquet(os.path.join(out, "requests")).select(
-        POINT_KEY, TRIP_KEY, "entity_id", "time", "lon", "lat", "is_target")
+        POINT_KEY, TRIP_KEY, "entity_id", "time", "lon", "lat",
+        F.col("is_target").cast("boolean").alias("is_target"))
 
 
 def load_road_network(spark: SparkSession, data_dir: str,

@@ -102,3 +102,41 @@ def test_dwell_times_cover_every_tick(spark, small_dir):
              .groupBy("trajectory_id").count().collect()}
     assert per_trip == ticks
     assert dwell.where(F.col("first_tick") > F.col("last_tick")).count() == 0
+
+
+def test_load_road_network_matches_plain_parse(spark, small_dir):
+    decoded = {r.id: r for r in ingest.load_road_network(spark, small_dir).collect()}
+    raw = common.roads(spark, small_dir).select("id", "geometry").collect()
+    assert set(decoded) == {r.id for r in raw}
+    for r in raw:
+        inner = r.geometry[r.geometry.index("(") + 1:r.geometry.rindex(")")]
+        verts = [tuple(float(v) for v in p.split()) for p in inner.split(",")]
+        d = decoded[r.id]
+        assert [(v.lon, v.lat) for v in d.vertices] == verts
+        assert d.n_vertices == len(verts)
+        assert (d.min_lon, d.max_lon) == (min(v[0] for v in verts), max(v[0] for v in verts))
+        assert (d.min_lat, d.max_lat) == (min(v[1] for v in verts), max(v[1] for v in verts))
+
+
+def test_eta_requests_order_and_start(spark, small_dir):
+    out = ingest.ingest_eta_requests(spark, small_dir)
+    assert out.select("point_id").distinct().count() == out.count()
+    seqs = out.groupBy("trajectory_id").agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"),
+                                            F.count(F.lit(1)).alias("n"),
+                                            F.countDistinct("start_time").alias("starts"))
+    assert seqs.where("lo != 0 or hi != n - 1 or starts > 1").count() == 0
+    w = Window.partitionBy("trajectory_id").orderBy("seq")
+    assert out.withColumn("prev", F.lag("point_id").over(w)) \
+        .where("prev >= point_id").count() == 0
+
+
+def test_jump_requests_split_targets(spark, small_dir):
+    out = ingest.ingest_jump_requests(spark, small_dir)
+    raw = common.raw_jump(spark, small_dir)
+    last = raw.groupBy("trajectory_id").agg(F.max("point_id").alias("last_id"))
+    targets = out.where("is_target")
+    assert targets.count() == last.count()
+    assert targets.join(last, (targets.trajectory_id == last.trajectory_id)
+                        & (targets.point_id == last.last_id)).count() == last.count()
+    assert targets.where("lon is not null or lat is not null").count() == 0
+    assert out.where("not is_target and lon is null").count() == 0
