@@ -173,7 +173,44 @@ def network_bounds(shapes: DataFrame) -> tuple[float, float, float, float]:
     return tuple(float(v) for v in r)
 
 
-def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "lat",
+class RoadIndex:
+    """Road shapes prepared once for matching: decoded, cut into segments (or whole-road
+    boxes), written to the shared folder, with the network's bounds and the cell lists of every
+    grid level built so far. A job that matches several point tables against the same roads
+    builds one index and passes it to each call."""
+
+    def __init__(self, roads: DataFrame, by: str = "geometry",
+                 cell_deg: float = DEFAULT_CELL_DEG):
+        decoded = roads if "vertices" in roads.columns else decode_roads(roads)
+        self.by = by
+        self.kind = "segment" if by == "geometry" else "box"
+        self.cell_deg = cell_deg
+        shapes = road_segments(decoded) if self.kind == "segment" else road_boxes(decoded)
+        self.shapes = materialize(shapes, "road-shapes")
+        if self.shapes.limit(1).count() == 0:
+            raise ValueError("cannot match points against an empty road table")
+        self.bounds = network_bounds(self.shapes)
+        self._levels: dict[int, tuple[DataFrame, int]] = {}
+
+    def cells(self, levels: list[int]) -> tuple[DataFrame, int]:
+        """The cell lists of ``levels`` and their measured row count; levels not built yet are
+        built together in one job."""
+        missing = [lv for lv in levels if lv not in self._levels]
+        if missing:
+            built = materialize(cell_index(self.shapes, missing, self.cell_deg, self.kind),
+                                "match-index")
+            counts = {r["level"]: r["n"] for r in
+                      built.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
+            for lv in missing:
+                self._levels[lv] = (built.where(F.col("level") == lv), counts.get(lv, 0))
+        parts = [self._levels[lv] for lv in levels]
+        cells = parts[0][0]
+        for part, _ in parts[1:]:
+            cells = cells.unionByName(part)
+        return cells, sum(n for _, n in parts)
+
+
+def nearest_road(points: DataFrame, roads, x: str = "lon", y: str = "lat",
                  by: str = "geometry", cell_deg: float = DEFAULT_CELL_DEG,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                  key: str | tuple[str, ...] = "point_id") -> DataFrame:
@@ -181,22 +218,22 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
 
     ``points`` needs finite ``x``/``y`` (WGS-84 degrees) and ``key``, one column or several,
     unique per row; its other columns are carried. ``roads`` is the raw or decoded road
-    table. With
-    ``by="geometry"`` distance is planar to the road polyline, and the result adds
+    table, or a :class:`RoadIndex` built for the same ``by`` (its cell size then applies).
+    With ``by="geometry"`` distance is planar to the road polyline, and the result adds
     ``matched_road_id``, ``snap_lon``, ``snap_lat`` (closest position, first segment on ties)
     and ``snap_distance``. With ``by="bbox"`` it is to the road's bounding box and the result
     adds ``matched_road_id`` and ``box_distance``. Ties go to the lowest road id.
-    """
-    spark = points.sparkSession
-    decoded = roads if "vertices" in roads.columns else decode_roads(roads)
-    kind = "segment" if by == "geometry" else "box"
-    shapes = road_segments(decoded) if kind == "segment" else road_boxes(decoded)
-    shapes = shapes.persist()
-    if shapes.limit(1).count() == 0:
-        shapes.unpersist()
-        raise ValueError("cannot match points against an empty road table")
-    bounds = network_bounds(shapes)
 
+    The cell lists are broadcast only when their measured row count is at most
+    ``broadcast_rows``.
+    """
+    if isinstance(roads, RoadIndex):
+        if roads.by != by:
+            raise ValueError(f"road index was built for by={roads.by!r}, not {by!r}")
+        index = roads
+    else:
+        index = RoadIndex(roads, by, cell_deg)
+    kind, cell_deg, bounds = index.kind, index.cell_deg, index.bounds
     keys = [key] if isinstance(key, str) else list(key)
     missing = [k for k in keys if k not in points.columns]
     if missing:
@@ -206,11 +243,10 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
     pts = _with_cell(pts, cell_deg)
     group_cols = [*keys, *carry, "_px", "_py", "level"]
 
-    index0 = cell_index(shapes, [0], cell_deg, kind).persist()
-    small = index0.count() <= broadcast_rows
+    index0, n_cells = index.cells([0])
+    small = n_cells <= broadcast_rows
     first = materialize(_best_candidates(pts, index0, kind, keys, small,
                                          carry=(*carry, "_px", "_py", "level")), "match-round")
-    index0.unpersist()
 
     done = [first.where(_certain(cell_deg))]
     pending = first.where(~_certain(cell_deg)) \
@@ -225,11 +261,10 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
         locations = pending.select("level", "_px", "_py").distinct()
         locations = materialize(_with_cell(locations, cell_deg), "match-locations")
         levels = sorted(r["level"] for r in locations.select("level").distinct().collect())
-        index = cell_index(shapes, levels, cell_deg, kind).persist()
-        small_index = index.count() <= broadcast_rows
-        best = _best_candidates(locations, index, kind, ["level", "_px", "_py"], small_index)
+        cells, n_cells = index.cells(levels)
+        best = _best_candidates(locations, cells, kind, ["level", "_px", "_py"],
+                                n_cells <= broadcast_rows)
         best = materialize(best, "match-round")
-        index.unpersist()
         n_locations = best.count()
         resolved = best.where(_certain(cell_deg)).select("level", "_px", "_py", "_best")
         joined = pending.join(F.broadcast(resolved) if n_locations <= broadcast_rows
@@ -243,8 +278,6 @@ def nearest_road(points: DataFrame, roads: DataFrame, x: str = "lon", y: str = "
             .withColumn("level", F.col("_next")).drop("_next")
         pending = materialize(pending, "match-pending")
         n_pending = pending.count()
-    shapes.unpersist()
-
     matched = done[0]
     for part in done[1:]:
         matched = matched.unionByName(part)

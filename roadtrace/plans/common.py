@@ -56,17 +56,19 @@ def with_wgs(points: DataFrame) -> DataFrame:
     return to_wgs84(points, out_lon="wlon", out_lat="wlat")
 
 
-def match_points(points: DataFrame, road_table: DataFrame, by: str = "geometry") -> DataFrame:
-    """Nearest road of each point with GCJ-02 ``lon``/``lat``; matching uses WGS-84."""
+def match_points(points: DataFrame, road_table, by: str = "geometry") -> DataFrame:
+    """Nearest road of each point with GCJ-02 ``lon``/``lat``; matching uses WGS-84.
+    ``road_table`` is the road table or a prepared road index."""
     return nearest_road(with_wgs(points), road_table, x="wlon", y="wlat", by=by)
 
 
-def matched_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_history(spark: SparkSession, data_dir: str, road_index=None) -> DataFrame:
     """History points with ``wlon, wlat, matched_road_id, snap_lon, snap_lat,
-    snap_distance``."""
-    return match_points(history_points(spark, data_dir), roads(spark, data_dir))
+    snap_distance``. ``road_index`` is a prepared road index to reuse, if the job has one."""
+    road_table = roads(spark, data_dir) if road_index is None else road_index
+    return match_points(history_points(spark, data_dir), road_table)
 
 
-def timed_matched_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_matched_history(spark: SparkSession, data_dir: str, road_index=None) -> DataFrame:
     """Matched history points that carry a time."""
-    return matched_history(spark, data_dir).where(F.col("time").isNotNull())
+    return matched_history(spark, data_dir, road_index).where(F.col("time").isNotNull())

@@ -16,7 +16,7 @@ from roadtrace.operators.features import SPEED_FEATURES, is_test_row
 from roadtrace.operators.metrics import regression_errors
 from roadtrace.operators.models import fit_speed_model, predict_speed
 from roadtrace.operators.points import POINT_KEY, TRIP_KEY
-from roadtrace.operators.spatial import attach_road_attributes
+from roadtrace.operators.spatial import RoadIndex, attach_road_attributes
 from roadtrace.operators.trips import add_minutes, guarded_ratio, timed, with_legs
 from roadtrace.plans import common
 from roadtrace.plans.history import matched_history_enriched
@@ -109,10 +109,12 @@ def estimate_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None =
     feature takes the training mean speed. Writes the hold-out error report and the filled
     request table."""
     out = out_dir or run_dir(spark, "estimate_arrivals")
-    model, test, n_train, mean = speed_model(spark, data_dir)
+    road_index = RoadIndex(common.roads(spark, data_dir))
+    history = common.matched_history(spark, data_dir, road_index)
+    model, test, n_train, mean = speed_model(spark, data_dir, history)
     write_table(_holdout_errors(model, test, n_train, mean), os.path.join(out, "speed_holdout"))
     routes = eta_route_points(common.raw_eta(spark, data_dir))
-    matched = common.match_points(routes, common.roads(spark, data_dir))
+    matched = common.match_points(routes, road_index)
     scored = predict_speed(model, attach_road_attributes(matched, common.roads(spark, data_dir)))
     speed = F.coalesce(F.col("predicted_speed"), F.lit(float(mean)))
     filled = _arrival_times(_route_legs(scored), speed).select(*ETA_COLUMNS)

@@ -240,10 +240,10 @@ def longest_prefix(spark: SparkSession, data_dir: str) -> int:
     return max_prefix_length(spark, data_dir).first()["max_prefix_length"] or 0
 
 
-def request_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_sequences(spark: SparkSession, data_dir: str, road_index=None) -> DataFrame:
     """Matched road sequences of each next-road request's known fixes, by point_id."""
-    matched = common.match_points(jump_known_fixes(spark, data_dir),
-                                  common.roads(spark, data_dir))
+    road_table = common.roads(spark, data_dir) if road_index is None else road_index
+    matched = common.match_points(jump_known_fixes(spark, data_dir), road_table)
     return sequences_of(matched, order=(POINT_KEY,))
 
 
