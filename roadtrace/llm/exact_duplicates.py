@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 from roadtrace.session import run_dir
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Else each partition of the state reserves some megabytes of disk, however little it holds.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 BATCH_BYTES = 16 << 30  # digests taken in by one micro-batch
 BROADCAST_DIGESTS = 200_000  # repeated digests of about 100 bytes; beyond, they are shuffled
 
@@ -65,8 +69,9 @@ def group_by_digest(arrivals: DataFrame, folder: str) -> DataFrame:
     """Runs the stream over the stored arrivals and returns its state: ``digest``, ``keep`` and
     ``group_size``."""
     spark = arrivals.sparkSession
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, DISK_STATE)
+    before = {key: spark.conf.get(key, None) for key in STATE_CONF}
+    for key, value in STATE_CONF.items():
+        spark.conf.set(key, value)
     try:
         query = spark.readStream.schema(arrivals.schema) \
             .option("maxBytesPerTrigger", str(BATCH_BYTES)).parquet(f"{folder}/arrivals") \
@@ -76,11 +81,12 @@ def group_by_digest(arrivals: DataFrame, folder: str) -> DataFrame:
             .option("checkpointLocation", f"{folder}/state").start()
         query.awaitTermination()
     finally:
-        if before is None:
-            spark.conf.unset(PROVIDER)
-        else:
-            spark.conf.set(PROVIDER, before)
-    if not query.recentProgress and arrivals.isEmpty():
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    if arrivals.isEmpty():
         return arrivals.select("digest", F.struct("id", "file", "row").alias("keep"),
                                F.lit(1).cast("long").alias("group_size"))
     state = spark.read.format("statestore").load(f"{folder}/state")
