@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 WINDOW = 256
 VECTOR, WIDTHS, FILTERS = 8, (2, 3, 4), 12
 TRAINING_WINDOWS = 6000  # most labelled windows that the network is fitted on
-EPOCHS, BATCH, RATE = 8, 64, 0.003
+STEPS, BATCH, RATE = 750, 64, 0.003
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -59,17 +59,15 @@ class ByteNetwork:
         weight = (weight * len(labels) / len(self.languages)).astype(np.float32)
         params = [self.vectors, *self.banks, self.out]
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-        step = 0
-        for _ in range(EPOCHS):
-            order = rng.permutation(len(labels))
-            for at in range(0, len(order), BATCH):
-                rows = order[at:at + BATCH]
-                step += 1
-                for p, g, (m, v) in zip(params, self.gradients(
-                        windows[rows], labels[rows], weight[labels[rows]]), moments, strict=True):
-                    m += 0.1 * (g - m)
-                    v += 0.001 * (g * g - v)
-                    p -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+        order = np.concatenate([rng.permutation(len(labels))
+                                for _ in range(-(-STEPS * BATCH // len(labels)))])
+        for step in range(1, STEPS + 1):
+            rows = order[(step - 1) * BATCH:step * BATCH]
+            for p, g, (m, v) in zip(params, self.gradients(
+                    windows[rows], labels[rows], weight[labels[rows]]), moments, strict=True):
+                m += 0.1 * (g - m)
+                v += 0.001 * (g * g - v)
+                p -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray,
                   weight: np.ndarray) -> list[np.ndarray]:

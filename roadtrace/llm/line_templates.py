@@ -3,7 +3,8 @@
 The tree has a fixed depth: a line goes by its number of tokens, then by its leading tokens, to a
 leaf. Tokens with digits are variable from the start. In a leaf, a line joins the first template
 that shares enough of its tokens, and tokens in which they differ become variable. Lines whose
-template occurs in many documents are boilerplate and are dropped.
+template occurs in many documents are boilerplate and are dropped. Templates of mostly variable
+tokens, such as rows of numbers, are data and stay.
 
 A leaf that too few documents reach is skipped: none of its templates can recur. A leaf with very
 many different lines is parsed in parts, whose templates are then merged like lines.
@@ -21,6 +22,7 @@ from roadtrace.session import materialize
 LEADING_TOKENS = 3
 SIMILARITY = 0.75
 RECURRING_DOCUMENTS = 6
+FIXED = 0.5  # least share of a template's tokens that are the same in all its lines
 LEAF_LINES = 5_000  # different lines of a leaf that one task parses together
 VARIABLE = "<*>"
 
@@ -49,10 +51,9 @@ class Leaf:
         return [texts[i] for i in joined]
 
 
-def masked(line: Column) -> Column:
-    """A line's tokens joined by single spaces, those with digits variable."""
-    return F.regexp_replace(F.trim(F.regexp_replace(line, r"\s+", " ")), r"[^ ]*[0-9][^ ]*",
-                            VARIABLE)
+def masked(tokens: Column) -> Column:
+    """Tokens, those with digits variable."""
+    return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
 
 
 def parse_leaves(lines: DataFrame) -> DataFrame:
@@ -79,22 +80,26 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """Every document without its lines of recurring templates.
 
-    Returns ``id_col``, ``text``, ``n_lines`` and ``n_dropped``. Lines end at line feeds; blank
-    lines stay. A null text counts as empty, with one blank line. Equal texts count as documents
+    Returns ``id_col``, ``text``, ``n_lines`` and ``n_dropped``. Lines end at line feeds, tokens
+    at spaces; blank lines stay. A null text counts as empty, with one blank line. Equal texts count as documents
     of their own. One row per input row, repeated rows and null ids too. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
                        F.split(text, "\n").alias("lines"))
     lines = rows.select("row", F.posexplode("lines").alias("nr", "line")) \
-        .select("row", "nr", masked(F.col("line")).alias("line")).where("line <> ''")
-    tokens = F.split("line", " ")
-    lines = lines.withColumn("leaf", F.xxhash64(
-        F.size(tokens), F.array_join(F.slice(tokens, 1, LEADING_TOKENS), " ")))
+        .select("row", "nr", F.array_remove(F.split("line", " "), "").alias("tokens")) \
+        .where(F.size("tokens") > 0).withColumn("leaf", F.xxhash64(
+            F.size("tokens"), masked(F.slice("tokens", 1, LEADING_TOKENS))))
     shared = lines.select("leaf", "row").distinct().groupBy("leaf").agg(F.count("*").alias("n")) \
         .where(F.col("n") >= RECURRING_DOCUMENTS).select("leaf")
-    likely = materialize(lines.join(shared, "leaf", "left_semi"), "likely-lines")
+    likely = materialize(lines.join(shared, "leaf", "left_semi").select(
+        "row", "nr", "leaf", F.array_join(masked(F.col("tokens")), " ").alias("line")),
+        "likely-lines")
     templates = materialize(parse_leaves(likely.select("leaf", "line").distinct()), "templates")
+    tokens = F.split("template", " ")
+    templates = templates.where(
+        F.size(F.array_remove(tokens, VARIABLE)) >= FIXED * F.size(tokens))
     found = likely.join(templates, ["leaf", "line"]).select("row", "nr", "leaf", "template")
     recurring = found.select("leaf", "template", "row").distinct().groupBy("leaf", "template") \
         .agg(F.count("*").alias("n")).where(F.col("n") >= RECURRING_DOCUMENTS)

@@ -31,7 +31,7 @@ END = 10  # the end mark, a byte that no word holds; it also stands before every
 SPACE = 32
 FREQUENT_WORDS = 200_000  # whose counts every task gets; the others are joined
 COUNTED = 0.9  # chance that a known word is drawn by its count rather than spelled
-FLUSH_BYTES = 32 << 20
+FLUSH_BYTES = 12 << 20  # of text that a task counts at once
 
 
 def symbols(words: list[bytes]) -> bytes:

@@ -148,6 +148,10 @@ def parse_record(data: bytes) -> tuple[dict, int]:
     http, _, payload = block.partition(b"\r\n\r\n")
     size = re.search(rb"(?i)\r\ncontent-length: *(\d+)", http)
     revisit = fields.get("warc-type") == "revisit"
+    digest = sha256(payload).hexdigest()
+    stated = fields.get("warc-payload-digest", "")
+    if not revisit and stated.startswith("sha256:") and stated[7:] != digest:
+        raise Damaged("payload digest differs")
 
     def page(name: str) -> int | None:
         match = re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))
@@ -156,8 +160,7 @@ def parse_record(data: bytes) -> tuple[dict, int]:
     return {"record_type": fields.get("warc-type"), "page_id": page("warc-record-id"),
             "url": fields.get("warc-target-uri"), "refers_to": page("warc-refers-to"),
             "payload_bytes": int(size[1]) if size and revisit else len(payload),
-            "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:")
-            if revisit else sha256(payload).hexdigest(),
+            "payload_digest": stated.removeprefix("sha256:") if revisit else digest,
             "payload": None if revisit else payload}, len(head) + 8 + length
 
 
