@@ -23,7 +23,8 @@ ITEM = rf"(?:{NUMBER}|null|None)"
 _PAIR_SQUARE = rf"^\[\s*({NUMBER})\s*,\s*({NUMBER})\s*\]$"
 _PAIR_ROUND = rf"^\(\s*({NUMBER})\s*,\s*({NUMBER})\s*\)$"
 _PAIR_ANY = rf"^[\[(]\s*({NUMBER})\s*,\s*({NUMBER})\s*[\])]$"
-_ITEMS = rf"^[\[(]\s*(?:{ITEM}(?:\s*,\s*{ITEM})*)?\s*[\])]$"
+_INNER = rf"\s*(?:{ITEM}(?:\s*,\s*{ITEM})*+)?\s*"
+_ITEMS = rf"^(?:\[{_INNER}\]|\({_INNER}\))$"
 # Strict form: at least two numbers, further items ignored.
 _LEADING_PAIR = rf"^[\[(]\s*({NUMBER})\s*,\s*({NUMBER})\s*(?:,\s*{ITEM}\s*)*[\])]$"
 

@@ -7,23 +7,29 @@ from pyspark.sql import functions as F
 
 from roadtrace.functions.coords import NUMBER
 
-_VERTEX = rf"{NUMBER}\s+{NUMBER}"
-_LINESTRING = rf"(?i)^\s*LINESTRING\s*\(\s*{_VERTEX}(?:\s*,\s*{_VERTEX})*\s*\)\s*$"
+# The patterns repeat no groups, so geometries of any length are safe to match.
+_LINESTRING = r"(?i)^\s*LINESTRING\s*\(([^()]*)\)\s*$"
+_VERTEX = rf"^\s*{NUMBER}\s+{NUMBER}\s*$"
 
 
 def wkt_vertices(wkt: Column, strict: bool = True) -> Column:
-    """``array<struct<lon, lat>>`` of a WKT ``LINESTRING``.
+    """``array<struct<lon, lat>>`` of a WKT ``LINESTRING`` with any number of vertices.
 
-    With ``strict`` an undecodable geometry raises instead of giving null.
+    White space between numbers may be of any kind. With ``strict`` an undecodable geometry
+    raises instead of giving null.
     """
-    inner = F.regexp_extract(wkt, r"\(\s*(.*?)\s*\)", 1)
-    pairs = F.split(inner, r"\s*,\s*")
-    vertices = F.transform(pairs, lambda p: F.struct(
-        F.split(F.trim(p), r"\s+").getItem(0).cast("double").alias("lon"),
-        F.split(F.trim(p), r"\s+").getItem(1).cast("double").alias("lat")))
-    ok = wkt.isNotNull() & wkt.rlike(_LINESTRING)
+    pairs = F.split(F.regexp_extract(wkt, _LINESTRING, 1), ",")
+
+    def vertex(pair: Column) -> Column:
+        numbers = F.split(F.regexp_replace(pair, r"^\s+", ""), r"\s+")
+        return F.struct(F.get(numbers, F.lit(0)).try_cast("double").alias("lon"),
+                        F.get(numbers, F.lit(1)).try_cast("double").alias("lat"))
+
+    ok = wkt.isNotNull() & wkt.rlike(_LINESTRING) & F.forall(pairs, lambda p: p.rlike(_VERTEX))
+    vertices = F.transform(pairs, vertex)
     if strict:
-        message = F.concat(F.lit("undecodable road geometry: "), F.coalesce(wkt, F.lit("null")))
+        message = F.concat(F.lit("undecodable road geometry: "),
+                           F.coalesce(F.left(wkt, F.lit(200)), F.lit("null")))
         return F.when(ok, vertices).otherwise(F.raise_error(message))
     return F.when(ok, vertices)
 

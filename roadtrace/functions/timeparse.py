@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 def parse_instant(text: Column) -> Column:
     """ISO-8601 text as a UTC instant; ``Z`` and numeric offsets are honoured.
 
-    Fractional seconds are kept to the microsecond. Null, blank or unreadable text gives null.
+    Fractional seconds are kept to the microsecond. Null, blank or unreadable text gives null, as
+    does a time without its date.
     """
     t = F.trim(text)
-    return F.when(t != "", F.try_to_timestamp(t))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(t))
 
 
 def epoch_seconds(ts: Column) -> Column:

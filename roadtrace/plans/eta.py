@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtrace.operators.features import SPEED_FEATURES, is_test_row
-from roadtrace.operators.metrics import regression_errors
+from roadtrace.operators.metrics import mode_by, regression_errors
 from roadtrace.operators.models import fit_speed_model, predict_speed
 from roadtrace.operators.points import POINT_KEY, TRIP_KEY
 from roadtrace.operators.spatial import RoadIndex, attach_road_attributes
@@ -21,6 +21,7 @@ from roadtrace.operators.trips import add_minutes, guarded_ratio, timed, with_le
 from roadtrace.plans import common
 from roadtrace.plans.history import matched_history_enriched
 from roadtrace.plans.ingest import eta_route_points
+from roadtrace.plans.roadclass import fill_road_classes
 from roadtrace.session import materialize, run_dir
 from roadtrace.sources.tables import write_table
 
@@ -70,11 +71,18 @@ def predict_leg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(POINT_KEY, "matched_road_id", "predicted_speed")
 
 
+def with_class_mean(enriched: DataFrame) -> DataFrame:
+    """Adds ``_standin``, the mean leg speed of the row's road class; null is a class too."""
+    means = enriched.groupBy(F.col("highway").alias("_class")) \
+        .agg(F.avg("leg_speed").alias("_standin"))
+    return enriched.join(F.broadcast(means), F.col("highway").eqNullSafe(F.col("_class")), "left") \
+        .drop("_class")
+
+
 def regression_errors_standin(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and MSE of predicting each point's leg speed by the mean of its road class."""
-    enriched = matched_history_enriched(spark, data_dir)
-    scored = enriched.withColumn("_standin", F.avg("leg_speed").over(
-        Window.partitionBy("highway")))
+    enriched = materialize(matched_history_enriched(spark, data_dir), "enriched-history")
+    scored = with_class_mean(enriched)
     return regression_errors(scored, "leg_speed", "_standin")
 
 
@@ -103,10 +111,19 @@ def eta_fill_constant_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _arrival_times(routes, F.lit(float(v))).select(*ETA_COLUMNS)
 
 
+def completed_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The road table with every class known, and every lane count where its class has any."""
+    classes = fill_road_classes(spark, data_dir).select("id", "highway")
+    roads = common.roads(spark, data_dir).drop("highway").join(classes, "id")
+    usual = mode_by(roads.where(F.col("lanes").isNotNull()), ["highway"], "lanes", "_lanes")
+    return roads.join(F.broadcast(usual), "highway", "left") \
+        .withColumn("lanes", F.coalesce("lanes", "_lanes")).drop("_lanes")
+
+
 def estimate_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Arrival time at each requested route point from its start time and the speeds the
-    forest predicts for the roads the route points match. A route point whose road lacks a
-    feature takes the training mean speed. Writes the hold-out error report and the filled
+    forest predicts for the roads the route points match. Missing road classes are predicted
+    first, and missing lane counts take the most frequent one of the road's class. Writes the hold-out error report and the filled
     request table."""
     out = out_dir or run_dir(spark, "estimate_arrivals")
     road_index = RoadIndex(common.roads(spark, data_dir))
@@ -115,7 +132,7 @@ def estimate_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None =
     write_table(_holdout_errors(model, test, n_train, mean), os.path.join(out, "speed_holdout"))
     routes = eta_route_points(common.raw_eta(spark, data_dir))
     matched = common.match_points(routes, road_index)
-    scored = predict_speed(model, attach_road_attributes(matched, common.roads(spark, data_dir)))
+    scored = predict_speed(model, attach_road_attributes(matched, completed_roads(spark, data_dir)))
     speed = F.coalesce(F.col("predicted_speed"), F.lit(float(mean)))
     filled = _arrival_times(_route_legs(scored), speed).select(*ETA_COLUMNS)
     write_table(filled, os.path.join(out, "eta_filled"))

@@ -50,13 +50,16 @@ def apply_job_conf(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
-    Checkpoints go there. When the setting is absent (a local test session), a fresh local
-    folder is created and recorded in the session, so later calls agree.
+    Checkpoints go there. When the setting is absent in a local session, a fresh local folder is
+    created and recorded in the session, so later calls agree. On a cluster that is an error:
+    executors would each write to a disk of their own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="roadtrace-shared-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc_dir = spark.sparkContext.getCheckpointDir()
