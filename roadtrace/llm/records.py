@@ -18,6 +18,7 @@ the data it covers does not look like one.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -36,6 +37,7 @@ NO_ID = -(1 << 63)
 INDEX = np.dtype([("id", "<i8"), ("offset", "<u8"), ("tokens_before", "<u8")])
 MANIFEST = "shard long, file string, records long, tokens long, width int"
 CACHED = 1_000_000
+WORD_END = re.compile(rb"(?<=[a-z0-9])[.,](?=\s|$)")
 
 
 class BadRecord(ValueError):
@@ -67,10 +69,11 @@ def unframe(data: bytes, offset: int) -> bytes:
 
 
 class WordEncoder:
-    """Encodes texts by their words, for tokenizers that drop white space.
+    """Encodes texts by their words, for tokenizers that ignore case and drop white space.
 
-    Such a tokenizer's ids of a text are those of its words in turn. The ids of words met before
-    are kept, up to a fixed number of words; a text's new words are encoded in one call.
+    Such a tokenizer's ids of a text are those of its words in turn; a full stop or comma at the
+    end of a word of letters and digits counts as a word. The ids of words met before are kept, up
+    to a fixed number of words; a text's new words are encoded in one call.
     """
 
     def __init__(self, spec: str, width: int):
@@ -92,7 +95,10 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a text as little-endian integers; a null text has none."""
-        words = text.encode("utf-8").split() if text else []
+        data = text.encode("utf-8") if text else b""
+        if b"<|" not in data:  # special tokens do depend on case
+            data = WORD_END.sub(rb" \g<0>", data.lower())
+        words = data.split()
         if len(self.words) > CACHED:
             self.words.clear()
         if new := set(words).difference(self.words):
@@ -116,7 +122,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, out_dir: str, end_id
     """Encodes every text, ends it with ``end_id`` and writes the token files to ``out_dir``.
 
     ``out_dir`` is a new folder that all executors reach: a path or a URI that Arrow's file
-    systems know. The tokenizer must drop white space. Documents are dealt out by ranges of
+    systems know. The tokenizer must ignore case and drop white space. Documents are dealt out by ranges of
     ``id_col`` (a whole number), ties by text; null ids come first. A null or empty text gives the
     end id alone; repeated rows give a record each; an empty table gives no files. Other columns
     are ignored. Returns the manifest.
