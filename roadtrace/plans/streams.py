@@ -29,6 +29,11 @@ MATCH_SCHEMA_COLUMNS = [POINT_KEY, TRIP_KEY, "lon", "lat", "matched_road_id", "s
                         "snap_lat"]
 
 
+FIX_SCHEMA = f"{POINT_KEY} long, {TRIP_KEY} long, entity_id long, time timestamp"
+POINTS_SCHEMA = f"{FIX_SCHEMA}, lon double, lat double"
+MATCH_SCHEMA = f"{POINTS_SCHEMA}, matched_road_id long, snap_lon double, snap_lat double"
+
+
 def _history_stream(spark: SparkSession, data_dir: str, max_files: int | None):
     """The history feed as a stream; the batch read first checks the expected columns."""
     common.raw_history(spark, data_dir)
@@ -48,7 +53,7 @@ def merge_point_batches(spark: SparkSession, data_dir: str, out_dir: str | None
 
     run_batches(_history_stream(spark, data_dir, max_files_per_trigger), handle,
                 os.path.join(out, "_progress"))
-    return read_merged(spark, points_path).select(POINT_KEY, TRIP_KEY, "entity_id", "time",
+    return read_merged(spark, points_path, POINTS_SCHEMA).select(POINT_KEY, TRIP_KEY, "entity_id", "time",
                                                   "lon", "lat")
 
 
@@ -73,7 +78,7 @@ def stream_map_match_history(spark: SparkSession, data_dir: str, out_dir: str |
 
     run_batches(_history_stream(spark, data_dir, max_files_per_trigger), handle,
                 os.path.join(out, "_progress"))
-    return read_merged(spark, matches_path).select(*MATCH_SCHEMA_COLUMNS)
+    return read_merged(spark, matches_path, MATCH_SCHEMA).select(*MATCH_SCHEMA_COLUMNS)
 
 
 def stream_road_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -96,7 +101,7 @@ def stream_road_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str
 
     run_batches(_history_stream(spark, data_dir, max_files_per_trigger), handle,
                 os.path.join(out, "_progress"))
-    merged = read_merged(spark, matches_path).where(F.col("time").isNotNull())
+    merged = read_merged(spark, matches_path, MATCH_SCHEMA).where(F.col("time").isNotNull())
     counts = merged.groupBy(F.col("matched_road_id").alias("road_id"),
                             F.window("time", window)["start"].alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_points"), F.countDistinct(TRIP_KEY).alias("n_trajectories"))
@@ -121,7 +126,7 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str, out_dir: str | N
 
     run_batches(_history_stream(spark, data_dir, max_files_per_trigger), handle,
                 os.path.join(out, "_progress"))
-    sessions = session_summary(sessionize(read_merged(spark, fixes_path), gap_s=gap_s))
+    sessions = session_summary(sessionize(read_merged(spark, fixes_path, FIX_SCHEMA), gap_s=gap_s))
     sessions_path = os.path.join(out, "sessions", f"run-{uuid.uuid4().hex[:12]}")
     write_table(sessions, sessions_path)
     return spark.read.parquet(sessions_path)

@@ -13,14 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEY_BUCKETS = 64
+# Conditions of a missing folder, and of one to which only empty batches were written.
+NOTHING_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() in NOTHING_WRITTEN:
+            return None
+        raise
 
 
 def insert_new_keys(batch: DataFrame, target: str, key: str = "point_id",
@@ -38,7 +42,8 @@ def insert_new_keys(batch: DataFrame, target: str, key: str = "point_id",
     return rows
 
 
-def read_merged(spark: SparkSession, target: str) -> DataFrame | None:
-    """The merged table without its bucket column."""
+def read_merged(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """The merged table without its bucket column; while nothing has arrived, no rows with the
+    columns of ``schema``."""
     df = read_if_exists(spark, target)
-    return None if df is None else df.drop("key_bucket")
+    return spark.createDataFrame([], schema) if df is None else df.drop("key_bucket")

@@ -29,7 +29,7 @@ def test_insert_new_keys_is_idempotent(spark, tmp_path):
     insert_new_keys(batch, target)
     insert_new_keys(spark.createDataFrame([(2, "z"), (3, "c")], "point_id long, v string"),
                     target)
-    got = sorted((r.point_id, r.v) for r in read_merged(spark, target).collect())
+    got = sorted((r.point_id, r.v) for r in read_merged(spark, target, "point_id long, v string").collect())
     assert got == [(1, "a"), (2, "b"), (3, "c")]
 
 
@@ -55,3 +55,13 @@ def test_sessions_after_restart(spark, tmp_path):
     rows = stream_vehicle_sessions(spark, data, out_dir=out).collect()
     got = sorted((r.session_start.minute, r.session_end.minute, r.n_points) for r in rows)
     assert got == [(0, 12, 3), (30, 30, 1)]
+
+
+def test_feed_without_usable_rows_gives_empty_tables(spark, tmp_path):
+    # Made-up fixes whose coordinates and times can't be read.
+    folder = str(tmp_path / "feed")
+    rows = [(i, "trajectory", "soon", 5, "here", 1) for i in range(3)]
+    write_batch(spark, folder, "part=0", rows)
+    points = merge_point_batches(spark, folder, str(tmp_path / "points"))
+    assert points.count() == 0 and points.columns[-2:] == ["lon", "lat"]
+    assert stream_vehicle_sessions(spark, folder, str(tmp_path / "sessions")).count() == 0
