@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame
 from roadtrace.llm.memo import Memo
 
 ENCODED_SCHEMA = "{id} {id_type}, n_tokens long, token_ids binary"
-CACHED = 500_000
+CACHED = 250_000
+ROWS_AT_ONCE = 500
 
 # The split pattern of byte-level BPE vocabularies, with white space as Unicode defines it.
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
@@ -136,6 +137,13 @@ def load_bpe(spec: str) -> ByteBpe:
     return _LOADED[key]
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose Python objects take little memory."""
+    for batch in batches:
+        for at in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def default_tokenizer(name: str) -> str:
     """Path of the vocabulary file ``name`` in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -154,7 +162,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(spec.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = [bpe.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
@@ -175,7 +183,7 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(spec.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [bpe.decode(x) if x else "" for x in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
