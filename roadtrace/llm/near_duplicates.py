@@ -10,7 +10,8 @@ similarity of their sets is 0.75 or more. The search:
    in a bucket.
 3. Each bucket's members are compared with its pivot, the class with the most copies. So a group
    of many near copies costs one comparison per member, not one per pair.
-4. Where a bucket still holds more than one component, its members are compared across components.
+4. Where a bucket still holds more than one component, its members are compared across components,
+   if they share a shingle among the rarest quarter of each.
 5. A comparison first asks whether the registers, jointly with both set sizes, make a similarity
    of 0.75 plausible. If so, the full sets decide.
 
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtrace.llm.graph import components
@@ -124,6 +125,55 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
                                 "bands array<long>")
 
 
+def full_sets(docs: DataFrame) -> DataFrame:
+    """``id`` and ``shingles``, the whole set of hashes, of (id, text) rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingle_hashes(t).view(np.int64) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
+
+    return docs.mapInArrow(run, "id long, shingles array<long>")
+
+
+def pairs_across(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``nodes`` of different components that can be similar enough.
+
+    ``nodes`` has ``id`` and ``component``. Similar sets share most of their shingles. So if all
+    sets are put in one order, rarest shingle first, they share one within the first quarter of
+    each. Shingles of a single component come first of all, as no pair sought here shares them.
+    A passage that many documents hold comes last and brings no pairs together.
+    """
+    sets = full_sets(docs.join(nodes, "id", "left_semi")).withColumn("n", F.size("shingles"))
+    rows = materialize(
+        sets.withColumn("set", F.xxhash64("shingles")).join(nodes, "id")
+        .select("id", "component", "set", "n", F.explode("shingles").alias("shingle")),
+        "open-shingles")
+    shared = rows.groupBy("shingle").agg(
+        F.count("*").alias("uses"), F.min("component").alias("low"),
+        F.max("component").alias("high")).where("low < high").select("shingle", "uses")
+    one_set = Window.partitionBy("id", "set")
+    least_common = F.ceil(F.col("n") * SIMILARITY_PERCENT / 100)
+    place = F.col("n") - F.count("*").over(one_set) \
+        + F.row_number().over(one_set.orderBy("uses", "shingle"))
+    leading = materialize(
+        rows.join(shared, "shingle").withColumn("place", place)
+        .where(F.col("place") <= F.col("n") - least_common + 1)
+        .select("shingle", "id", "component", "n", (F.col("n") - F.col("place") + 1).alias("left")),
+        "leading-shingles")
+    # The largest component of a shingle needs no comparison within itself.
+    largest = leading.groupBy("shingle", "component").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "component")).alias("most"), F.count("*").alias("parts")) \
+        .where("parts > 1").select("shingle", F.col("most.component").alias("largest"))
+    x = leading.join(largest, "shingle").where("component <> largest").alias("x")
+    return x.join(leading.alias("y"), F.expr(
+        f"x.shingle = y.shingle and x.component <> y.component "
+        f"and (y.component = x.largest or x.id < y.id) "
+        f"and (100 + {SIMILARITY_PERCENT}) * least(x.left, y.left) "
+        f">= {SIMILARITY_PERCENT} * (x.n + y.n)")) \
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
 def confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
     """Of distinct pairs (a, b), those whose sets are similar enough."""
     def side(name: str) -> DataFrame:
@@ -145,15 +195,8 @@ def confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame
         .select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(estimate, "a long, b long"),
         "likely-pairs")
 
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_hashes(t).view(np.int64) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
-
     wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(docs.join(wanted, "id", "left_semi")
-                       .mapInArrow(full_sets, "id long, shingles array<long>"), "shingle-sets")
+    sets = materialize(full_sets(docs.join(wanted, "id", "left_semi")), "shingle-sets")
     common = F.size(F.array_intersect("s_a", "s_b"))
     return materialize(
         likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s_a")), "a")
@@ -191,24 +234,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = confirm(to_pivot, compared, texts)
 
     # Buckets with several components: what their pivots did not link is compared across them.
-    found = components(first)
-    labelled = met.join(found.withColumnRenamed("node", "id"), "id", "left") \
-        .select("band", "id", "pivot", F.coalesce("component", "id").alias("component"))
+    labelled = met.join(components(first).withColumnRenamed("node", "id"), "id", "left") \
+        .select("band", "id", F.coalesce("component", "id").alias("component"))
     open_bands = labelled.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")) \
         .where("low < high and n > 2").select("band")
-    rest = materialize(
-        labelled.where("id <> pivot").join(open_bands, "band", "left_semi")
-        .join(shown.select("id", "bands", "n_shingles"), "id")
-        .select("band", "id", "component", "bands", "n_shingles"), "open-band-members")
-    x, y = rest.alias("x"), rest.alias("y")
-    once = F.array_position(F.zip_with("x.bands", "y.bands", lambda p, q: p == q), True)
-    across = x.join(y, F.expr(
-        f"x.band = y.band and x.id < y.id and x.component <> y.component "
-        f"and 100 * x.n_shingles >= {SIMILARITY_PERCENT} * y.n_shingles "
-        f"and 100 * y.n_shingles >= {SIMILARITY_PERCENT} * x.n_shingles")
-        & (F.element_at("x.bands", once.cast("int")) == F.col("x.band"))) \
-        .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    apart = materialize(labelled.join(open_bands, "band", "left_semi")
+                        .select("id", "component").distinct(), "open-band-members")
+    across = pairs_across(apart, texts)
     links = first.union(confirm(across, compared, texts))
 
     groups = components(links).withColumnRenamed("node", "class_id")
