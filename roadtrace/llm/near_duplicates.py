@@ -142,7 +142,8 @@ def pairs_across(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     ``nodes`` has ``id`` and ``component``. Similar sets share most of their shingles. So if all
     sets are put in one order, rarest shingle first, they share one within the first quarter of
     each. Shingles of a single component come first of all, as no pair sought here shares them.
-    A passage that many documents hold comes last and brings no pairs together.
+    A passage that many documents hold comes last and brings no pairs together. Where two sets
+    first meet, what is left of either from there on bounds all they can share.
     """
     sets = full_sets(docs.join(nodes, "id", "left_semi")).withColumn("n", F.size("shingles"))
     rows = materialize(
@@ -171,7 +172,8 @@ def pairs_across(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         f"and (y.component = x.largest or x.id < y.id) "
         f"and (100 + {SIMILARITY_PERCENT}) * least(x.left, y.left) "
         f">= {SIMILARITY_PERCENT} * (x.n + y.n)")) \
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")) \
+        .distinct()
 
 
 def confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
