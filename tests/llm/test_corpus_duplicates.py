@@ -55,6 +55,18 @@ def test_near_duplicates_equal_all_pairs(spark, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_shared_passage_brings_no_texts_together(spark):
+    rng = random.Random(8)
+    passage = rng.choices(WORDS, k=60)
+    rows = [(i, i, " ".join(passage + rng.choices(WORDS, k=40))) for i in range(40)]
+    near = rows[3][2].split()
+    near[-1] = "other"
+    rows += [(40, 40, " ".join(near)), (41, 3, rows[3][2]), (42, 42, "one two"), (43, 43, "")]
+    table = spark.createDataFrame(rows, "id long, component long, text string")
+    found = near_duplicates.pairs_across(table.select("id", "component"), table.select("id", "text"))
+    assert sorted(map(tuple, found.collect())) == [(3, 40), (40, 41)]
+
+
 def test_near_duplicates_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f")],
                                  "doc_id long, text string")
