@@ -8,8 +8,9 @@ similarity of their sets is 0.75 or more. The search:
    of the union, so sketches of parts can be merged.
 2. Documents with equal sets become one class. Classes that agree in all registers of a band meet
    in a bucket.
-3. Each bucket's members are compared with its pivot, the class with the most copies. So a group
-   of many near copies costs one comparison per member, not one per pair.
+3. Each bucket's members are compared with its pivot, the class that meets the most documents over
+   all its buckets. That is the same class in most buckets of a group, so a group of many near
+   copies costs a few comparisons per member, not one per pair or per band.
 4. Where a bucket still holds more than one component, its members are compared across components,
    if they share a shingle among the rarest quarter of each.
 5. A comparison first asks whether the registers, jointly with both set sizes, make a similarity
@@ -136,6 +137,22 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, shingles array<long>")
 
 
+def with_pivots(members: DataFrame) -> DataFrame:
+    """``band``, ``id`` and ``pivot`` of the (id, copies, band) rows that share their band.
+
+    The pivot is the member that meets the most documents over all its bands, so the buckets of a
+    group mostly agree on it, whatever single bands its members differ in.
+    """
+    shared = members.groupBy("band").agg(F.count("*").alias("n"), F.sum("copies").alias("size")) \
+        .where("n > 1").select("band", "size")
+    met = materialize(members.join(shared, "band").select("band", "id", "size"), "band-members")
+    company = met.groupBy("id").agg(F.sum("size").alias("company"))
+    pivots = met.join(company, "id").groupBy("band").agg(
+        F.min(F.struct(-F.col("company"), "id")).alias("pivot")) \
+        .select("band", F.col("pivot.id").alias("pivot"))
+    return materialize(met.join(pivots, "band").select("band", "id", "pivot"), "band-pivots")
+
+
 def pairs_across(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Pairs (a, b) of ``nodes`` of different components that can be similar enough.
 
@@ -224,11 +241,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shown = usable.join(classes.select("id", "set_digest", "copies"), ["id", "set_digest"]) \
         .dropDuplicates(["id", "set_digest"])
 
-    members = shown.select("id", "copies", F.explode("bands").alias("band"))
-    pivots = members.groupBy("band").agg(
-        F.count("*").alias("n"), F.min(F.struct(-F.col("copies"), "id")).alias("pivot")) \
-        .where("n > 1").select("band", F.col("pivot.id").alias("pivot"))
-    met = materialize(members.join(pivots, "band").select("band", "id", "pivot"), "band-members")
+    met = with_pivots(shown.select("id", "copies", F.explode("bands").alias("band")))
     to_pivot = met.where("id <> pivot").select(
         F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
     texts = docs.join(classes.select("id").distinct(), "id", "left_semi")

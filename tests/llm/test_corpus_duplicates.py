@@ -67,6 +67,15 @@ def test_shared_passage_brings_no_texts_together(spark):
     assert sorted(map(tuple, found.collect())) == [(3, 40), (40, 41)]
 
 
+def test_buckets_of_a_group_agree_on_their_pivot(spark):
+    # 60 near copies; each but the last differs from the others in two of 20 bands.
+    rows = [(i, 1, b if i == 59 or b not in (i % 20, i * 7 % 20) else 1000 + 20 * i + b)
+            for i in range(60) for b in range(20)]
+    met = near_duplicates.with_pivots(spark.createDataFrame(rows, "id long, copies long, band long"))
+    assert {r.pivot for r in met.select("pivot").distinct().collect()} == {59}
+    assert met.count() == sum(band < 1000 for _, _, band in rows)
+
+
 def test_near_duplicates_of_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f")],
                                  "doc_id long, text string")
