@@ -65,8 +65,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with whether they decode to its text again."""
-    file = bpe.default_tokenizer(queries.BYTE_BPE)
-    decoded = bpe.decode_texts(bpe.encode_texts(docs, file), file)
+    decoded = bpe.round_trip_texts(docs, bpe.default_tokenizer(queries.BYTE_BPE))
     return decoded.select("doc_id", "n_tokens", "token_ids",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -20,7 +20,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 
 from roadtrace.llm.memo import Memo
 
@@ -104,7 +105,10 @@ class ByteBpe:
 
     def piece(self, piece: str) -> bytes:
         """Ids of a part of a text that begins and ends at bounds of pre-tokens."""
-        return b"".join(map(self.tokens.__getitem__, PRE_TOKEN.findall(piece)))
+        tokens = PRE_TOKEN.findall(piece)
+        # A piece that is one pre-token is remembered as a piece already.
+        return self.merge(tokens[0]) if len(tokens) == 1 else \
+            b"".join(map(self.tokens.__getitem__, tokens))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
@@ -149,6 +153,33 @@ def default_tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def read_spec(spark: SparkSession, tokenizer_file: str) -> Broadcast:
+    """The text of a vocabulary file (a few megabytes), sent to every executor once."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        return spark.sparkContext.broadcast(f.read())
+
+
+def encode_batches(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, text) rows as (id, n_tokens, token_ids)."""
+    for batch in small_batches(batches):
+        ids = [bpe.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
+             pa.array(ids, pa.binary())], [batch.schema.names[0], "n_tokens", "token_ids"])
+
+
+def decode_batches(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds ``decoded`` to the rows of :func:`encode_batches`."""
+    for batch in small_batches(batches):
+        texts = [bpe.decode(x) if x else "" for x in batch.column(2).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
+
+def encoded_schema(df: DataFrame, id_col: str) -> str:
+    return ENCODED_SCHEMA.format(id=id_col, id_type=df.schema[id_col].dataType.simpleString())
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Token ids of every text: ``id_col``, ``n_tokens`` and ``token_ids``.
@@ -157,19 +188,9 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     out get their own ids. One row per input row, repeated rows too; a null or empty text has no
     tokens; null ids stay null. Other columns are left out.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = docs.sparkSession.sparkContext.broadcast(f.read())
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = load_bpe(spec.value)
-        for batch in small_batches(batches):
-            ids = [bpe.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
-                 pa.array(ids, pa.binary())], [id_col, "n_tokens", "token_ids"])
-
-    schema = ENCODED_SCHEMA.format(id=id_col, id_type=docs.schema[id_col].dataType.simpleString())
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    spec = read_spec(docs.sparkSession, tokenizer_file)
+    return docs.select(id_col, text_col).mapInArrow(
+        lambda batches: encode_batches(load_bpe(spec.value), batches), encoded_schema(docs, id_col))
 
 
 def decode_texts(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id") -> DataFrame:
@@ -178,16 +199,20 @@ def decode_texts(encoded: DataFrame, tokenizer_file: str, id_col: str = "doc_id"
     Takes and keeps the columns of :func:`encode_texts`. Null ids decode to an empty text, bytes
     that are no UTF-8 to replacement characters; an id outside the vocabulary is an error.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        spec = encoded.sparkSession.sparkContext.broadcast(f.read())
+    spec = read_spec(encoded.sparkSession, tokenizer_file)
+    return encoded.select(id_col, "n_tokens", "token_ids").mapInArrow(
+        lambda batches: decode_batches(load_bpe(spec.value), batches),
+        encoded_schema(encoded, id_col) + ", decoded string")
+
+
+def round_trip_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
+                     text_col: str = "text") -> DataFrame:
+    """:func:`encode_texts` and :func:`decode_texts` in one pass, by one Python worker a task."""
+    spec = read_spec(docs.sparkSession, tokenizer_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load_bpe(spec.value)
-        for batch in small_batches(batches):
-            texts = [bpe.decode(x) if x else "" for x in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
-
-    schema = ENCODED_SCHEMA.format(
-        id=id_col, id_type=encoded.schema[id_col].dataType.simpleString()) + ", decoded string"
-    return encoded.select(id_col, "n_tokens", "token_ids").mapInArrow(run, schema)
+        return decode_batches(bpe, encode_batches(bpe, batches))
+
+    return docs.select(id_col, text_col).mapInArrow(
+        run, encoded_schema(docs, id_col) + ", decoded string")

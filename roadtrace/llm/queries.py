@@ -40,9 +40,8 @@ def with_hold_out(found: DataFrame, held_out: Column) -> DataFrame:
 
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text encoded with byte-level BPE and decoded again: token count and digests of both."""
-    file = bpe.default_tokenizer(BYTE_BPE)
-    encoded = bpe.encode_texts(read_documents(spark, data_dir), file)
-    return bpe.decode_texts(encoded, file).select(
+    texts = bpe.round_trip_texts(read_documents(spark, data_dir), bpe.default_tokenizer(BYTE_BPE))
+    return texts.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -33,6 +33,7 @@ def test_bpe_equals_library_and_round_trips(docs):
         assert ids == library.encode(text, add_special_tokens=False).ids
         assert row.n_tokens == len(ids) and row.decoded == text
     assert len(rows) == len(TEXTS)
+    assert sorted(bpe.round_trip_texts(docs, file).collect()) == sorted(rows)
 
 
 def test_bpe_of_empty_table(docs):
