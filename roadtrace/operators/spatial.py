@@ -5,11 +5,10 @@ segment is registered in the grid cells it passes near, plus one ring of neighbo
 point is equi-joined on its own cell. Any segment closer to a point than the cell size is then
 among its candidates, so a best candidate closer than the cell size is the true nearest road.
 
-Points whose best candidate is farther (GPS spikes, points outside the network) are retried on a
-coarser grid whose cell is chosen from the distance already found, so the next round is
-certain; points with no candidate at all double the cell each round. The retry set is small,
-is collapsed to distinct positions first (a hot spot of identical fixes is matched once), and
-each round is written to the shared folder and read back, which cuts the lineage.
+For points whose best candidate is farther (GPS spikes, points outside the network), the segments
+are grouped into a tree of tiles with bounding boxes. Each distinct position goes down the tree and
+opens only tiles that can still hold its nearest segment, so even a fix on another continent meets
+a small part of the network, and a hot spot of identical fixes is searched once.
 
 The join side that is broadcast is the cell index, whose row count is measured before the
 join; above ``broadcast_rows`` both sides are shuffled on the cell instead, and adaptive
@@ -18,7 +17,7 @@ execution splits dense cells.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtrace.functions.geometry import box_distance2, wkt_vertices, with_segment_projection
@@ -27,9 +26,11 @@ from roadtrace.session import materialize
 DEFAULT_CELL_DEG = 0.001
 # Share of the cell size below which a best candidate is certain; leaves room for rounding.
 CERTAIN_SHARE = 0.99
-GROWTH = 2.0
+GROWTH = 4.0  # ratio of neighbouring grids for boxes
+TILE_CELLS = 4  # cells along the side of the finest tile
+TILE_GROWTH = 8
+ROUNDING = 1 + 1e-9  # slack of distance bounds
 DEFAULT_BROADCAST_ROWS = 4_000_000
-MAX_LEVEL = 60
 
 ROAD_ATTRIBUTES = ["highway", "lanes", "maxspeed", "tunnel", "bridge", "roundabout", "oneway"]
 
@@ -79,16 +80,16 @@ def _cell_size(level: F.Column | int, base: float) -> F.Column:
     return F.lit(base) * F.pow(F.lit(GROWTH), level)
 
 
-def cell_index(shapes: DataFrame, levels: list[int], base: float, kind: str) -> DataFrame:
-    """Registers each shape in the cells it covers, plus one ring, at each grid level.
+def cell_index(shapes: DataFrame, base: float, kind: str) -> DataFrame:
+    """Registers each shape in the grid cells it covers, plus one ring.
 
-    Segments are cut into pieces no longer than a cell before their cells are listed, so a
-    long diagonal registers along its path rather than over its whole box. Boxes register over
-    their area.
+    Segments use the finest grid and are cut into pieces no longer than a cell before their cells
+    are listed, so a long diagonal registers along its path rather than over its whole box. A box
+    uses the first ``level`` whose cells are as large as the box, so it takes a few cells whatever
+    its size.
     """
-    lv = F.explode(F.array(*[F.lit(int(x)) for x in levels])).alias("level")
-    s = shapes.select("*", lv).withColumn("_g", _cell_size(F.col("level"), base))
     if kind == "segment":
+        s = shapes.withColumns({"level": F.lit(0), "_g": F.lit(base)})
         length = F.sqrt((F.col("bx") - F.col("ax")) ** 2 + (F.col("by") - F.col("ay")) ** 2)
         s = s.withColumn("_k", F.greatest(F.lit(1), F.ceil(length / F.col("_g")).cast("int")))
         s = s.withColumn("_i", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
@@ -101,83 +102,109 @@ def cell_index(shapes: DataFrame, levels: list[int], base: float, kind: str) ->
         s = s.withColumns({"_x0": F.least(x0, x1), "_x1": F.greatest(x0, x1),
                            "_y0": F.least(y0, y1), "_y1": F.greatest(y0, y1)})
     else:
-        s = s.withColumns({"_x0": F.col("ax"), "_x1": F.col("bx"),
+        extent = F.greatest(F.col("bx") - F.col("ax"), F.col("by") - F.col("ay"), F.lit(base))
+        s = shapes.withColumn("level", F.ceil(F.log(GROWTH, extent / base)).cast("int"))
+        s = s.withColumns({"_g": _cell_size(F.col("level"), base),
+                           "_x0": F.col("ax"), "_x1": F.col("bx"),
                            "_y0": F.col("ay"), "_y1": F.col("by")})
     s = s.withColumn("cx", F.explode(F.sequence(F.floor(F.col("_x0") / F.col("_g")) - 1,
                                                 F.floor(F.col("_x1") / F.col("_g")) + 1)))
     s = s.withColumn("cy", F.explode(F.sequence(F.floor(F.col("_y0") / F.col("_g")) - 1,
                                                 F.floor(F.col("_y1") / F.col("_g")) + 1)))
-    return s.select("level", "cx", "cy", "road_id", "part", "ax", "ay", "bx", "by") \
-        .dropDuplicates(["level", "cx", "cy", "road_id", "part"])
+    cells = s.select("level", "cx", "cy", "road_id", "part", "ax", "ay", "bx", "by")
+    # Only the pieces of one segment can name a cell twice.
+    return cells.dropDuplicates(["cx", "cy", "road_id", "part"]) if kind == "segment" else cells
 
 
-def _with_cell(points: DataFrame, base: float) -> DataFrame:
-    g = _cell_size(F.col("level"), base)
-    return points.withColumns({"cx": F.floor(F.col("_px") / g), "cy": F.floor(F.col("_py") / g)})
+def _nearest_candidate(pairs: DataFrame, kind: str, keys: list[str],
+                       carry: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``keys``, the nearest shape of (point, shape) rows as ``_best``, null without a shape.
 
-
-def _best_candidates(points: DataFrame, index: DataFrame, kind: str, group_cols: list[str],
-                     broadcast: bool, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Per point, the nearest candidate as ``_best`` (null when the cell holds no shape).
-
-    ``group_cols`` must identify a point; ``carry`` columns ride along unchanged. A narrow key
-    keeps the per-point minimum cheap, as it sorts the candidates by that key.
+    ``keys`` must identify a point; ``carry`` columns ride along unchanged. A narrow key keeps the
+    per-point minimum cheap, as it sorts the candidates by that key.
     """
-    idx = F.broadcast(index) if broadcast else index
-    j = points.join(idx, ["level", "cx", "cy"], "left")
     if kind == "segment":
-        j = with_segment_projection(j, "_px", "_py", "ax", "ay", "bx", "by",
-                                    qx="_qx", qy="_qy", d2="_d2")
+        pairs = with_segment_projection(pairs, "_px", "_py", "ax", "ay", "bx", "by",
+                                        qx="_qx", qy="_qy", d2="_d2")
     else:
-        j = j.withColumns({"_d2": box_distance2(F.col("_px"), F.col("_py"), F.col("ax"),
-                                                F.col("ay"), F.col("bx"), F.col("by")),
-                           "_qx": F.lit(None).cast("double"),
-                           "_qy": F.lit(None).cast("double")})
+        pairs = pairs.withColumns({
+            "_d2": box_distance2(F.col("_px"), F.col("_py"), F.col("ax"), F.col("ay"),
+                                 F.col("bx"), F.col("by")),
+            "_qx": F.lit(None).cast("double"), "_qy": F.lit(None).cast("double")})
     cand = F.struct(F.col("_d2").alias("d2"), F.col("road_id"), F.col("part"),
                     F.col("_qx").alias("qx"), F.col("_qy").alias("qy"))
     # The candidate is built in projections (whole-stage code); the aggregate only compares
     # structs. Candidates of a point come out of one task, so the partial aggregate leaves one
     # row per point before any shuffle.
-    j = j.withColumn("_cand", F.when(F.col("road_id").isNotNull(), cand))
-    return j.groupBy(*group_cols).agg(F.min("_cand").alias("_best"),
-                                      *[F.first(c).alias(c) for c in carry])
+    pairs = pairs.withColumn("_cand", F.when(F.col("road_id").isNotNull(), cand))
+    return pairs.groupBy(*keys).agg(F.min("_cand").alias("_best"),
+                                    *[F.first(c).alias(c) for c in carry])
 
 
-def _certain(base: float) -> F.Column:
-    g = _cell_size(F.col("level"), base) * CERTAIN_SHARE
-    return F.col("_best").isNotNull() & (F.col("_best.d2") < g * g)
+def _with_tile(shapes: DataFrame, size: float) -> DataFrame:
+    """Adds ``tx``, ``ty``: the tile that holds the middle of each shape."""
+    return shapes.withColumns({"tx": F.floor((F.col("ax") + F.col("bx")) / 2 / size),
+                               "ty": F.floor((F.col("ay") + F.col("by")) / 2 / size)})
 
 
-def _next_level(base: float, bounds: tuple[float, float, float, float]) -> F.Column:
-    """The grid level of a point's next round.
+def tile_tree(shapes: DataFrame, size: float) -> list[DataFrame]:
+    """Tiles that hold shapes, with the box around their shapes, from coarse to fine.
 
-    With a candidate at distance ``d``, the level whose cell exceeds ``d`` (so the next round is
-    certain). Without one, the level whose cell reaches the network's bounding box: the
-    distance to that box is a lower bound of the distance to any road, so smaller cells would
-    find nothing again.
+    Each shape belongs to one tile of ``size`` degrees, and each tile to one that is
+    ``TILE_GROWTH`` times as wide. The coarsest level has at most four tiles.
     """
-    d = F.sqrt(F.col("_best.d2"))
-    jump = F.floor(F.log(GROWTH, d / (base * CERTAIN_SHARE))).cast("int") + 1
-    x0, y0, x1, y1 = bounds
-    lower = F.sqrt(box_distance2(F.col("_px"), F.col("_py"), F.lit(x0), F.lit(y0),
-                                 F.lit(x1), F.lit(y1)))
-    reach = F.floor(F.log(GROWTH, F.greatest(lower, F.lit(base)) / base)).cast("int") + 1
-    return F.when(F.col("_best").isNull(), F.greatest(F.col("level") + 1, reach)) \
-        .otherwise(F.greatest(F.col("level") + 1, jump))
-
-
-def network_bounds(shapes: DataFrame) -> tuple[float, float, float, float]:
-    """Bounding box ``(min x, min y, max x, max y)`` of all shapes: four numbers."""
-    r = shapes.agg(F.min(F.least("ax", "bx")), F.min(F.least("ay", "by")),
-                   F.max(F.greatest("ax", "bx")), F.max(F.greatest("ay", "by"))).first()
-    return tuple(float(v) for v in r)
+    def boxes(rows: DataFrame, x0, y0, x1, y1) -> DataFrame:
+        return rows.groupBy("tx", "ty").agg(F.min(x0).alias("x0"), F.min(y0).alias("y0"),
+                                            F.max(x1).alias("x1"), F.max(y1).alias("y1"))
+
+    tiles = materialize(boxes(_with_tile(shapes, size), F.least("ax", "bx"), F.least("ay", "by"),
+                              F.greatest("ax", "bx"), F.greatest("ay", "by")), "road-tiles")
+    levels = [tiles]
+    low_x, high_x, low_y, high_y = tiles.agg(F.min("tx"), F.max("tx"), F.min("ty"),
+                                             F.max("ty")).first()
+    while max(high_x - low_x, high_y - low_y) > 1:
+        low_x, high_x, low_y, high_y = (v // TILE_GROWTH for v in (low_x, high_x, low_y, high_y))
+        tiles = materialize(boxes(
+            tiles.withColumns({"tx": F.floor(F.col("tx") / TILE_GROWTH),
+                               "ty": F.floor(F.col("ty") / TILE_GROWTH)}),
+            "x0", "y0", "x1", "y1"), "road-tiles")
+        levels.insert(0, tiles)
+    return levels
+
+
+def nearest_tiles(positions: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The finest tiles that can hold the shape nearest to each distinct ``_px``, ``_py``.
+
+    From coarse to fine, a tile is opened only if the box around its shapes is no farther away
+    than the far corner of some other box, which bounds the distance to the nearest shape.
+    """
+    top = [F.struct(F.lit(r["tx"]).alias("tx"), F.lit(r["ty"]).alias("ty"))
+           for r in levels[0].select("tx", "ty").collect()]  # four at most
+    open_tiles = positions.select("_px", "_py", F.inline(F.array(*top)))
+    px, py = F.col("_px"), F.col("_py")
+    for depth, tiles in enumerate(levels):
+        if depth:
+            tiles = tiles.withColumns({"_tx": F.floor(F.col("tx") / TILE_GROWTH),
+                                       "_ty": F.floor(F.col("ty") / TILE_GROWTH)})
+            open_tiles = open_tiles.withColumnsRenamed({"tx": "_tx", "ty": "_ty"}) \
+                .join(tiles, ["_tx", "_ty"])
+        else:
+            open_tiles = open_tiles.join(tiles, ["tx", "ty"])
+        wide = F.greatest(F.abs(px - F.col("x0")), F.abs(px - F.col("x1")))
+        high = F.greatest(F.abs(py - F.col("y0")), F.abs(py - F.col("y1")))
+        least = box_distance2(px, py, F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"))
+        bound = F.min("_most").over(Window.partitionBy("_px", "_py"))
+        open_tiles = open_tiles.withColumns({"_least": least, "_most": wide * wide + high * high}) \
+            .withColumn("_bound", bound).where(F.col("_least") <= F.col("_bound") * ROUNDING) \
+            .select("_px", "_py", "tx", "ty")
+    return open_tiles
 
 
 class RoadIndex:
-    """Road shapes prepared once for matching: decoded, cut into segments (or whole-road
-    boxes), written to the shared folder, with the network's bounds and the cell lists of every
-    grid level built so far. A job that matches several point tables against the same roads
-    builds one index and passes it to each call."""
+    """Road shapes prepared once for matching: decoded, cut into segments (or whole-road boxes) and
+    written to the shared folder, with their cell lists and, once a point needs them, their tiles.
+    A job that matches several point tables against the same roads builds one index and passes it
+    to each call."""
 
     def __init__(self, roads: DataFrame, by: str = "geometry",
                  cell_deg: float = DEFAULT_CELL_DEG):
@@ -187,27 +214,21 @@ class RoadIndex:
         self.cell_deg = cell_deg
         shapes = road_segments(decoded) if self.kind == "segment" else road_boxes(decoded)
         self.shapes = materialize(shapes, "road-shapes")
-        if self.shapes.limit(1).count() == 0:
+        if self.shapes.isEmpty():
             raise ValueError("cannot match points against an empty road table")
-        self.bounds = network_bounds(self.shapes)
-        self._levels: dict[int, tuple[DataFrame, int]] = {}
-
-    def cells(self, levels: list[int]) -> tuple[DataFrame, int]:
-        """The cell lists of ``levels`` and their measured row count; levels not built yet are
-        built together in one job."""
-        missing = [lv for lv in levels if lv not in self._levels]
-        if missing:
-            built = materialize(cell_index(self.shapes, missing, self.cell_deg, self.kind),
-                                "match-index")
-            counts = {r["level"]: r["n"] for r in
-                      built.groupBy("level").agg(F.count(F.lit(1)).alias("n")).collect()}
-            for lv in missing:
-                self._levels[lv] = (built.where(F.col("level") == lv), counts.get(lv, 0))
-        parts = [self._levels[lv] for lv in levels]
-        cells = parts[0][0]
-        for part, _ in parts[1:]:
-            cells = cells.unionByName(part)
-        return cells, sum(n for _, n in parts)
+        self.cells = materialize(cell_index(self.shapes, cell_deg, self.kind), "match-index")
+        sizes = self.cells.groupBy("level").count().collect()
+        self.levels = sorted(r["level"] for r in sizes)
+        self.n_cells = sum(r["count"] for r in sizes)
+        self._tiles: list[DataFrame] = []
+
+    def nearest_anywhere(self, positions: DataFrame) -> DataFrame:
+        """``_best`` of distinct positions ``_px``, ``_py`` at any distance from the roads."""
+        size = TILE_CELLS * self.cell_deg
+        self._tiles = self._tiles or tile_tree(self.shapes, size)
+        tiles = materialize(nearest_tiles(positions, self._tiles), "match-tiles")
+        return _nearest_candidate(tiles.join(_with_tile(self.shapes, size), ["tx", "ty"]),
+                                  self.kind, ["_px", "_py"])
 
 
 def nearest_road(points: DataFrame, roads, x: str = "lon", y: str = "lat",
@@ -233,61 +254,37 @@ def nearest_road(points: DataFrame, roads, x: str = "lon", y: str = "lat",
         index = roads
     else:
         index = RoadIndex(roads, by, cell_deg)
-    kind, cell_deg, bounds = index.kind, index.cell_deg, index.bounds
     keys = [key] if isinstance(key, str) else list(key)
     missing = [k for k in keys if k not in points.columns]
     if missing:
         raise ValueError(f"points lack key column(s) {missing}")
     carry = [c for c in points.columns if c not in keys]
-    pts = points.withColumns({"_px": F.col(x), "_py": F.col(y), "level": F.lit(0)})
-    pts = _with_cell(pts, cell_deg)
-    group_cols = [*keys, *carry, "_px", "_py", "level"]
-
-    index0, n_cells = index.cells([0])
-    small = n_cells <= broadcast_rows
-    first = materialize(_best_candidates(pts, index0, kind, keys, small,
-                                         carry=(*carry, "_px", "_py", "level")), "match-round")
-
-    done = [first.where(_certain(cell_deg))]
-    pending = first.where(~_certain(cell_deg)) \
-        .withColumn("level", _next_level(cell_deg, bounds)).drop("_best")
-    pending = materialize(pending, "match-pending")
-    n_pending = pending.count()
-    rounds = 0
-    while n_pending > 0:
-        rounds += 1
-        if rounds > MAX_LEVEL:
-            raise RuntimeError("nearest-road retry did not converge")
-        locations = pending.select("level", "_px", "_py").distinct()
-        locations = materialize(_with_cell(locations, cell_deg), "match-locations")
-        levels = sorted(r["level"] for r in locations.select("level").distinct().collect())
-        cells, n_cells = index.cells(levels)
-        best = _best_candidates(locations, cells, kind, ["level", "_px", "_py"],
-                                n_cells <= broadcast_rows)
-        best = materialize(best, "match-round")
-        n_locations = best.count()
-        resolved = best.where(_certain(cell_deg)).select("level", "_px", "_py", "_best")
-        joined = pending.join(F.broadcast(resolved) if n_locations <= broadcast_rows
-                              else resolved, ["level", "_px", "_py"])
-        done.append(joined.select(*group_cols, "_best"))
-        unresolved = best.where(~_certain(cell_deg)) \
-            .withColumn("_next", _next_level(cell_deg, bounds)) \
-            .select("level", "_px", "_py", "_next")
-        pending = pending.join(F.broadcast(unresolved) if n_locations <= broadcast_rows
-                               else unresolved, ["level", "_px", "_py"]) \
-            .withColumn("level", F.col("_next")).drop("_next")
-        pending = materialize(pending, "match-pending")
-        n_pending = pending.count()
-    matched = done[0]
-    for part in done[1:]:
-        matched = matched.unionByName(part)
+
+    levels = F.explode(F.array(*map(F.lit, index.levels))) if len(index.levels) > 1 \
+        else F.lit(index.levels[0])
+    pts = points.withColumns({"_px": F.col(x), "_py": F.col(y)}).withColumn("level", levels)
+    g = _cell_size(F.col("level"), index.cell_deg)
+    pts = pts.withColumns({"cx": F.floor(F.col("_px") / g), "cy": F.floor(F.col("_py") / g)})
+    cells = F.broadcast(index.cells) if index.n_cells <= broadcast_rows else index.cells
+    first = materialize(_nearest_candidate(pts.join(cells, ["level", "cx", "cy"], "left"),
+                                           index.kind, keys, (*carry, "_px", "_py")), "match-round")
+
+    reach = CERTAIN_SHARE * index.cell_deg
+    certain = F.col("_best").isNotNull() & (F.col("_best.d2") < reach * reach)
+    matched, far = first.where(certain), first.where(~certain).drop("_best")
+    positions = materialize(far.select("_px", "_py").distinct(), "match-positions")
+    n_positions = positions.count()
+    if n_positions:
+        best = materialize(index.nearest_anywhere(positions), "match-far")
+        matched = matched.unionByName(far.join(
+            F.broadcast(best) if n_positions <= broadcast_rows else best, ["_px", "_py"]))
     out = matched.withColumn("matched_road_id", F.col("_best.road_id"))
-    if kind == "segment":
+    if index.kind == "segment":
         out = out.withColumns({"snap_lon": F.col("_best.qx"), "snap_lat": F.col("_best.qy"),
                                "snap_distance": F.sqrt(F.col("_best.d2"))})
     else:
         out = out.withColumn("box_distance", F.sqrt(F.col("_best.d2")))
-    return out.drop("_best", "_px", "_py", "level", "cx", "cy")
+    return out.drop("_best", "_px", "_py")
 
 
 def attach_road_attributes(matches: DataFrame, roads: DataFrame,

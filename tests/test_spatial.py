@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
-from roadtrace.operators.spatial import decode_roads, nearest_road
+from roadtrace.operators.spatial import (RoadIndex, decode_roads, nearest_road, nearest_tiles,
+                                         tile_tree)
 
 
 def wkt(vertices):
@@ -97,6 +98,25 @@ def test_bbox_matches_brute_force(spark):
         assert got[pid].box_distance == pytest.approx(np.sqrt(d2), abs=1e-12)
 
 
+@pytest.mark.parametrize("by", ["geometry", "bbox"])
+def test_far_positions_open_few_tiles(spark, by):
+    # A network of 2,500 short roads on both sides of the equator, and fixes far from all of them.
+    roads = [(i * 50 + j, [(100 + i * 0.01, j * 0.01 - 0.25), (100.004 + i * 0.01, j * 0.01 - 0.25)])
+             for i in range(50) for j in range(50)]
+    pts = [(1, 0.0, 0.0), (2, -170.0, 80.0), (3, 100.3, 5.0), (4, 100.2571, 0.0049)]
+    df = spark.createDataFrame(pts, "point_id long, lon double, lat double")
+    index = RoadIndex(road_frame(spark, roads), by)
+    got = {r.point_id: r.matched_road_id for r in nearest_road(df, index, by=by).collect()}
+    assert got == {p: best[1] for p, best in brute_force(pts, roads, by).items()}
+    tiles = nearest_tiles(df.selectExpr("lon as _px", "lat as _py"), tile_tree(index.shapes, 0.004))
+    assert tiles.count() < 100
+
+
+def test_large_boxes_take_few_cells(spark):
+    roads = road_frame(spark, [(1, [(0.0, 0.0), (5.0, 3.0)]), (2, [(1.0, 1.0), (1.0001, 1.0)])])
+    assert RoadIndex(roads, "bbox").n_cells <= 32
+
+
 def test_carried_columns_and_repeated_positions(spark):
     roads = [(1, [(0.0, 0.0), (0.01, 0.0)])]
     rows = [(i, 7, 0.005, 0.3) for i in range(5)]
