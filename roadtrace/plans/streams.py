@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from roadtrace.functions.timeparse import parse_instant
 from roadtrace.operators.points import POINT_KEY, TRIP_KEY, quarantined_points, typed_points
 from roadtrace.operators.sessions import session_summary, sessionize
+from roadtrace.operators.spatial import RoadIndex
 from roadtrace.plans import common
 from roadtrace.session import run_dir
 from roadtrace.sources.tables import HISTORY_TABLE, table_path, write_table
 from roadtrace.streaming.feeds import read_point_stream, run_batches
-from roadtrace.streaming.merge import insert_new_keys, read_merged
+from roadtrace.streaming.merge import append_rows, insert_new_keys, read_merged, with_new_keys
 
 MATCH_SCHEMA_COLUMNS = [POINT_KEY, TRIP_KEY, "lon", "lat", "matched_road_id", "snap_lon",
                         "snap_lat"]
@@ -57,8 +58,9 @@ def merge_point_batches(spark: SparkSession, data_dir: str, out_dir: str | None
                                                   "lon", "lat")
 
 
-def _match_batch(spark: SparkSession, data_dir: str, batch: DataFrame) -> DataFrame:
-    return common.match_points(typed_points(batch), common.roads(spark, data_dir))
+def _match_new_points(batch: DataFrame, road_index: RoadIndex, target: str) -> DataFrame:
+    """The batch's valid points that ``target`` does not hold yet, matched to their roads."""
+    return common.match_points(with_new_keys(typed_points(batch), target), road_index)
 
 
 def stream_map_match_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -68,12 +70,13 @@ def stream_map_match_history(spark: SparkSession, data_dir: str, out_dir: str |
     out = out_dir or run_dir(spark, "stream_map_match_history")
     matches_path = os.path.join(out, "matches")
     quarantine_path = os.path.join(out, "quarantine")
+    road_index = RoadIndex(common.roads(spark, data_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        matched = _match_batch(spark, data_dir, batch).select(
+        append_rows(_match_new_points(batch, road_index, matches_path).select(
             POINT_KEY, TRIP_KEY, F.col("wlon").alias("lon"), F.col("wlat").alias("lat"),
-            "matched_road_id", "snap_lon", "snap_lat", "entity_id", "time")
-        insert_new_keys(matched, matches_path)
+            "matched_road_id", "snap_lon", "snap_lat", "entity_id", "time", "key_bucket"),
+            matches_path)
         insert_new_keys(quarantined_points(batch), quarantine_path)
 
     run_batches(_history_stream(spark, data_dir, max_files_per_trigger), handle,
@@ -93,11 +96,11 @@ def stream_road_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str
     out = out_dir or run_dir(spark, "stream_road_traffic_windows")
     matches_path = os.path.join(out, "matches")
     windows_path = os.path.join(out, "windows", f"run-{uuid.uuid4().hex[:12]}")
+    road_index = RoadIndex(common.roads(spark, data_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        matched = _match_batch(spark, data_dir, batch).select(
-            POINT_KEY, TRIP_KEY, "matched_road_id", "time")
-        insert_new_keys(matched, matches_path)
+        append_rows(_match_new_points(batch, road_index, matches_path).select(
+            POINT_KEY, TRIP_KEY, "matched_road_id", "time", "key_bucket"), matches_path)
 
     run_batches(_history_stream(spark, data_dir, max_files_per_trigger), handle,
                 os.path.join(out, "_progress"))

@@ -27,19 +27,26 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def insert_new_keys(batch: DataFrame, target: str, key: str = "point_id",
-                    buckets: int = KEY_BUCKETS) -> DataFrame:
-    """Appends the rows of ``batch`` whose ``key`` is not yet in ``target``.
-
-    Returns the rows that were new (as planned before the write)."""
-    spark = batch.sparkSession
+def with_new_keys(batch: DataFrame, target: str, key: str = "point_id",
+                  buckets: int = KEY_BUCKETS) -> DataFrame:
+    """One row for each ``key`` of ``batch`` that is not yet in ``target``, with ``key_bucket``."""
     rows = batch.dropDuplicates([key]).withColumn(
         "key_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
-    existing = read_if_exists(spark, target)
-    if existing is not None:
-        rows = rows.join(existing.select("key_bucket", key), ["key_bucket", key], "left_anti")
+    existing = read_if_exists(batch.sparkSession, target)
+    if existing is None:
+        return rows
+    return rows.join(existing.select("key_bucket", key), ["key_bucket", key], "left_anti")
+
+
+def append_rows(rows: DataFrame, target: str) -> None:
+    """Adds rows of :func:`with_new_keys` to ``target``."""
     rows.write.mode("append").partitionBy("key_bucket").parquet(target)
-    return rows
+
+
+def insert_new_keys(batch: DataFrame, target: str, key: str = "point_id",
+                    buckets: int = KEY_BUCKETS) -> None:
+    """Appends the rows of ``batch`` whose ``key`` is not yet in ``target``."""
+    append_rows(with_new_keys(batch, target, key, buckets), target)
 
 
 def read_merged(spark: SparkSession, target: str, schema: str) -> DataFrame:

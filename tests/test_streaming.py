@@ -3,8 +3,9 @@
 import datetime as dt
 import os
 
-from roadtrace.plans.streams import merge_point_batches, stream_vehicle_sessions
-from roadtrace.sources.tables import POINT_SCHEMA
+from roadtrace.plans.streams import (merge_point_batches, stream_map_match_history,
+                                     stream_vehicle_sessions)
+from roadtrace.sources.tables import POINT_SCHEMA, ROAD_SCHEMA
 from roadtrace.streaming.merge import insert_new_keys, read_merged
 
 
@@ -57,6 +58,21 @@ def test_sessions_after_restart(spark, tmp_path):
     assert got == [(0, 12, 3), (30, 30, 1)]
 
 
+def test_matches_survive_restart_and_reupload(spark, tmp_path):
+    folder, out = str(tmp_path / "feed"), str(tmp_path / "out")
+    spark.createDataFrame(
+        [{"id": i, "geometry": f"LINESTRING (115.9 {lat}, 116.1 {lat})"}
+         for i, lat in ((1, 38.99), (2, 39.2))], ROAD_SCHEMA).write.parquet(folder + "/roads.parquet")
+    write_batch(spark, folder, "part=0", feed_rows(range(4)))
+    first = stream_map_match_history(spark, folder, out_dir=out).collect()
+    assert {(r.point_id, r.matched_road_id) for r in first} == {(i, 1) for i in range(4)}
+    # The second upload repeats two fixes, brings a new one and one that can't be read (made up).
+    write_batch(spark, folder, "part=1", feed_rows([2, 3, 4]) + [(9, "trajectory", "", 5, "[]", 1)])
+    again = stream_map_match_history(spark, folder, out_dir=out).collect()
+    assert sorted(r.point_id for r in again) == list(range(5))
+    assert set(first) < set(again)
+
+
 def test_feed_without_usable_rows_gives_empty_tables(spark, tmp_path):
     # Made-up fixes whose coordinates and times can't be read.
     folder = str(tmp_path / "feed")
