@@ -1,13 +1,14 @@
 """Language-model scores from a probabilistic suffix tree over the bytes of the words.
 
 A text is its lower-cased words, joined by spaces, and one end mark. The tree's contexts are the
-up to five symbols before the next one. A context is counted over all training texts; it becomes a
-candidate if it holds at least one in ``1 / LEAST_SHARE`` of all symbols, which bounds the tree
-whatever the corpus, and it is retained if its next-symbol distribution diverges from that of its
-longest retained suffix. Distributions are smoothed with those of the suffix. Texts are scored by
-moving from state to state, all segments of a batch in step. Its chances of words are mixed with
-those from the words' own counts, and all unseen words are one event, as in the base that scores
-are compared with.
+up to five symbols before the next one. A context that holds at least ``LEAST_SHARE`` of all symbols
+of the training texts is retained if its next-symbol distribution diverges from that of its longest
+retained suffix. Distributions are smoothed with those of the
+suffix. Every symbol of a text gets its chance from the longest retained context before it; so a
+word is spelled letter by letter, whether it occurs in the training texts or not.
+
+The tree is a table of runs, each a symbol after its context, with the run's chance. Every task
+holds the most frequent runs; the others are joined.
 """
 
 from __future__ import annotations
@@ -26,178 +27,119 @@ DEPTH = 5
 LEAST_SHARE = 1e-4
 DIVERGENCE = 8.0  # nats that a context's own distribution must save over all its occurrences
 PRIOR = 4.0  # occurrences that the suffix's distribution counts for
-SEGMENT = 512
-END = 10  # the end mark, a byte that no word holds; it also stands before every text
-SPACE = 32
-FREQUENT_WORDS = 200_000  # whose counts every task gets; the others are joined
-COUNTED = 0.9  # chance that a known word is drawn by its count rather than spelled
+FREQUENT_WORDS = 200_000  # at most so many words and runs are held by every task
+FREQUENT_RUNS = 1_000_000
 FLUSH_BYTES = 12 << 20  # of text that a task counts at once
+TEXTS_AT_ONCE = 200  # that a task scores
 
 
-def symbols(words: list[bytes]) -> bytes:
-    return b" ".join(words) + b"\n"
+def word_keys(texts: list[list[bytes]]) -> np.ndarray:
+    """Keys of all words and ends (the end is an empty word): hashes, made negative."""
+    hashes = hash_words([w for words in texts for w in (*words, b"")])
+    return (hashes | np.uint64(1 << 63)).view(np.int64)
 
 
-def count_batch(texts: list[list[bytes]]) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
-    """Counts of word hashes (the end is the hash of an empty word) and of runs of symbols."""
-    words = hash_words([w for words in texts for w in (*words, b"")])
-    yield "word", *np.unique(words, return_counts=True)
-    parts = [symbols(words) for words in texts]
-    lead = b"\n" * DEPTH
-    data = np.frombuffer(b"".join(lead + p for p in parts), np.uint8).astype(np.uint64)
-    ends = np.cumsum([DEPTH + len(p) for p in parts])
-    runs = np.zeros(len(data) - DEPTH, np.uint64)
+def run_keys(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Every symbol of the texts after its context, as one number, and where each text begins."""
+    parts = [b"\n" * DEPTH + b" ".join(words) + b"\n" for words in texts]
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    runs = np.zeros(len(data) - DEPTH, np.int64)
     for i in range(DEPTH + 1):
-        runs = runs << np.uint64(8) | data[i:i + len(runs)]
+        runs <<= 8
+        runs |= data[i:i + len(runs)]
+    ends = np.cumsum([len(p) for p in parts])
     own = np.ones(len(runs), bool)  # runs whose last symbol is a lead belong to no text
     for i in range(DEPTH):
         own[ends[:-1] - DEPTH + i] = False
-    yield "run", *np.unique(runs[own], return_counts=True)
+    return runs[own], np.concatenate([[0], ends[:-1] - DEPTH * np.arange(1, len(parts))])
 
 
 def count_corpus(docs: DataFrame) -> DataFrame:
-    """``kind`` (word or run), ``key`` and ``n`` over all (text) rows."""
+    """``key`` of every word and run of (text, learn) rows, ``n``, its number in the texts to learn
+    from, and ``times``, that in all texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, size = {True: [], False: []}, 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            for kind, keys, counts in count_batch(held) if held else ():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([kind] * len(keys)), pa.array(keys.view(np.int64)),
-                     pa.array(counts.astype(np.int64))], ["kind", "key", "n"])
+            for learn, texts in held.items():
+                for keys_of in (word_keys, lambda t: run_keys(t)[0]) if texts else ():
+                    keys, times = np.unique(keys_of(texts), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys), pa.array(times * learn), pa.array(times)],
+                        ["key", "n", "times"])
+                texts.clear()
 
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                held.append(split_words(text))
+            for text, learn in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                held[learn].append(split_words(text))
                 size += len(text or "") + 1
                 if size > FLUSH_BYTES:
                     yield from flush()
-                    held, size = [], 0
+                    size = 0
         yield from flush()
 
-    return docs.mapInArrow(run, "kind string, key long, n long") \
-        .groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-class SuffixTree:
-    """States with their log probabilities and next states by symbol."""
-
-    def __init__(self, contexts: list[tuple[int, int, np.ndarray, np.ndarray]]):
-        """``contexts``: depth, last symbols, next symbols and their counts, by depth."""
-        self.step = np.zeros((max(1, len(contexts)), 257), np.int32)
-        self.log = np.zeros((max(1, len(contexts)), 257), np.float32)
-        chance = np.full((max(1, len(contexts)), 256), 1 / 256)
-        state = {(depth, key): i for i, (depth, key, _, _) in enumerate(contexts)}
-        self.retained = 0
-        for i, (depth, key, following, counts) in enumerate(contexts):
-            suffix = state[depth - 1, key & (1 << 8 * (depth - 1)) - 1] if depth else 0
-            inherited = chance[suffix] if depth else chance[0].copy()
-            own = PRIOR * inherited
-            own[following] += counts
-            own /= own.sum()
-            saved = (counts * np.log(own[following] / inherited[following])).sum()
-            retained = not depth or saved > DIVERGENCE
-            self.retained += retained
-            chance[i] = own if retained else inherited
-        # After a symbol the state is the longest context that the symbols so far end with.
-        for i, (depth, key, _, _) in enumerate(contexts):
-            if depth:
-                self.step[i] = self.step[state[depth - 1, key & (1 << 8 * (depth - 1)) - 1]]
-            for symbol in range(256):
-                to = state.get((depth + 1, key << 8 | symbol))
-                if to is not None:
-                    self.step[i, symbol] = to
-        self.log[:, :256] = np.log(chance)
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log probability of every word with the symbol after it, for symbol strings in a row.
-
-        A string of the end mark alone counts as one word. Symbol 256 fills up short segments.
-        """
-        counts = np.array([-(-len(t) // SEGMENT) for t in texts])
-        width, rows = DEPTH + SEGMENT, int(counts.sum())
-        grid = np.empty((rows, width), np.int16)
-        row = 0
-        for text, n in zip(texts, counts.tolist(), strict=True):
-            led = np.full(DEPTH + n * SEGMENT, 256, np.int16)
-            led[:DEPTH] = END
-            led[DEPTH:DEPTH + len(text)] = np.frombuffer(text, np.uint8)
-            grid[row:row + n] = np.lib.stride_tricks.sliding_window_view(led, width)[::SEGMENT]
-            row += n
-        state, logs = np.zeros(rows, np.int32), np.zeros((width, rows), np.float32)
-        step, log = self.step.ravel(), self.log.ravel()
-        for i, column in enumerate(np.ascontiguousarray(grid.T)):
-            at = state * 257 + column
-            logs[i] = log[at]
-            state = step[at]
-        own = grid[:, DEPTH:].ravel()
-        ends = np.flatnonzero((own == END) | (own == SPACE))
-        return np.add.reduceat(logs[DEPTH:].T.ravel(), np.concatenate([[0], ends[:-1] + 1]),
-                               dtype=np.float64)
+    return docs.mapInArrow(run, "key long, n long, times long") \
+        .groupBy("key").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
 
 
-class WordModel:
-    """Scores tokens with the tree and with the counts of frequent words.
+def grow_tree(runs: DataFrame) -> DataFrame:
+    """``key`` and ``chance`` of every run, from the runs' ``key`` and ``n``.
 
-    A word never seen in training is one event of chance ``unseen``, whatever its letters: the
-    share of training tokens that occur once. Any other word is drawn by its count with chance
-    ``COUNTED``, else spelled by the tree.
+    From the empty context on, each level takes over the chances of the last one, and contexts
+    that are retained get their own.
     """
-
-    def __init__(self, tree: SuffixTree, keys: np.ndarray, seen: np.ndarray, tokens: int,
-                 unseen: float):
-        self.tree, self.keys, self.seen = tree, keys, seen
-        self.tokens, self.unseen = max(1, tokens), unseen
-
-    def counts_of(self, hashes: np.ndarray) -> np.ndarray:
-        """Training counts of words, 0 for those that are not frequent."""
-        if not len(self.keys):
-            return np.zeros(len(hashes), np.int64)
-        place = np.searchsorted(self.keys, hashes).clip(max=len(self.keys) - 1)
-        return np.where(self.keys[place] == hashes, self.seen[place], 0)
-
-    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, ...]:
-        """For each text: log10 probability of its frequent tokens, their number, and the sum of
-        log10 of their counts plus one. For the other tokens of all texts in a row: their hashes,
-        the tree's probabilities, and the number of them before each text's end."""
-        hashes = hash_words([w for text in texts for w in (*text, b"")]).view(np.int64)
-        counts = self.counts_of(hashes)
-        sizes = np.array([len(text) + 1 for text in texts])
-        ends = np.cumsum(sizes) - 1
-        first = ends - sizes + 1
-        # The tree gives one value per word, and one for the end of a text without words.
-        has_value = np.ones(len(hashes), bool)
-        has_value[ends[sizes > 1]] = False
-        spelled = np.zeros(len(hashes))
-        spelled[has_value] = np.exp(self.tree.score([symbols(text) for text in texts]))
-        spelled[ends] = 0
-        chance = (1 - self.unseen) * (COUNTED * counts / self.tokens + (1 - COUNTED) * spelled)
-        frequent = counts > 0
-        return (np.add.reduceat(np.log10(np.where(frequent, chance, 1)), first),
-                np.add.reduceat(frequent.astype(np.int64), first),
-                np.add.reduceat(np.log10(counts + 1), first),
-                hashes[~frequent], spelled[~frequent], np.cumsum(~frequent)[ends])
-
-
-def grow_tree(runs: DataFrame) -> SuffixTree:
-    """The suffix tree from the counts of runs (``key``, ``n``), its candidates found by Spark."""
     total = runs.agg(F.sum("n")).first()[0] or 0
-    levels = [runs.select(
-        F.lit(depth).alias("depth"), F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1)
-        .alias("run"), "n").groupBy("depth", "run").agg(F.sum("n").alias("n"))
-        for depth in range(DEPTH + 1)]
-    every = levels[0]
-    for level in levels[1:]:
-        every = every.union(level)
-    context = F.shiftright("run", 8)
-    rows = every.select("depth", context.alias("context"), F.col("run").bitwiseAND(255)
-                        .alias("next"), "n") \
-        .withColumn("all", F.sum("n").over(Window.partitionBy("depth", "context"))) \
-        .where(F.col("all") >= LEAST_SHARE * total).drop("all").toPandas() \
-        .sort_values(["depth", "context", "next"])
-    return SuffixTree([
-        (int(depth), int(key), part["next"].to_numpy(), part["n"].to_numpy())
-        for (depth, key), part in rows.groupby(["depth", "context"], sort=True)])
+    chances = None
+    for depth in range(DEPTH + 1):
+        level = runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("key")) \
+            .agg(F.sum("n").alias("n"))
+        if depth:
+            level = level.withColumn("suffix", F.col("key").bitwiseAND((1 << 8 * depth) - 1)).join(
+                chances.select(F.col("key").alias("suffix"), F.col("chance").alias("inherited")),
+                "suffix")
+        else:
+            level = level.withColumn("inherited", F.lit(1 / 256))
+        context = Window.partitionBy(F.shiftright("key", 8))
+        own = (F.col("n") + PRIOR * F.col("inherited")) / (F.col("all") + PRIOR)
+        saved = F.sum(F.col("n") * F.log(F.col("own") / F.col("inherited"))).over(context)
+        retained = (F.col("all") >= LEAST_SHARE * total) & (F.col("saved") > DIVERGENCE)
+        chances = level.withColumn("all", F.sum("n").over(context)).withColumn("own", own) \
+            .withColumn("saved", saved).select("key", F.when(
+                retained if depth else F.lit(True), F.col("own")).otherwise(F.col("inherited"))
+                .alias("chance"))
+    return chances
+
+
+def most_frequent(table: DataFrame, limit: int) -> pa.Table:
+    """The rows of the largest ``times``, at most ``limit``, by key; rows of about equal ``times``
+    come together or not at all."""
+    step = F.floor(8 * F.log2("times"))
+    sizes = table.groupBy(step.alias("step")).agg(F.count("*").alias("n")).toPandas() \
+        .sort_values("step", ascending=False)
+    steps = sizes["step"][sizes["n"].cumsum() <= limit]
+    least = int(steps.min()) if len(steps) else 1 << 20
+    return table.where(step >= least).drop("times").toArrow().sort_by("key")
+
+
+class Held:
+    """Values of the most frequent words or runs."""
+
+    def __init__(self, rows: pa.Table):
+        self.keys = np.append(rows["key"].to_numpy(), np.iinfo(np.int64).max)
+        self.values = np.append(rows["value"].to_numpy(), 0)
+        self.known = np.append(rows["known"].to_numpy(), False)
+
+    def sums(self, keys: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For texts that begin at ``first``: the sum of their keys' values, the number of known
+        keys, and the keys that are not held, as lists."""
+        place = np.searchsorted(self.keys, keys)
+        absent = self.keys[place] != keys
+        values = self.values[place]
+        values[absent] = 0
+        cuts = np.append(0, np.cumsum(np.add.reduceat(absent, first, dtype=np.int64)))
+        return (np.add.reduceat(values, first),
+                np.add.reduceat(self.known[place] & ~absent, first, dtype=np.int64),
+                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys[absent])))
 
 
 def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
@@ -207,52 +149,54 @@ def score_texts(docs: DataFrame, learn_from: Column, id_col: str = "doc_id",
     Both learn from the documents where ``learn_from`` holds. Returns ``id_col``, ``n_tokens``
     (words and the end), ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (log10 probability with add-one smoothed word counts) and ``score`` (log10 probability under
-    the model). A null or empty text is the end alone. One row per input row, repeated rows and
+    the tree). A null or empty text is the end alone. One row per input row, repeated rows and
     null ids too. Other columns are ignored.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
-    counts = materialize(count_corpus(docs.where(learn_from).select(text_col)), "corpus-counts")
-    words = counts.where("kind = 'word'").select("key", "n")
-    tree = grow_tree(counts.where("kind = 'run'").select("key", "n"))
-    distinct, tokens, once = words.agg(
-        F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1)).first()
-    unseen = min(0.5, (once + 1) / (tokens + distinct + 1))
-    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas() \
-        .sort_values("key")
-    shared = spark.sparkContext.broadcast(WordModel(
-        tree, frequent["key"].to_numpy(np.int64), frequent["n"].to_numpy(np.int64), tokens,
-        unseen))
+    counts = materialize(count_corpus(docs.select(
+        text_col, F.coalesce(learn_from, F.lit(False)).alias("learn"))), "corpus-counts")
+    words, runs = counts.where("key < 0"), counts.where("key >= 0")
+    distinct, tokens = words.agg(
+        F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+    table = materialize(
+        words.select("key", "times", F.log10(F.col("n") + 1).alias("value"),
+                     (F.col("n") > 0).alias("known"))
+        .union(runs.join(grow_tree(runs), "key").select(
+            "key", "times", F.log10("chance"), F.lit(False))), "suffix-tree")
+    shared = spark.sparkContext.broadcast(
+        (Held(most_frequent(table.where("key < 0"), FREQUENT_WORDS)),
+         Held(most_frequent(table.where("key >= 0"), FREQUENT_RUNS))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_words, held_runs = shared.value
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 texts = [split_words(t) for t in part.column(1).to_pylist()]
-                scores, known, logs, others, spelled, cuts = shared.value.score(texts)
-                cuts = pa.array(np.concatenate([[0], cuts]), pa.int32())
+                sizes = np.array([len(t) + 1 for t in texts])
+                logs, known, other_words = held_words.sums(
+                    word_keys(texts), np.cumsum(sizes) - sizes)
+                score, _, other_runs = held_runs.sums(*run_keys(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([len(t) + 1 for t in texts], pa.int64()),
-                     pa.array(known), pa.array(logs), pa.array(scores),
-                     pa.ListArray.from_arrays(cuts, pa.array(others)),
-                     pa.ListArray.from_arrays(cuts, pa.array(spelled))],
-                    ["id", "n_tokens", "known", "logs", "score", "others", "spelled"])
+                    [part.column(0), pa.array(sizes), pa.array(known), pa.array(logs),
+                     pa.array(score), other_words, other_runs],
+                    ["id", "n_tokens", "known", "logs", "score", "words", "runs"])
 
     scored = materialize(docs.select(id_col, text_col).mapInArrow(
         run, f"id {kind}, n_tokens long, known long, logs double, score double, "
-             "others array<long>, spelled array<double>").withColumn("row", F.monotonically_increasing_id()), "scores")
-    # Words outside the frequent ones: their counts come by a join.
-    chance = (1 - unseen) * (COUNTED * F.col("n") / max(1, tokens)
-                             + (1 - COUNTED) * F.col("word.spelled"))
-    rest = scored.select("row", F.explode(F.arrays_zip("others", "spelled")).alias("word")) \
-        .join(words, F.col("word.others") == F.col("key")).groupBy("row").agg(
-            F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"),
-            F.sum(F.log10(chance)).alias("more_score"))
-    more = F.coalesce("more", F.lit(0))
+             "words array<long>, runs array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "scores")
+    # Words and runs that the tasks don't hold: their values come by a join.
+    rest = scored.select("row", F.explode(F.concat("words", "runs")).alias("key")) \
+        .join(table, "key").groupBy("row").agg(
+            F.count_if("known").alias("more"),
+            F.sum(F.when(F.col("key") < 0, F.col("value"))).alias("more_logs"),
+            F.sum(F.when(F.col("key") >= 0, F.col("value"))).alias("more_score"))
     return scored.join(rest, "row", "left").select(
-        F.col("id").alias(id_col), "n_tokens", (F.col("known") + more).alias("n_known"),
+        F.col("id").alias(id_col), "n_tokens",
+        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
          - F.col("n_tokens") * float(np.log10(tokens + distinct + 1))).alias("base_score"),
-        (F.col("score") + F.coalesce("more_score", F.lit(0.0))
-         + (F.size("others") - more) * float(np.log10(unseen))).alias("score"))
+        (F.col("score") + F.coalesce("more_score", F.lit(0.0))).alias("score"))

@@ -95,5 +95,16 @@ def test_language_model_scores(languages, monkeypatch, frequent):
         assert found[i].score <= 0
 
 
+def test_tree_spells_unseen_words(spark):
+    # Made-up prose, and two held-out texts of unseen words: familiar letters and garbled ones.
+    rng = random.Random(5)
+    words = ["the", "road", "leads", "over", "hills", "and", "rivers", "to", "town"]
+    rows = [*enumerate(" ".join(rng.choices(words, k=400)) for _ in range(100)),
+            (-1, "roads lead townto"), (-2, "r#xds l~qd t%wzto")]
+    found = {r.doc_id: r.score for r in suffix_tree_lm.score_texts(
+        spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 0).collect()}
+    assert found[-2] < found[-1] - 5
+
+
 def test_language_model_of_empty_table(languages):
     assert suffix_tree_lm.score_texts(languages.where("false"), F.lit(True)).count() == 0
