@@ -1,9 +1,9 @@
 """Language-model scores from a probabilistic suffix tree over the bytes of the words.
 
 A text is its lower-cased words, joined by spaces, and one end mark. The tree's contexts are the
-up to five symbols before the next one. A context that holds at least ``LEAST_SHARE`` of all symbols
-of the training texts is retained if its next-symbol distribution diverges from that of its longest
-retained suffix. Distributions are smoothed with those of the
+up to five symbols before the next one. A context that occurs in the training texts at least
+``LEAST_COUNT`` times is retained if its next-symbol distribution diverges from that of its longest
+retained suffix, so the tree grows with the corpus. Distributions are smoothed with those of the
 suffix. Every symbol of a text gets its chance from the longest retained context before it; so a
 word is spelled letter by letter, whether it occurs in the training texts or not.
 
@@ -24,7 +24,7 @@ from roadtrace.llm.words import hash_words, split_words
 from roadtrace.session import materialize
 
 DEPTH = 5
-LEAST_SHARE = 1e-4
+LEAST_COUNT = 2
 DIVERGENCE = 8.0  # nats that a context's own distribution must save over all its occurrences
 PRIOR = 4.0  # occurrences that the suffix's distribution counts for
 FREQUENT_WORDS = 200_000  # at most so many words and runs are held by every task
@@ -88,7 +88,6 @@ def grow_tree(runs: DataFrame) -> DataFrame:
     From the empty context on, each level takes over the chances of the last one, and contexts
     that are retained get their own.
     """
-    total = runs.agg(F.sum("n")).first()[0] or 0
     chances = None
     for depth in range(DEPTH + 1):
         level = runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("key")) \
@@ -102,7 +101,7 @@ def grow_tree(runs: DataFrame) -> DataFrame:
         context = Window.partitionBy(F.shiftright("key", 8))
         own = (F.col("n") + PRIOR * F.col("inherited")) / (F.col("all") + PRIOR)
         saved = F.sum(F.col("n") * F.log(F.col("own") / F.col("inherited"))).over(context)
-        retained = (F.col("all") >= LEAST_SHARE * total) & (F.col("saved") > DIVERGENCE)
+        retained = (F.col("all") >= LEAST_COUNT) & (F.col("saved") > DIVERGENCE)
         chances = level.withColumn("all", F.sum("n").over(context)).withColumn("own", own) \
             .withColumn("saved", saved).select("key", F.when(
                 retained if depth else F.lit(True), F.col("own")).otherwise(F.col("inherited"))

@@ -95,15 +95,47 @@ def test_language_model_scores(languages, monkeypatch, frequent):
         assert found[i].score <= 0
 
 
-def test_tree_spells_unseen_words(spark):
-    # Made-up prose, and two held-out texts of unseen words: familiar letters and garbled ones.
+def plain_tree_score(training, text, depth=5):
+    """Score of a text under a suffix tree kept in dictionaries."""
+    def runs(t):
+        led = b"\n" * depth + b" ".join(t.encode().lower().split()) + b"\n"
+        return [(led[i - depth:i], led[i]) for i in range(depth, len(led))]
+
+    counts = {}
+    for context, symbol in (r for t in training for r in runs(t)):
+        for d in range(depth + 1):
+            counts.setdefault(context[depth - d:], Counter())[symbol] += 1
+    tree = {}
+
+    def chance(context, symbol):
+        while context not in tree:
+            context = context[1:]
+        n, inherited = tree[context]
+        return (n[symbol] + 4 * inherited(symbol)) / (n.total() + 4)
+
+    for context, n in sorted(counts.items(), key=lambda c: len(c[0])):
+        inherited = (lambda s, c=context[1:]: chance(c, s)) if context else lambda s: 1 / 256
+        saved = sum(k * math.log((k + 4 * inherited(s)) / (n.total() + 4) / inherited(s))
+                    for s, k in n.items())
+        if not context or n.total() > 1 and saved > 8:
+            tree[context] = n, inherited
+    return sum(math.log10(chance(*r)) for r in runs(text))
+
+
+@pytest.mark.parametrize("held", [1_000_000, 20])
+def test_tree_spells_every_word_and_keeps_rare_contexts(spark, monkeypatch, held):
+    monkeypatch.setattr(suffix_tree_lm, "FREQUENT_RUNS", held)
+    # Made-up prose; "zyxwq" is a rare context, less than one in 10,000 symbols.
     rng = random.Random(5)
     words = ["the", "road", "leads", "over", "hills", "and", "rivers", "to", "town"]
-    rows = [*enumerate(" ".join(rng.choices(words, k=400)) for _ in range(100)),
-            (-1, "roads lead townto"), (-2, "r#xds l~qd t%wzto")]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(100)] + ["zyxwqv"] * 12
+    # Two held-out texts of unseen words: one of familiar letters, one of garbled ones.
+    rows = [*enumerate(texts), (-1, "roads lead townto"), (-2, "r#xds l~qd t%wzto"), (-3, "zyxwqv")]
     found = {r.doc_id: r.score for r in suffix_tree_lm.score_texts(
         spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 0).collect()}
     assert found[-2] < found[-1] - 5
+    for i, text in [*rows[:2], *rows[-3:]]:
+        assert found[i] == pytest.approx(plain_tree_score(texts, text))
 
 
 def test_language_model_of_empty_table(languages):
