@@ -1,12 +1,12 @@
 """Personal data in texts: patterns, and the terms around them that give them away.
 
 Four kinds of identifiers are found by pattern: e-mail and IP addresses, card and phone numbers.
-Each distinct identifier is a protected entity. A word near one discloses it if seeing the word
-tells nearly as much as seeing the entity. Over all documents, the pointwise mutual information of
-word and entity is compared with the entity's own information: the ratio is 1 for a word that
-occurs exactly in the entity's documents. Words from ``DISCLOSURE`` on, seen beside the entity in
-at least ``CONTEXTS`` different contexts, are spans of kind ``term``. The contexts must differ so
-that copies of one document prove nothing.
+Each distinct identifier is a protected entity. A word discloses it if seeing the word tells nearly
+as much as seeing the entity. Over all documents, the pointwise mutual information of word and
+entity is compared with the entity's own information: the ratio is near 1 for a word that occurs
+exactly in the entity's documents. One of the documents they share is left out of the count, so a
+single document proves nothing, and near copies count as one document. Words from ``DISCLOSURE``
+on are spans of kind ``term`` wherever they stand in the entity's documents.
 
 All of it is DataFrame code; patterns never back-track over long runs of letters or digits.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtrace.llm.near_duplicates import near_duplicates
 from roadtrace.session import materialize
 
 # Where a match may begin: not inside a run of its first characters, unless a match has just ended.
@@ -26,11 +27,11 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
-TERM = r"(?<![^\s\"'(\[])\p{L}{4,}(?![^\s\"')\],.;:!?])"
-NEAR = 48  # characters on either side of an entity that are searched for terms
+# A word between spaces or punctuation, not a part of an address or a path.
+TERM = (r"(?<![^\s\"'(\[“‘«，。、：；！？（「『《])\p{L}[\p{L}\p{M}]*+(?:['’-]\p{L}[\p{L}\p{M}]*+)*+"
+        r"(?=[”’»，。、：；！？）」』》]|[\"')\],.;:!?]*+(?:\s|$))")
 DISCLOSURE = 0.8
-CONTEXTS = 3
-BROADCAST_TERMS = 200_000  # candidate terms of at most NEAR characters; beyond, they are shuffled
+BROADCAST_TERMS = 200_000  # candidate terms; beyond, they are shuffled
 
 
 def valid(kind: str, match: Column) -> Column:
@@ -48,87 +49,96 @@ def valid(kind: str, match: Column) -> Column:
 
 
 def matches(kind: str) -> Column:
-    """A kind's matches in order: the length of text since the last one, and what is near.
+    """A kind's matches in order: with the length of text since the last one.
 
     Takes the columns ``text`` and ``{kind}_gaps``, the texts between matches.
     """
     gaps = F.col(f"{kind}_gaps")
 
     def one(match: Column, i: Column) -> Column:
-        before, after = F.get(gaps, i), F.get(gaps, i + 1)
-        whole_words_before = F.regexp_replace(F.right(before, F.lit(NEAR)), r"^\S+", "")
-        whole_words_after = F.regexp_replace(F.left(after, F.lit(NEAR)), r"\S+$", "")
         return F.struct(
             F.lit(KINDS.index(kind)).alias("kind"), i.alias("nr"), match.alias("match"),
-            valid(kind, match).alias("valid"), F.length(before).alias("gap"),
-            F.when(F.length(before) > NEAR, whole_words_before).otherwise(before).alias("before"),
-            F.when(F.length(after) > NEAR, whole_words_after).otherwise(after).alias("after"))
+            valid(kind, match).alias("valid"), F.length(F.get(gaps, i)).alias("gap"))
 
     return F.transform(F.regexp_extract_all("text", F.lit(PATTERNS[kind]), F.lit(0)), one)
 
 
 def find_identifiers(docs: DataFrame) -> DataFrame:
     """Every pattern match of (id, text) rows with its span; a row without one gives one row of
-    nulls. ``row`` tells apart rows that share an id."""
+    nulls. ``row`` tells apart rows that share an id. One row of each document with a valid identifier
+    has its ``text``."""
     text = docs.select("id", F.coalesce("text", F.lit("")).alias("text"),
                        F.monotonically_increasing_id().alias("row"))
     cut = text.select("*", *(F.split("text", pattern, -1).alias(f"{kind}_gaps")
                              for kind, pattern in PATTERNS.items()))
-    rows = cut.select("id", "row", F.concat(*map(matches, PATTERNS)).alias("found")) \
-        .select("id", "row", F.explode_outer("found").alias("found")) \
-        .select("id", "row", "found.*")
+    rows = cut.select("id", "row", "text", F.concat(*map(matches, PATTERNS)).alias("found")) \
+        .select("id", "row", F.when(F.exists("found", lambda m: m["valid"]), F.col("text"))
+                .alias("text"), F.posexplode_outer("found").alias("place", "found")) \
+        .select("id", "row", F.when(F.col("place") == 0, F.col("text")).alias("text"), "found.*")
     so_far = Window.partitionBy("row", "kind").orderBy("nr")
     end = F.sum(F.col("gap") + F.length("match")).over(so_far)
     entity = F.lower(F.when(F.col("kind") == KINDS.index("email"), F.col("match"))
                      .otherwise(F.regexp_replace("match", "[^0-9.]", "")))
     return rows.withColumn("end", end).select(
         "id", "row", "kind", (F.col("end") - F.length("match")).alias("start"), "end", "valid",
-        F.concat_ws(":", "kind", entity).alias("entity"), "before", "after")
+        F.concat_ws(":", "kind", entity).alias("entity"), "text")
 
 
-def terms_near(text: str, first: Column) -> Column:
-    """Terms of a short text with their spans; ``first`` is where the text begins."""
-    words = F.regexp_extract_all(text, F.lit(TERM), F.lit(0))
-    gaps = F.split(text, TERM, -1)
+def terms_in(text: str) -> Column:
+    """The distinct words of a text, in lower case."""
+    return F.array_distinct(F.transform(
+        F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
-    def total(parts: Column, n: Column) -> Column:
-        return F.aggregate(F.slice(parts, F.lit(1), n), F.lit(0), lambda x, p: x + F.length(p))
 
-    return F.transform(words, lambda word, i: F.struct(
-        F.lower(word).alias("term"),
-        (first + total(gaps, i + 1) + total(words, i)).alias("start"),
-        (first + total(gaps, i + 1) + total(words, i + 1)).alias("end")))
+def places_of_terms(texts: DataFrame) -> DataFrame:
+    """``row``, ``term``, ``start`` and ``end`` of every word of (row, text) rows."""
+    pieces = texts.select("row", F.posexplode(F.arrays_zip(
+        F.split("text", TERM, -1).alias("gap"),
+        F.regexp_extract_all("text", F.lit(TERM), F.lit(0)).alias("word"))).alias("nr", "piece")) \
+        .select("row", "nr", "piece.*").where("word is not null")
+    end = F.sum(F.length("gap") + F.length("word")).over(Window.partitionBy("row").orderBy("nr"))
+    return pieces.withColumn("end", end).select(
+        "row", F.lower("word").alias("term"), (F.col("end") - F.length("word")).alias("start"),
+        "end")
 
 
 def disclosing_terms(docs: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """Spans of terms that disclose the entity they stand beside: ``row``, ``start``, ``end``."""
-    near = identifiers.where("valid").select(
-        "row", "entity", F.xxhash64("before", "after").alias("context"),
-        F.explode(F.concat(terms_near("before", F.col("start") - F.length("before")),
-                           terms_near("after", F.col("end")))).alias("near")) \
-        .select("row", "entity", "context", "near.*")
-    seen = materialize(
-        near.groupBy("entity", "term", "context").agg(F.count("*").alias("n"))
-        .groupBy("entity", "term").agg(F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= CONTEXTS).select("entity", "term"), "candidate-terms")
-    terms = seen.select("term").distinct()
-    if terms.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
-    with_term = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")) \
-        .join(terms, "term", "left_semi").groupBy("term").agg(F.count("*").alias("with_term"))
-    with_entity = identifiers.where("valid").select("row", "entity").distinct() \
-        .groupBy("entity").agg(F.count("*").alias("with_entity"))
-    with_both = near.select("row", "entity", "term").distinct() \
-        .groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    n = docs.count()
+    """Spans of terms that disclose an entity of their document: ``row``, ``start``, ``end``."""
+    found = identifiers.where("valid").select("row", "entity").distinct()
+    repeated = found.groupBy("entity").agg(F.count("*").alias("n")).where("n > 1")
+    found = materialize(found.join(repeated, "entity", "left_semi"), "repeated-entities")
+    texts = materialize(identifiers.where("text is not null").select("row", "text").join(
+        found.select("row").distinct(), "row", "left_semi"), "texts-of-entities")
+    # Near copies are one source.
+    sources = materialize(near_duplicates(texts, "row").select(
+        "row", F.col("component_id").alias("source")), "sources")
+    entities = found.join(sources, "row")
+    with_entity = entities.groupBy("entity").agg(F.count_distinct("source").alias("with_entity")) \
+        .where("with_entity > 1")
+    terms = materialize(texts.select("row", F.explode(terms_in("text")).alias("term"))
+                        .join(sources, "row"), "terms-of-sources")
+    both = materialize(
+        entities.join(with_entity, "entity", "left_semi").select("row", "entity")
+        .join(terms, "row").groupBy("entity", "term")
+        .agg(F.count_distinct("source").alias("with_both")).where("with_both > 1"),
+        "candidate-terms")
+    candidates = both.select("term").distinct()
+    if candidates.count() <= BROADCAST_TERMS:
+        candidates = F.broadcast(candidates)
+    copies = F.count("*") - F.count_distinct("source")
+    with_term = docs.select(F.explode(terms_in("text")).alias("term")) \
+        .join(candidates, "term", "left_semi").groupBy("term").agg(F.count("*").alias("n")) \
+        .join(terms.groupBy("term").agg(copies.alias("copies")), "term") \
+        .select("term", (F.col("n") - F.col("copies")).alias("with_term"))
+    n = docs.count() - sources.agg(copies).first()[0]
     information = F.log(F.lit(n) / F.col("with_entity"))
-    shared = F.log(F.lit(n) * F.col("with_both") / F.col("with_term") / F.col("with_entity"))
-    disclosing = seen.join(with_both, ["entity", "term"]).join(with_entity, "entity") \
-        .join(with_term, "term").where((information > 0) & (shared >= DISCLOSURE * information)) \
-        .select("entity", "term")
-    return near.join(disclosing, ["entity", "term"], "left_semi") \
-        .select("row", "start", "end").distinct()
+    shared = F.log(F.lit(n) * (F.col("with_both") - 1) / F.col("with_term") / F.col("with_entity"))
+    disclosing = both.join(with_entity, "entity").join(with_term, "term") \
+        .where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")
+    marked = materialize(found.join(disclosing, "entity").select("row", "term").distinct(),
+                         "disclosing-terms")
+    return places_of_terms(texts.join(marked.select("row").distinct(), "row", "left_semi")) \
+        .join(marked, ["row", "term"], "left_semi").select("row", "start", "end")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id",

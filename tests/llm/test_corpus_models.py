@@ -55,6 +55,24 @@ def test_disclosing_terms_and_sanitised_text(spark):
     assert texts[1005] == "you may call me at [phone] now"
 
 
+def test_terms_disclose_over_whole_documents(spark):
+    # Invented letters: Li at the head, the address at the foot. The last three are near copies.
+    rng = random.Random(6)
+    words = "we had rain all week and the old road to town was closed so they went by boat".split()
+
+    def prose(n):
+        return " ".join(rng.choices(words, k=n))
+
+    letter = prose(150)
+    rows = [*enumerate(prose(60) for _ in range(300)),
+            *((i, f"Li, {prose(40)} li, {prose(40)} li77@example.org") for i in (300, 301)),
+            *((i, f"Quux {letter} {i} q5@example.org") for i in (302, 303, 304))]
+    found = {r.doc_id: [rows[r.doc_id][1][s.start:s.end] for s in r.spans if s.kind == 4]
+             for r in personal_data.find_personal_data(
+                 spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: terms for i, terms in found.items() if terms} == {300: ["Li", "li"], 301: ["Li", "li"]}
+
+
 @pytest.fixture(scope="module")
 def languages(spark):
     """Two invented languages that share no syllables, and odd rows."""
