@@ -3,7 +3,8 @@
 The tree has a fixed depth: a line goes by its number of tokens, then by its leading tokens, to a
 leaf. Tokens with digits are variable from the start. In a leaf, a line joins the first template
 that shares enough of its tokens, and tokens in which they differ become variable. Lines whose
-template occurs in many documents are boilerplate and are dropped. Templates of mostly variable
+template occurs in enough documents are boilerplate and are dropped: two for long lines, which don't
+recur by chance, more for short ones. Templates of mostly variable
 tokens, such as rows of numbers, are data and stay.
 
 A leaf that too few documents reach is skipped: none of its templates can recur. A leaf with very
@@ -22,6 +23,7 @@ from roadtrace.session import materialize
 LEADING_TOKENS = 3
 SIMILARITY = 0.75
 RECURRING_DOCUMENTS = 6
+LONG_LINE = 50  # tokens; longer lines recur from two documents on
 FIXED = 0.5  # least share of a template's tokens that are the same in all its lines
 LEAF_LINES = 5_000  # different lines of a leaf that one task parses together
 VARIABLE = "<*>"
@@ -51,6 +53,11 @@ class Leaf:
         return [texts[i] for i in joined]
 
 
+def least_documents(n_tokens: Column) -> Column:
+    """In how many documents a line of so many tokens must occur to be recurring."""
+    return F.when(n_tokens > LONG_LINE, 2).otherwise(RECURRING_DOCUMENTS)
+
+
 def masked(tokens: Column) -> Column:
     """Tokens, those with digits variable."""
     return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
@@ -91,8 +98,9 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id",
         .select("row", "nr", F.array_remove(F.split("line", " "), "").alias("tokens")) \
         .where(F.size("tokens") > 0).withColumn("leaf", F.xxhash64(
             F.size("tokens"), masked(F.slice("tokens", 1, LEADING_TOKENS))))
-    shared = lines.select("leaf", "row").distinct().groupBy("leaf").agg(F.count("*").alias("n")) \
-        .where(F.col("n") >= RECURRING_DOCUMENTS).select("leaf")
+    shared = lines.select("leaf", F.size("tokens").alias("n_tokens"), "row").distinct() \
+        .groupBy("leaf", "n_tokens").agg(F.count("*").alias("n")) \
+        .where(F.col("n") >= least_documents(F.col("n_tokens"))).select("leaf")
     likely = materialize(lines.join(shared, "leaf", "left_semi").select(
         "row", "nr", "leaf", F.array_join(masked(F.col("tokens")), " ").alias("line")),
         "likely-lines")
@@ -102,7 +110,7 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id",
         F.size(F.array_remove(tokens, VARIABLE)) >= FIXED * F.size(tokens))
     found = likely.join(templates, ["leaf", "line"]).select("row", "nr", "leaf", "template")
     recurring = found.select("leaf", "template", "row").distinct().groupBy("leaf", "template") \
-        .agg(F.count("*").alias("n")).where(F.col("n") >= RECURRING_DOCUMENTS)
+        .agg(F.count("*").alias("n")).where(F.col("n") >= least_documents(F.size(tokens)))
     dropped = found.join(recurring, ["leaf", "template"], "left_semi") \
         .groupBy("row").agg(F.collect_set("nr").alias("dropped"))
     gone = F.coalesce("dropped", F.array().cast("array<int>"))

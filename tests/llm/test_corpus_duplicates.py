@@ -157,3 +157,13 @@ def test_recurring_templates_are_dropped(spark):
     for i in range(19):
         assert found[i].text == f"{own[i]}\n" and found[i].n_dropped == 2
     assert found[19].text == found[20].text == "" and found[19].n_dropped == 0
+
+
+def test_long_lines_recur_from_two_documents_on(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(500)]
+    passage, short = (" ".join(rng.choices(words, k=n)) for n in (51, 50))
+    rows = [(i, f"{i}\n{passage}\n{short}") for i in range(2)] + [(2, short)]
+    found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: f"0\n{short}", 1: f"1\n{short}", 2: short}
