@@ -12,6 +12,7 @@ from roadtrace.llm import (
     language_id,
     line_templates,
     near_duplicates,
+    near_vectors,
     personal_data,
     records,
     suffix_tree_lm,
@@ -119,3 +120,8 @@ def find_private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *map(count, personal_data.PATTERNS),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < base)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"))
+
+
+def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every embedding, and how many others it is linked with."""
+    return near_vectors.near_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
