@@ -119,6 +119,7 @@ def cell_index(shapes: DataFrame, base: float, kind: str) -> DataFrame:
 def _nearest_candidate(pairs: DataFrame, kind: str, keys: list[str],
                        carry: tuple[str, ...] = ()) -> DataFrame:
     """Per ``keys``, the nearest shape of (point, shape) rows as ``_best``, null without a shape.
+    Shapes of the road in column ``_not``, if there is one, don't count.
 
     ``keys`` must identify a point; ``carry`` columns ride along unchanged. A narrow key keeps the
     per-point minimum cheap, as it sorts the candidates by that key.
@@ -136,7 +137,10 @@ def _nearest_candidate(pairs: DataFrame, kind: str, keys: list[str],
     # The candidate is built in projections (whole-stage code); the aggregate only compares
     # structs. Candidates of a point come out of one task, so the partial aggregate leaves one
     # row per point before any shuffle.
-    pairs = pairs.withColumn("_cand", F.when(F.col("road_id").isNotNull(), cand))
+    counts = F.col("road_id").isNotNull()
+    if "_not" in pairs.columns:
+        counts &= F.col("road_id") != F.col("_not")
+    pairs = pairs.withColumn("_cand", F.when(counts, cand))
     return pairs.groupBy(*keys).agg(F.min("_cand").alias("_best"),
                                     *[F.first(c).alias(c) for c in carry])
 
@@ -148,14 +152,16 @@ def _with_tile(shapes: DataFrame, size: float) -> DataFrame:
 
 
 def tile_tree(shapes: DataFrame, size: float) -> list[DataFrame]:
-    """Tiles that hold shapes, with the box around their shapes, from coarse to fine.
+    """Tiles that hold shapes, with the box around their shapes and their lowest and highest road id,
+    from coarse to fine.
 
     Each shape belongs to one tile of ``size`` degrees, and each tile to one that is
     ``TILE_GROWTH`` times as wide. The coarsest level has at most four tiles.
     """
-    def boxes(rows: DataFrame, x0, y0, x1, y1) -> DataFrame:
-        return rows.groupBy("tx", "ty").agg(F.min(x0).alias("x0"), F.min(y0).alias("y0"),
-                                            F.max(x1).alias("x1"), F.max(y1).alias("y1"))
+    def boxes(rows: DataFrame, x0, y0, x1, y1, low="road_id", high="road_id") -> DataFrame:
+        return rows.groupBy("tx", "ty").agg(
+            F.min(x0).alias("x0"), F.min(y0).alias("y0"), F.max(x1).alias("x1"),
+            F.max(y1).alias("y1"), F.min(low).alias("low_road"), F.max(high).alias("high_road"))
 
     tiles = materialize(boxes(_with_tile(shapes, size), F.least("ax", "bx"), F.least("ay", "by"),
                               F.greatest("ax", "bx"), F.greatest("ay", "by")), "road-tiles")
@@ -167,20 +173,23 @@ def tile_tree(shapes: DataFrame, size: float) -> list[DataFrame]:
         tiles = materialize(boxes(
             tiles.withColumns({"tx": F.floor(F.col("tx") / TILE_GROWTH),
                                "ty": F.floor(F.col("ty") / TILE_GROWTH)}),
-            "x0", "y0", "x1", "y1"), "road-tiles")
+            "x0", "y0", "x1", "y1", "low_road", "high_road"), "road-tiles")
         levels.insert(0, tiles)
     return levels
 
 
 def nearest_tiles(positions: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The finest tiles that can hold the shape nearest to each distinct ``_px``, ``_py``.
+    """The finest tiles that can hold what is sought for each distinct row of ``positions``.
 
+    Around ``_px``, ``_py`` that is the nearest shape, or the nearest one of a road other than
+    ``_not``, or all shapes within the squared distance ``_reach2``, if these columns are there.
     From coarse to fine, a tile is opened only if the box around its shapes is no farther away
-    than the far corner of some other box, which bounds the distance to the nearest shape.
+    than ``_reach2``, or than the far corner of some box with a shape that counts.
     """
+    keys = positions.columns
     top = [F.struct(F.lit(r["tx"]).alias("tx"), F.lit(r["ty"]).alias("ty"))
            for r in levels[0].select("tx", "ty").collect()]  # four at most
-    open_tiles = positions.select("_px", "_py", F.inline(F.array(*top)))
+    open_tiles = positions.select(*keys, F.inline(F.array(*top)))
     px, py = F.col("_px"), F.col("_py")
     for depth, tiles in enumerate(levels):
         if depth:
@@ -193,10 +202,15 @@ def nearest_tiles(positions: DataFrame, levels: list[DataFrame]) -> DataFrame:
         wide = F.greatest(F.abs(px - F.col("x0")), F.abs(px - F.col("x1")))
         high = F.greatest(F.abs(py - F.col("y0")), F.abs(py - F.col("y1")))
         least = box_distance2(px, py, F.col("x0"), F.col("y0"), F.col("x1"), F.col("y1"))
-        bound = F.min("_most").over(Window.partitionBy("_px", "_py"))
-        open_tiles = open_tiles.withColumns({"_least": least, "_most": wide * wide + high * high}) \
-            .withColumn("_bound", bound).where(F.col("_least") <= F.col("_bound") * ROUNDING) \
-            .select("_px", "_py", "tx", "ty")
+        most = wide * wide + high * high
+        if "_not" in keys:
+            most = F.when((F.col("low_road") != F.col("_not"))
+                          | (F.col("high_road") != F.col("_not")), most)
+        bound = F.col("_reach2") if "_reach2" in keys \
+            else F.min("_most").over(Window.partitionBy(*keys))
+        open_tiles = open_tiles.withColumns({"_least": least, "_most": most}) \
+            .withColumn("_bound", F.coalesce(bound, "_least")) \
+            .where(F.col("_least") <= F.col("_bound") * ROUNDING).select(*keys, "tx", "ty")
     return open_tiles
 
 
@@ -222,21 +236,28 @@ class RoadIndex:
         self.n_cells = sum(r["count"] for r in sizes)
         self._tiles: list[DataFrame] = []
 
-    def nearest_anywhere(self, positions: DataFrame) -> DataFrame:
-        """``_best`` of distinct positions ``_px``, ``_py`` at any distance from the roads."""
+    def shapes_anywhere(self, positions: DataFrame) -> DataFrame:
+        """Distinct positions with the shapes of all tiles that :func:`nearest_tiles` opens."""
         size = TILE_CELLS * self.cell_deg
         self._tiles = self._tiles or tile_tree(self.shapes, size)
         tiles = materialize(nearest_tiles(positions, self._tiles), "match-tiles")
-        return _nearest_candidate(tiles.join(_with_tile(self.shapes, size), ["tx", "ty"]),
-                                  self.kind, ["_px", "_py"])
+        return tiles.join(_with_tile(self.shapes, size), ["tx", "ty"])
+
+    def nearest_anywhere(self, positions: DataFrame) -> DataFrame:
+        """``_best`` of distinct positions at any distance from the roads."""
+        return _nearest_candidate(self.shapes_anywhere(positions), self.kind, positions.columns)
 
 
 def nearest_road(points: DataFrame, roads, x: str = "lon", y: str = "lat",
                  by: str = "geometry", cell_deg: float = DEFAULT_CELL_DEG,
                  broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                 key: str | tuple[str, ...] = "point_id") -> DataFrame:
+                 key: str | tuple[str, ...] = "point_id",
+                 other_than: str | None = None) -> DataFrame:
     """Exact nearest road for every point; every point gets one, however far.
 
+    ``other_than`` names a column with a road id that doesn't count for its point, so that a second
+    call finds the second-nearest road; it is null where there is no other road.
+
     ``points`` needs finite ``x``/``y`` (WGS-84 degrees) and ``key``, one column or several,
     unique per row; its other columns are carried. ``roads`` is the raw or decoded road
     table, or a :class:`RoadIndex` built for the same ``by`` (its cell size then applies).
@@ -262,29 +283,61 @@ def nearest_road(points: DataFrame, roads, x: str = "lon", y: str = "lat",
 
     levels = F.explode(F.array(*map(F.lit, index.levels))) if len(index.levels) > 1 \
         else F.lit(index.levels[0])
-    pts = points.withColumns({"_px": F.col(x), "_py": F.col(y)}).withColumn("level", levels)
+    position = {"_px": F.col(x), "_py": F.col(y)}
+    if other_than:
+        position["_not"] = F.col(other_than)
+    pts = points.withColumns(position).withColumn("level", levels)
     g = _cell_size(F.col("level"), index.cell_deg)
     pts = pts.withColumns({"cx": F.floor(F.col("_px") / g), "cy": F.floor(F.col("_py") / g)})
     cells = F.broadcast(index.cells) if index.n_cells <= broadcast_rows else index.cells
     first = materialize(_nearest_candidate(pts.join(cells, ["level", "cx", "cy"], "left"),
-                                           index.kind, keys, (*carry, "_px", "_py")), "match-round")
+                                           index.kind, keys, (*carry, *position)), "match-round")
 
     reach = CERTAIN_SHARE * index.cell_deg
     certain = F.col("_best").isNotNull() & (F.col("_best.d2") < reach * reach)
     matched, far = first.where(certain), first.where(~certain).drop("_best")
-    positions = materialize(far.select("_px", "_py").distinct(), "match-positions")
+    positions = materialize(far.select(*position).distinct(), "match-positions")
     n_positions = positions.count()
     if n_positions:
         best = materialize(index.nearest_anywhere(positions), "match-far")
         matched = matched.unionByName(far.join(
-            F.broadcast(best) if n_positions <= broadcast_rows else best, ["_px", "_py"]))
+            F.broadcast(best) if n_positions <= broadcast_rows else best, list(position)))
     out = matched.withColumn("matched_road_id", F.col("_best.road_id"))
     if index.kind == "segment":
         out = out.withColumns({"snap_lon": F.col("_best.qx"), "snap_lat": F.col("_best.qy"),
                                "snap_distance": F.sqrt(F.col("_best.d2"))})
     else:
         out = out.withColumn("box_distance", F.sqrt(F.col("_best.d2")))
-    return out.drop("_best", "_px", "_py")
+    return out.drop("_best", *position)
+
+
+def roads_near(matched: DataFrame, index: RoadIndex, slack: float, x: str = "lon", y: str = "lat",
+               key: str = "point_id",
+               broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """All roads that are at most ``slack`` degrees farther from a point than its nearest road.
+
+    ``matched`` is a result of :func:`nearest_road`. Returns ``key`` and ``near_roads``, an array of
+    ``road_id``, ``distance``, ``snap_lon`` and ``snap_lat``, one entry for each segment so near.
+    """
+    reach = F.col("snap_distance") + slack
+    points = matched.select(key, F.col(x).alias("_px"), F.col(y).alias("_py"),
+                            (reach * reach * ROUNDING).alias("_reach2"))
+    limit = CERTAIN_SHARE * index.cell_deg
+    cells = F.broadcast(index.cells) if index.n_cells <= broadcast_rows else index.cells
+    near = points.where(F.col("_reach2") < limit * limit).withColumns({
+        "cx": F.floor(F.col("_px") / index.cell_deg), "cy": F.floor(F.col("_py") / index.cell_deg)}) \
+        .join(cells, ["cx", "cy"])
+    far = materialize(points.where(F.col("_reach2") >= limit * limit), "far-points")
+    shapes = [key, "_px", "_py", "_reach2", "road_id", "ax", "ay", "bx", "by"]
+    pairs = near.select(*shapes)
+    if not far.isEmpty():
+        found = index.shapes_anywhere(far.select("_px", "_py", "_reach2").distinct())
+        pairs = pairs.unionByName(far.join(found, ["_px", "_py", "_reach2"]).select(*shapes))
+    pairs = with_segment_projection(pairs, "_px", "_py", "ax", "ay", "bx", "by",
+                                    qx="snap_lon", qy="snap_lat", d2="_d2") \
+        .where(F.col("_d2") <= F.col("_reach2"))
+    return pairs.groupBy(key).agg(F.collect_list(F.struct(
+        "road_id", F.sqrt("_d2").alias("distance"), "snap_lon", "snap_lat")).alias("near_roads"))
 
 
 def attach_road_attributes(matches: DataFrame, roads: DataFrame,

@@ -14,16 +14,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadtrace.operators.percentiles import exact_percentiles
 from roadtrace.operators.points import POINT_KEY, TRIP_KEY, assign_dense_ids
+from roadtrace.operators.routes import CHANGE_COST, cheapest_roads
 from roadtrace.operators.sequences import last_two_roads, pad_sequence, transitions
 from roadtrace.operators.sequences import next_road_examples as examples_of
 from roadtrace.operators.sequences import road_sequences as sequences_of
-from roadtrace.operators.spatial import attach_road_attributes
+from roadtrace.operators.similarity import most_similar
+from roadtrace.operators.spatial import (RoadIndex, attach_road_attributes, nearest_road,
+                                         roads_near)
 from roadtrace.operators.trips import arrival_offsets, terminal_flags, timed, with_legs
 from roadtrace.operators.trips import fill_leg_gaps as fill_gaps
 from roadtrace.plans import common
 from roadtrace.plans.ingest import jump_requests
-from roadtrace.session import run_dir
+from roadtrace.session import materialize, run_dir
 from roadtrace.sources.tables import write_table
 
 
@@ -76,11 +80,14 @@ def matched_legs(spark: SparkSession, data_dir: str,
 
 
 def matched_history_enriched(spark: SparkSession, data_dir: str,
-                             matched: DataFrame | None = None) -> DataFrame:
+                             matched: DataFrame | None = None,
+                             road_table: DataFrame | None = None) -> DataFrame:
     """The speed model's training table: timed matched points, their leg speed and road
-    attributes."""
+    attributes, taken from ``road_table`` if given."""
     legs = matched_legs(spark, data_dir, matched)
-    enriched = attach_road_attributes(legs, common.roads(spark, data_dir))
+    if road_table is None:
+        road_table = common.roads(spark, data_dir)
+    enriched = attach_road_attributes(legs, road_table)
     return enriched.select(POINT_KEY, TRIP_KEY, "time", "leg_speed", "matched_road_id",
                            "highway", "lanes", "tunnel", "bridge", "roundabout", "oneway")
 
@@ -287,3 +294,51 @@ def drop_terminal_points(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = jump_requests(common.raw_jump(spark, data_dir))
     return rows.where(~F.col("is_target")).select(POINT_KEY, TRIP_KEY, "coordinates")
 
+
+def map_match_routes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Roads of the timed history points such that whole trips stay on few and near roads: the sum of
+    distances and changes of road is the smallest possible. Writes the match table."""
+    out = out_dir or run_dir(spark, "map_match_routes")
+    index = RoadIndex(common.roads(spark, data_dir))
+    points = common.with_wgs(timed(common.history_points(spark, data_dir))) \
+        .select(POINT_KEY, TRIP_KEY, "time", "wlon", "wlat")
+    matched = materialize(nearest_road(points, index, x="wlon", y="wlat"), "nearest-roads")
+    near = roads_near(matched, index, 2 * CHANGE_COST, x="wlon", y="wlat")
+    routes = cheapest_roads(matched.select(POINT_KEY, TRIP_KEY, "time").join(near, POINT_KEY))
+    write_table(routes, os.path.join(out, "matches"))
+    return spark.read.parquet(os.path.join(out, "matches"))
+
+
+def matching_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance from each valid history point to its nearest and to its second-nearest road, and the
+    gap between them, which is small where the match is ambiguous."""
+    index = RoadIndex(common.roads(spark, data_dir))
+    points = common.with_wgs(common.history_points(spark, data_dir)).select(POINT_KEY, "wlon", "wlat")
+    first = nearest_road(points, index, x="wlon", y="wlat").select(
+        POINT_KEY, "wlon", "wlat", F.col("matched_road_id").alias("first_road"),
+        F.round("snap_distance", 6).alias("distance"))
+    second = nearest_road(first, index, x="wlon", y="wlat", other_than="first_road") \
+        .withColumn("second_distance", F.round("snap_distance", 6))
+    return second.select(POINT_KEY, F.col("first_road").alias("matched_road_id"), "distance",
+                         "second_distance",
+                         (F.col("second_distance") - F.col("distance")).alias("gap"))
+
+
+def similar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each history trip the other trip whose set of roads is most alike."""
+    return most_similar(common.matched_history(spark, data_dir), TRIP_KEY, "matched_road_id",
+                        "similar_trajectory_id")
+
+
+def road_hourly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leg count, mean and 15th, 50th and 85th percentile leg speed per matched road and hour of the
+    week, counted from Monday 00:00 UTC."""
+    keys = ["road_id", "hour_of_week"]
+    hour = F.weekday("time") * 24 + F.hour("time")
+    legs = materialize(matched_legs(spark, data_dir).where(~F.col("_first")).select(
+        F.col("matched_road_id").alias("road_id"), hour.cast("int").alias("hour_of_week"),
+        "leg_speed"), "road-hour-legs")
+    means = legs.groupBy(*keys).agg(F.count("*").alias("n_legs"),
+                                    F.avg("leg_speed").alias("mean_speed"))
+    return means.join(exact_percentiles(legs, keys, "leg_speed",
+                                        {"p15": 0.15, "p50": 0.5, "p85": 0.85}), keys)

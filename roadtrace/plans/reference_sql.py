@@ -615,6 +615,79 @@ FROM numbered GROUP BY entity_id, session_no
 """
 
 
+def _road_distances(points: str, segments: str) -> str:
+    """Rows ``point_id, road_id, d2``: squared distance from points to whole roads."""
+    return f"""SELECT point_id, road_id, min(d2) AS d2 FROM ({_segment_d2(points, segments)})
+  GROUP BY point_id, road_id"""
+
+
+MATCHING_CONFIDENCE_SQL = f"""
+WITH {history_matches_ctes()},
+near AS (
+  SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY d2, road_id) AS place
+  FROM ({_road_distances("hist", f" JOIN hm_cells s"
+                                 f" ON s.cx = CAST(floor(p.px/{_ORACLE_CELL}) AS BIGINT)"
+                                 f" AND s.cy = CAST(floor(p.py/{_ORACLE_CELL}) AS BIGINT)")})),
+settled AS (SELECT * FROM near WHERE point_id IN (
+  SELECT point_id FROM near WHERE place = 2 AND d2 < {0.99 * _ORACLE_CELL}*{0.99 * _ORACLE_CELL})),
+unsettled AS (SELECT * FROM hist WHERE point_id NOT IN (SELECT point_id FROM settled)),
+placed AS (
+  SELECT * FROM settled UNION ALL
+  SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY d2, road_id)
+  FROM ({_road_distances("unsettled", ", road_segments s")}))
+SELECT point_id, min(CASE WHEN place = 1 THEN road_id END) AS matched_road_id,
+       round(sqrt(min(CASE WHEN place = 1 THEN d2 END)), 6) AS distance,
+       round(sqrt(min(CASE WHEN place = 2 THEN d2 END)), 6) AS second_distance,
+       round(sqrt(min(CASE WHEN place = 2 THEN d2 END)), 6)
+         - round(sqrt(min(CASE WHEN place = 1 THEN d2 END)), 6) AS gap
+FROM placed WHERE place <= 2 GROUP BY point_id
+"""
+
+# Compares every two trips that share a road.
+SIMILAR_TRIPS_SQL = f"""
+WITH {history_matches_ctes()},
+used AS (SELECT DISTINCT h.trajectory_id AS trip, m.road_id FROM hist h JOIN matches m USING (point_id)),
+sizes AS (SELECT trip, count(*) AS n FROM used GROUP BY trip),
+pairs AS (
+  SELECT x.trip AS a, y.trip AS b, count(*) AS n_shared
+  FROM used x JOIN used y ON x.road_id = y.road_id AND x.trip <> y.trip GROUP BY x.trip, y.trip),
+ranked AS (
+  SELECT a, b, n_shared, n_shared / (i.n + j.n - n_shared) AS similarity,
+         row_number() OVER (PARTITION BY a ORDER BY n_shared / (i.n + j.n - n_shared) DESC, b) AS place
+  FROM pairs JOIN sizes i ON i.trip = a JOIN sizes j ON j.trip = b)
+SELECT s.trip AS trajectory_id, r.b AS similar_trajectory_id, coalesce(r.n_shared, 0) AS n_shared,
+       coalesce(r.similarity, 0.0) AS similarity
+FROM sizes s LEFT JOIN ranked r ON r.a = s.trip AND r.place = 1
+"""
+
+ROAD_HOURLY_SPEED_PROFILE_SQL = f"""
+WITH {history_matches_ctes()},
+legs AS (
+  SELECT point_id, ts, lag(ts) OVER w AS before, sqrt((lon - lag(lon) OVER w) ** 2
+                                                      + (lat - lag(lat) OVER w) ** 2) AS distance
+  FROM hist WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY trajectory_id ORDER BY ts, point_id)),
+speeds AS (
+  SELECT road_id, CAST((isodow(ts) - 1) * 24 + hour(ts) AS INTEGER) AS hour_of_week,
+         CASE WHEN ts = before THEN 0.0
+              ELSE distance / ((epoch_us(ts) - epoch_us(before)) / 60000000.0) END AS speed
+  FROM legs JOIN matches USING (point_id) WHERE before IS NOT NULL)
+SELECT road_id, hour_of_week, count(*) AS n_legs, avg(speed) AS mean_speed,
+       quantile_cont(speed, 0.15) AS p15, quantile_cont(speed, 0.5) AS p50,
+       quantile_cont(speed, 0.85) AS p85
+FROM speeds GROUP BY road_id, hour_of_week
+"""
+
+# The result when the whole feed arrives as one batch.
+STREAM_LATE_FIX_REPORT_SQL = f"""
+SELECT point_id, trajectory_id, ts AS time, (epoch_us(latest) - epoch_us(ts)) / 1e6 AS delay_s,
+       CAST(0 AS BIGINT) AS batch_id
+FROM (SELECT *, max(ts) OVER (PARTITION BY trajectory_id ORDER BY point_id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+      FROM ({_parsed("traj_points")}) WHERE ts IS NOT NULL)
+WHERE latest > ts
+"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for every query whose result the SQL states exactly."""
     return {
@@ -661,4 +734,8 @@ def reference_queries() -> dict[str, str]:
         "merge_point_batches": INGEST_HISTORY_POINTS_SQL,
         "stream_road_traffic_windows": STREAM_ROAD_TRAFFIC_WINDOWS_SQL,
         "stream_vehicle_sessions": STREAM_VEHICLE_SESSIONS_SQL,
+        "matching_confidence": MATCHING_CONFIDENCE_SQL,
+        "similar_trips": SIMILAR_TRIPS_SQL,
+        "road_hourly_speed_profile": ROAD_HOURLY_SPEED_PROFILE_SQL,
+        "stream_late_fix_report": STREAM_LATE_FIX_REPORT_SQL,
     }

@@ -72,6 +72,16 @@ def road_class_holdout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_report(predict(model, test), with_accuracy=True)
 
 
+def predict_road_classes(road_table: DataFrame, model, features) -> DataFrame:
+    """``id``, ``highway`` and ``imputed`` of every road: known classes kept, others predicted."""
+    unknown = road_table.where(F.col("highway").isNull()).withColumn("features", features)
+    predicted = predict(model, unknown).select(
+        "id", F.col("prediction").cast("int").alias("_predicted"))
+    return road_table.join(predicted, "id", "left").select(
+        "id", F.coalesce("highway", "_predicted").alias("highway"),
+        F.col("highway").isNull().alias("imputed"))
+
+
 def fill_road_classes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Completed class of every road: known classes kept, missing ones predicted. Writes the
     completed table and the hold-out report."""
@@ -80,13 +90,7 @@ def fill_road_classes(spark: SparkSession, data_dir: str, out_dir: str | None =
     model, features, test = fit_road_class_model(road_table)
     write_table(classification_report(predict(model, test), with_accuracy=True),
                 os.path.join(out, "holdout_report"))
-    unknown = road_table.where(F.col("highway").isNull()).withColumn("features", features)
-    predicted = predict(model, unknown).select(
-        "id", F.col("prediction").cast("int").alias("_predicted"))
-    completed = road_table.join(predicted, "id", "left").select(
-        "id", F.coalesce("highway", "_predicted").alias("highway"),
-        F.col("highway").isNull().alias("imputed"))
-    write_table(completed, os.path.join(out, "roads_completed"))
+    write_table(predict_road_classes(road_table, model, features), os.path.join(out, "roads_completed"))
     return spark.read.parquet(os.path.join(out, "roads_completed"))
 
 

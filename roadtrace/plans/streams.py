@@ -24,6 +24,7 @@ from roadtrace.plans import common
 from roadtrace.session import run_dir
 from roadtrace.sources.tables import HISTORY_TABLE, table_path, write_table
 from roadtrace.streaming.feeds import read_point_stream, run_batches
+from roadtrace.streaming.late import LATE_SCHEMA, STATE_PROVIDER, late_fixes
 from roadtrace.streaming.merge import append_rows, insert_new_keys, read_merged, with_new_keys
 
 MATCH_SCHEMA_COLUMNS = [POINT_KEY, TRIP_KEY, "lon", "lat", "matched_road_id", "snap_lon",
@@ -134,3 +135,20 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str, out_dir: str | N
     write_table(sessions, sessions_path)
     return spark.read.parquet(sessions_path)
 
+
+def stream_late_fix_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fixes that arrived after a later fix of the same trip, with their delay and their batch. Each
+    batch's late fixes are written as it ends, exactly once, and a stopped job goes on from there."""
+    out = out_dir or run_dir(spark, "stream_late_fix_report")
+    late_path = os.path.join(out, "late_fixes")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, STATE_PROVIDER)
+    try:
+        late_fixes(_history_stream(spark, data_dir, max_files_per_trigger)).writeStream \
+            .format("parquet").option("checkpointLocation", os.path.join(out, "_progress")) \
+            .trigger(availableNow=True).start(late_path).awaitTermination()
+    finally:
+        spark.conf.set(provider, before)
+    return read_merged(spark, late_path, LATE_SCHEMA)

@@ -3,7 +3,8 @@
 import datetime as dt
 import os
 
-from roadtrace.plans.streams import (merge_point_batches, stream_map_match_history,
+from roadtrace.plans.streams import (merge_point_batches, stream_late_fix_report,
+                                     stream_map_match_history,
                                      stream_vehicle_sessions)
 from roadtrace.sources.tables import POINT_SCHEMA, ROAD_SCHEMA
 from roadtrace.streaming.merge import insert_new_keys, read_merged
@@ -81,3 +82,24 @@ def test_feed_without_usable_rows_gives_empty_tables(spark, tmp_path):
     points = merge_point_batches(spark, folder, str(tmp_path / "points"))
     assert points.count() == 0 and points.columns[-2:] == ["lon", "lat"]
     assert stream_vehicle_sessions(spark, folder, str(tmp_path / "sessions")).count() == 0
+
+
+def test_late_fixes_across_batches_and_restarts(spark, tmp_path):
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    # Fix 3 is late within its batch; copies count at their first arrival only.
+    write_batch(spark, data, "part=0", feed_rows([0, 1, 2, 3], minutes={3: 1}) + feed_rows([2]))
+    first = stream_late_fix_report(spark, data, out_dir=out)
+    assert [(r.point_id, r.delay_s, r.batch_id) for r in first.collect()] == [(3, 60.0, 0)]
+    # Fix 4 is late after the first batch's fix 2; fix 1 arrives again; trip 2 is on time.
+    write_batch(spark, data, "part=1", feed_rows([1, 4, 5], minutes={4: -10})
+                + feed_rows([6], trip=2, minutes={6: -50}))
+    again = stream_late_fix_report(spark, data, out_dir=out)
+    got = sorted((r.point_id, r.trajectory_id, r.delay_s, r.batch_id) for r in again.collect())
+    assert got == [(3, 1, 60.0, 0), (4, 1, 720.0, 1)]
+    assert stream_late_fix_report(spark, data, out_dir=out).count() == 2
+
+
+def test_late_fixes_without_rows(spark, tmp_path):
+    data = str(tmp_path / "data")
+    write_batch(spark, data, "part=0", [])
+    assert stream_late_fix_report(spark, data, out_dir=str(tmp_path / "out")).count() == 0
