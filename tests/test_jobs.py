@@ -140,3 +140,51 @@ def test_jump_requests_split_targets(spark, small_dir):
                         & (targets.point_id == last.last_id)).count() == last.count()
     assert targets.where("lon is not null or lat is not null").count() == 0
     assert out.where("not is_target and lon is null").count() == 0
+
+
+def test_backtest_replays_whole_trips(spark, sf, tmp_path):
+    out = str(tmp_path / "backtest")
+    rows = eta.arrival_time_backtest(spark, sf, out_dir=out)
+    trips = rows.select("trajectory_id").distinct()
+    points = common.history_points(spark, sf).where("time is not null").join(trips, "trajectory_id")
+    assert rows.count() == rows.join(points, "point_id").count() == points.count()
+    order = Window.partitionBy("trajectory_id").orderBy("time", "point_id")
+    placed = rows.join(points.select("point_id", "time"), "point_id")
+    for column in ("actual_minutes", "estimated_minutes"):
+        steps = placed.withColumn("before", F.lag(column).over(order))
+        assert steps.where(f"before > {column} or (before is null and {column} <> 0)").isEmpty()
+    errors = {r["speed"]: r for r in spark.read.parquet(f"{out}/arrival_errors").collect()}
+    assert errors["estimated"]["mae"] < errors["constant"]["mae"]
+
+
+def test_travel_time_of_every_road(spark, sf, tmp_path):
+    out = str(tmp_path / "roads")
+    rows = {r["road_id"]: r for r in eta.road_travel_times(spark, sf, out_dir=out).collect()}
+    traffic = {r["road_id"]: r["n_trajectories"] for r in history.road_traffic(spark, sf).collect()}
+    assert {road: r["n_trajectories"] for road, r in rows.items()} == traffic
+    assert all(r["predicted_speed"] > 0 and r["travel_minutes"] > 0 for r in rows.values())
+    assert {r["traffic"] for r in spark.read.parquet(f"{out}/speed_errors").collect()} == {True, False}
+
+
+def test_training_uses_completed_classes(spark, small_dir):
+    """Drives on roads of unknown class take part in training once the class is completed."""
+    unknown = common.roads(spark, small_dir).where("highway is null").select("id")
+    driven = history.matched_history_enriched(spark, small_dir).join(
+        unknown, F.col("matched_road_id") == F.col("id"))
+    assert not driven.isEmpty()
+    completed = eta.completed_roads(spark, small_dir)
+    assert completed.where("highway is null or lanes is null").isEmpty()
+    cases = eta.complete_speed_cases(spark, small_dir, road_table=completed)
+    assert driven.join(cases, "point_id", "left_anti").isEmpty()
+
+
+def test_next_road_probabilities(spark, sf, tmp_path):
+    out = str(tmp_path / "next")
+    found = nexthop.next_road_by_context(spark, sf, out_dir=out)
+    sums = found.groupBy("trajectory_id").agg(F.sum("probability").alias("p"))
+    assert sums.where("abs(p - 1) > 1e-9").isEmpty() and found.where("probability <= 0").isEmpty()
+    ids = common.roads(spark, sf).select(F.col("id").alias("road_id"))
+    assert found.join(ids, "road_id", "left_anti").isEmpty()
+    report = spark.read.parquet(f"{out}/holdout").first()
+    assert report["accuracy"] > report["stay_accuracy"]
+    assert abs(report["mean_probability"] - report["accuracy"]) < 0.1
