@@ -20,6 +20,7 @@ WINDOW = 256
 VECTOR, WIDTHS, FILTERS = 8, (2, 3, 4), 12
 TRAINING_WINDOWS = 6000  # most labelled windows that the network is fitted on
 STEPS, BATCH, RATE = 750, 64, 0.003
+ROWS_AT_ONCE = 200  # texts held as Python objects at a time
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -110,12 +111,23 @@ def fit_language_network(docs: DataFrame, learn_from: Column, id_col: str = "doc
     id, as is the window's place. Null where no document is labelled.
     """
     size = WINDOW // 2  # characters, of one or more bytes each
+    labelled = docs.where(learn_from & F.col(lang_col).isNotNull())
+    # The lowest hashes are wanted. A bound that leaves about four times as many rows as needed
+    # keeps what each task sends to the driver small, whatever the size of the table.
+    share = 4 * TRAINING_WINDOWS / max(1, labelled.count())
     at = F.pmod(F.xxhash64(id_col, F.lit("place")),
                 F.greatest(F.length(text_col) - size, F.lit(1)))
-    rows = docs.where(learn_from & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")) \
-        .select(F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"),
-                F.substring(text_col, at.cast("int") + 1, F.lit(2 * size)).alias("part")) \
-        .orderBy("order", "lang", "part").limit(TRAINING_WINDOWS).collect()
+
+    def lowest(rows: DataFrame) -> list:
+        return rows.where(F.col(text_col).rlike(r"\p{L}")).select(
+            F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("order"),
+            F.substring(text_col, at.cast("int") + 1, F.lit(2 * size)).alias("part")) \
+            .orderBy("order", "lang", "part").limit(TRAINING_WINDOWS).collect()
+
+    rows = lowest(labelled.where(F.xxhash64(id_col) < int((share - 0.5) * 2 ** 64))) \
+        if share < 1 else []
+    if len(rows) < TRAINING_WINDOWS:  # a small table, or few of its labelled texts have letters
+        rows = lowest(labelled)
     if not rows:
         return None
     languages = sorted({r.lang for r in rows})
@@ -146,13 +158,14 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None, id_col: str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            found = [(UNDETERMINED, 0.0)] * len(texts)
-            known = [i for i, t in enumerate(texts) if network and t and LETTER.search(t)]
-            for at in range(0, len(known), 500):
-                part = known[at:at + 500]
-                for i, result in zip(part, judge(network, [texts[i] for i in part]), strict=True):
-                    found[i] = result
+            found = [(UNDETERMINED, 0.0)] * len(batch)
+            for start in range(0, len(batch), ROWS_AT_ONCE):
+                texts = batch.column(1).slice(start, ROWS_AT_ONCE).to_pylist()
+                known = [i for i, t in enumerate(texts) if network and t and LETTER.search(t)]
+                if known:
+                    for i, result in zip(known, judge(network, [texts[i] for i in known]),
+                                         strict=True):
+                        found[start + i] = result
             languages, scores = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],

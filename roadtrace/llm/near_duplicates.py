@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtrace.llm.graph import components
+from roadtrace.llm.selection import pick
 from roadtrace.llm.words import hash_words, split_words
 from roadtrace.session import materialize
 
@@ -162,7 +163,7 @@ def pairs_across(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     A passage that many documents hold comes last and brings no pairs together. Where two sets
     first meet, what is left of either from there on bounds all they can share.
     """
-    sets = full_sets(docs.join(nodes, "id", "left_semi")).withColumn("n", F.size("shingles"))
+    sets = full_sets(pick(docs, nodes.select("id"), "left_semi")).withColumn("n", F.size("shingles"))
     rows = materialize(
         sets.withColumn("set", F.xxhash64("shingles")).join(nodes, "id")
         .select("id", "component", "set", "n", F.explode("shingles").alias("shingle")),
@@ -214,8 +215,8 @@ def confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame
         .select("a", "b", "n_a", "n_b", "r_a", "r_b").mapInArrow(estimate, "a long, b long"),
         "likely-pairs")
 
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = materialize(full_sets(docs.join(wanted, "id", "left_semi")), "shingle-sets")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = materialize(full_sets(pick(docs, wanted, "left_semi")), "shingle-sets")
     common = F.size(F.array_intersect("s_a", "s_b"))
     return materialize(
         likely.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("s_a")), "a")
@@ -244,9 +245,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     met = with_pivots(shown.select("id", "copies", F.explode("bands").alias("band")))
     to_pivot = met.where("id <> pivot").select(
         F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-    texts = docs.join(classes.select("id").distinct(), "id", "left_semi")
     compared = shown.select("id", "n_shingles", "registers")
-    first = confirm(to_pivot, compared, texts)
+    first = confirm(to_pivot, compared, docs)
 
     # Buckets with several components: what their pivots did not link is compared across them.
     labelled = met.join(components(first).withColumnRenamed("node", "id"), "id", "left") \
@@ -256,8 +256,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .where("low < high and n > 2").select("band")
     apart = materialize(labelled.join(open_bands, "band", "left_semi")
                         .select("id", "component").distinct(), "open-band-members")
-    across = pairs_across(apart, texts)
-    links = first.union(confirm(across, compared, texts))
+    links = first.union(confirm(pairs_across(apart, docs), compared, docs))
 
     groups = components(links).withColumnRenamed("node", "class_id")
     named = classes.select("set_digest", F.col("id").alias("class_id")).join(
