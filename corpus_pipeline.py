@@ -16,6 +16,7 @@ from roadtrace.llm import (
     language_id,
     near_duplicates,
     queries,
+    selection,
 )
 from roadtrace.session import materialize
 
@@ -24,8 +25,7 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """Documents whose id is not among ``dropped``; a null id is never dropped."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(docs.columns)
+    return selection.pick(docs, dropped.select("doc_id"), "left_anti").select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,12 +44,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each text, that with the largest id, also among repeated rows."""
-    dropped = exact_duplicates.exact_duplicates(docs).where("not kept").select("file", "row")
-    placed = docs.select("*", F.struct("_metadata.file_path", "_metadata.row_index")
-                         .alias("place of the row"))
-    return placed.join(dropped.select(F.struct("file", "row").alias("dropped")),
-                       F.col("place of the row") == F.col("dropped"), "left_anti") \
-        .select(docs.columns)
+    file, row = "file of the row", "place in the file"
+    dropped = exact_duplicates.exact_duplicates(docs).where("not kept").select(
+        F.xxhash64("file").alias(file), F.col("row").alias(row))
+    placed = docs.select("*", F.xxhash64("_metadata.file_path").alias(file),
+                         F.col("_metadata.row_index").alias(row))
+    return selection.pick(placed, dropped, "left_anti").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
