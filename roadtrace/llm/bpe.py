@@ -23,11 +23,11 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtrace.llm.batches import small_batches
 from roadtrace.llm.memo import Memo
 
 ENCODED_SCHEMA = "{id} {id_type}, n_tokens long, token_ids binary"
 CACHED = 250_000
-ROWS_AT_ONCE = 500
 
 # The split pattern of byte-level BPE vocabularies, with white space as Unicode defines it.
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
@@ -74,6 +74,7 @@ class ByteBpe:
         self.tokens = Memo(self.merge, CACHED)
         self.bare = Memo(self.piece, CACHED)
         self.spaced = Memo(lambda rest: self.piece(" " + rest), CACHED)
+        self.memos = (self.tokens, self.bare, self.spaced)
 
     def merge(self, token: str) -> bytes:
         """Ids of one pre-token: its pairs merge in order of rank, the leftmost first."""
@@ -112,7 +113,7 @@ class ByteBpe:
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers."""
-        for memo in (self.tokens, self.bare, self.spaced):
+        for memo in self.memos:
             memo.trim()
         out: list[bytes] = []
         for part in self.added_cut.split(text) if self.added_cut else [text]:
@@ -141,13 +142,6 @@ def load_bpe(spec: str) -> ByteBpe:
     return _LOADED[key]
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose Python objects take little memory."""
-    for batch in batches:
-        for at in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
-
-
 def default_tokenizer(name: str) -> str:
     """Path of the vocabulary file ``name`` in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -166,6 +160,8 @@ def encode_batches(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
              pa.array(ids, pa.binary())], [batch.schema.names[0], "n_tokens", "token_ids"])
+    for memo in bpe.memos:
+        memo.forget()
 
 
 def decode_batches(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, islice, repeat
 
 import numpy as np
@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtrace.llm.batches import small_batches
+
 K1, B = 1.2, 0.75
 THRESHOLD = 0.6
 ROUNDING = 1e-4  # of the upper bounds
@@ -43,22 +45,34 @@ def ngrams(words: list[bytes]) -> set[tuple]:
     return {tuple(words[i:i + n]) for i in range(len(words) - n + 1)} if n else set()
 
 
+class ItemStatistics:
+    """What scores and passages depend on, over all test items given as (item_id, question, answer)."""
+
+    def __init__(self, items: Iterable[tuple]):
+        self.count, total, longest = 0, 0, 0
+        self.with_term: Counter = Counter()  # items that hold each word
+        for _, question, answer in items:
+            words = plain_words(question) + plain_words(answer)
+            self.with_term.update(set(words))
+            self.count, total, longest = self.count + 1, total + len(words), max(longest, len(words))
+        self.mean = total / max(1, self.count) or 1
+        # Twice the longest item: passages that overlap by half hold every item whole.
+        self.passage = max(PASSAGE_WORDS, 2 * longest)
+
+
 class ItemIndex:
-    """Inverted index of test items given as (item_id, question, answer)."""
+    """Inverted index of test items, some of those that ``all_items`` describes."""
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], all_items: ItemStatistics):
+        self.passage, with_term = all_items.passage, all_items.with_term
         self.ids = [item[0] for item in items]
         self.parts = [(ngrams(plain_words(q)), ngrams(plain_words(a))) for _, q, a in items]
         words = [plain_words(q) + plain_words(a) for _, q, a in items]
-        # Twice the longest item: passages that overlap by half hold every item whole.
-        self.passage = max([PASSAGE_WORDS, *(2 * len(w) for w in words)])
-        mean = sum(map(len, words)) / max(1, len(words)) or 1
-        with_term = Counter(t for w in words for t in set(w))
-        self.terms = {t: i for i, t in enumerate(sorted(with_term))}
+        self.terms = {t: i for i, t in enumerate(sorted({t for w in words for t in w}))}
         postings: list[list[tuple[int, float]]] = [[] for _ in self.terms]
         for item, w in enumerate(words):
-            score = {t: math.log(1 + (len(words) - with_term[t] + 0.5) / (with_term[t] + 0.5))
-                     * n * (K1 + 1) / (n + K1 * (1 - B + B * len(w) / mean))
+            score = {t: math.log(1 + (all_items.count - with_term[t] + 0.5) / (with_term[t] + 0.5))
+                     * n * (K1 + 1) / (n + K1 * (1 - B + B * len(w) / all_items.mean))
                      for t, n in Counter(w).items()}
             own = sum(score.values())
             for t, s in score.items():
@@ -138,27 +152,34 @@ class ItemIndex:
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
-                           text_col: str = "text") -> DataFrame:
+                           text_col: str = "text",
+                           items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """Test items that occur in the documents, one row per document row and item.
 
     ``items`` has ``item_id``, ``question`` and ``answer``; an item without words is ignored, and
     an item without answer needs its question alone. Returns ``id_col``, ``item_id``,
     ``first_word`` (where the passage begins), ``score``, ``question_share`` and ``answer_share``.
-    Null and empty texts hold nothing. Other columns are ignored.
+    Null and empty texts hold nothing. Other columns are ignored. ``items_at_once`` bounds the memory
+    of an index and changes no result.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     schema = (f"{id_col} {kind}, item_id {items.schema['item_id'].dataType.simpleString()}, "
               "first_word long, score double, question_share double, answer_share double")
     names = [part.split()[0] for part in schema.split(", ")]
-    rows = (r for r in items.select("item_id", "question", "answer").toLocalIterator()
-            if plain_words(r.question) or plain_words(r.answer))
+
+    def usable() -> Iterator[tuple]:
+        for row in items.select("item_id", "question", "answer").toLocalIterator():
+            if plain_words(row.question) or plain_words(row.answer):
+                yield tuple(row)
+
+    all_items, rows = ItemStatistics(usable()), usable()
     found = spark.createDataFrame([], schema)
-    while block := list(islice(rows, ITEMS_AT_ONCE)):
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in block]))
+    while block := list(islice(rows, items_at_once)):
+        index = spark.sparkContext.broadcast(ItemIndex(block, all_items))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches):
                 columns = defaultdict(list)
                 at = []
                 for i, text in enumerate(batch.column(1).to_pylist()):

@@ -141,10 +141,13 @@ def test_contamination_finds_planted_items(spark):
         elif i % 7 == 0:  # the question without its answer
             words += rng.choice(items[:30])[1].split()
         docs.append((i, " ".join(words)))
-    found = contamination.contaminated_documents(
-        spark.createDataFrame(docs, "doc_id long, text string"),
-        spark.createDataFrame(items, "item_id long, question string, answer string"))
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == planted
+    frames = (spark.createDataFrame(docs, "doc_id long, text string"),
+              spark.createDataFrame(items, "item_id long, question string, answer string"))
+    found = {tuple(r) for r in contamination.contaminated_documents(*frames).collect()}
+    assert {r[:2] for r in found} == planted
+    # Scores cover all items, however many are searched at once.
+    assert found == {tuple(r) for r in contamination.contaminated_documents(
+        *frames, items_at_once=11).collect()}
 
 
 def test_recurring_templates_are_dropped(spark):
