@@ -10,7 +10,9 @@ ROWS_AT_ONCE = 500
 
 
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose Python objects take little memory."""
+    """The same rows in batches whose Python objects take little memory. As workers outlive their
+    tasks, memory that Arrow holds on to is given back at the end."""
     for batch in batches:
         for at in range(0, len(batch), ROWS_AT_ONCE):
             yield batch.slice(at, ROWS_AT_ONCE)
+    pa.default_memory_pool().release_unused()

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtrace.llm.batches import small_batches
+
 WINDOW = 256
 VECTOR, WIDTHS, FILTERS = 8, (2, 3, 4), 12
 TRAINING_WINDOWS = 6000  # most labelled windows that the network is fitted on
 STEPS, BATCH, RATE = 750, 64, 0.003
-ROWS_AT_ONCE = 200  # texts held as Python objects at a time
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
 
@@ -157,15 +158,13 @@ def predict_languages(docs: DataFrame, network: ByteNetwork | None, id_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
-        for batch in batches:
-            found = [(UNDETERMINED, 0.0)] * len(batch)
-            for start in range(0, len(batch), ROWS_AT_ONCE):
-                texts = batch.column(1).slice(start, ROWS_AT_ONCE).to_pylist()
-                known = [i for i, t in enumerate(texts) if network and t and LETTER.search(t)]
-                if known:
-                    for i, result in zip(known, judge(network, [texts[i] for i in known]),
-                                         strict=True):
-                        found[start + i] = result
+        for batch in small_batches(batches):
+            texts = batch.column(1).to_pylist()
+            found = [(UNDETERMINED, 0.0)] * len(texts)
+            known = [i for i, t in enumerate(texts) if network and t and LETTER.search(t)]
+            if known:
+                for i, result in zip(known, judge(network, [texts[i] for i in known]), strict=True):
+                    found[i] = result
             languages, scores = zip(*found, strict=True) if found else ((), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],

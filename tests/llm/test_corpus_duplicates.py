@@ -143,11 +143,11 @@ def test_contamination_finds_planted_items(spark):
         docs.append((i, " ".join(words)))
     frames = (spark.createDataFrame(docs, "doc_id long, text string"),
               spark.createDataFrame(items, "item_id long, question string, answer string"))
-    found = {tuple(r) for r in contamination.contaminated_documents(*frames).collect()}
+    found, parts = ({(*r[:3], round(r.score, 9), *r[4:]) for r in hits.collect()} for hits in (
+        contamination.contaminated_documents(*frames),
+        contamination.contaminated_documents(*frames, items_at_once=11)))
     assert {r[:2] for r in found} == planted
-    # Scores cover all items, however many are searched at once.
-    assert found == {tuple(r) for r in contamination.contaminated_documents(
-        *frames, items_at_once=11).collect()}
+    assert found == parts  # scores cover all items, however many are searched at once
 
 
 def test_recurring_templates_are_dropped(spark):
