@@ -21,6 +21,7 @@ from roadtrace.llm import (
 from roadtrace.session import materialize
 
 LEAST_LANGUAGE_SCORE = 0.4
+ROWS_A_BATCH = 1_000  # texts that travel to a Python worker at once
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -33,6 +34,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Without labelled documents no language can be told, so only texts without letters go.
     """
+    in_small_batches(spark)
     network = language_id.fit_language_network(docs, F.lit(True))
     found = language_id.predict_languages(docs, network)
     if network is None:
@@ -44,6 +46,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each text, that with the largest id, also among repeated rows."""
+    in_small_batches(spark)
     file, row = "file of the row", "place in the file"
     dropped = exact_duplicates.exact_duplicates(docs).where("not kept").select(
         F.xxhash64("file").alias(file), F.col("row").alias(row))
@@ -54,17 +57,20 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group of near duplicates, that with the smallest id."""
+    in_small_batches(spark)
     return without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold an item of the benchmark."""
+    in_small_batches(spark)
     items = contamination.split_items(spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return without(docs, contamination.contaminated_documents(docs, items))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with whether they decode to its text again."""
+    in_small_batches(spark)
     decoded = bpe.round_trip_texts(docs, bpe.default_tokenizer(queries.BYTE_BPE))
     return decoded.select("doc_id", "n_tokens", "token_ids",
                           F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -79,6 +85,11 @@ STAGES = [
 ]
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Keeps the memory low that Spark and its Python workers need for texts on their way."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_A_BATCH)
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the documents of a data folder."""
     docs = queries.read_documents(spark, data_dir)
