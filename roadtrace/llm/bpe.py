@@ -27,7 +27,7 @@ from roadtrace.llm.batches import small_batches
 from roadtrace.llm.memo import Memo
 
 ENCODED_SCHEMA = "{id} {id_type}, n_tokens long, token_ids binary"
-CACHED = 250_000
+CACHED = 50_000
 
 # The split pattern of byte-level BPE vocabularies, with white space as Unicode defines it.
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
