@@ -27,7 +27,7 @@ from roadtrace.llm.batches import small_batches
 from roadtrace.llm.memo import Memo
 
 ENCODED_SCHEMA = "{id} {id_type}, n_tokens long, token_ids binary"
-CACHED = 50_000
+CACHED = 250_000
 
 # The split pattern of byte-level BPE vocabularies, with white space as Unicode defines it.
 SPACE = r"\t-\r\x20\x85\xa0  -     　"
@@ -160,8 +160,6 @@ def encode_batches(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
              pa.array(ids, pa.binary())], [batch.schema.names[0], "n_tokens", "token_ids"])
-    for memo in bpe.memos:
-        memo.forget()
 
 
 def decode_batches(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

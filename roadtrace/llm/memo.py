@@ -24,11 +24,6 @@ class Memo(dict):
         self[key] = value
         return value
 
-    def forget(self) -> None:
-        """Frees all results. Workers outlive their tasks, so a task calls this as it ends."""
-        self.clear()
-        self.older = {}
-
     def trim(self) -> None:
         if len(self) > self.limit:
             self.older = dict(self)

@@ -11,7 +11,7 @@ import xxhash
 
 from roadtrace.llm.memo import Memo
 
-CACHED = 50_000
+CACHED = 250_000
 
 
 def split_words(text: str | None) -> list[bytes]:
