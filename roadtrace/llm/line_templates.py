@@ -1,23 +1,25 @@
 """Recurring lines: a log-template tree finds lines that differ only in variable fields.
 
 The tree has a fixed depth: a line goes by its number of tokens, then by its leading tokens, to a
-leaf. Tokens with digits are variable from the start. In a leaf, a line joins the first template
-that shares enough of its tokens, and tokens in which they differ become variable. Lines whose
-template occurs in enough documents are boilerplate and are dropped: two for long lines, which don't
-recur by chance, more for short ones. Templates of mostly variable
-tokens, such as rows of numbers, are data and stay.
-
-A leaf that too few documents reach is skipped: none of its templates can recur. A leaf with very
-many different lines is parsed in parts, whose templates are then merged like lines.
+leaf. Tokens with digits are variable from the start. In a leaf, lines that share enough of their
+tokens have one template, in which tokens that differ become variable. Lines whose template occurs
+in enough documents are boilerplate and are dropped: two for long lines, which don't recur by
+chance, more for short ones. Templates of mostly variable tokens, such as rows of numbers, are data
+and stay. A line that recurs word for word is dropped whatever template it has joined.
+
+Similar lines meet by parts of their tokens: if at most a quarter of them differ, and the tokens are
+dealt into more parts than that, one part is the same. Each line is compared with the first line of
+each of its parts only, so a leaf's cost grows with its lines, not with their pairs. A leaf that too
+few documents reach is skipped: none of its templates can recur.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadtrace.llm.graph import components
+from roadtrace.llm.selection import pick
 from roadtrace.session import materialize
 
 LEADING_TOKENS = 3
@@ -25,32 +27,8 @@ SIMILARITY = 0.75
 RECURRING_DOCUMENTS = 6
 LONG_LINE = 50  # tokens; longer lines recur from two documents on
 FIXED = 0.5  # least share of a template's tokens that are the same in all its lines
-LEAF_LINES = 5_000  # different lines of a leaf that one task parses together
 VARIABLE = "<*>"
-
-
-class Leaf:
-    """Templates of lines with one number of tokens."""
-
-    def __init__(self):
-        self.templates: list[np.ndarray] = []
-
-    def add(self, line: str) -> int:
-        """The template that a line joins, or a new one."""
-        tokens = np.array(line.split(" "), object)
-        for i, template in enumerate(self.templates):
-            same = template == tokens
-            if same.sum() >= SIMILARITY * len(tokens):
-                template[~same] = VARIABLE
-                return i
-        self.templates.append(tokens)
-        return len(self.templates) - 1
-
-    def parse(self, lines: list[str]) -> list[str]:
-        """The final template of each line."""
-        joined = [self.add(line) for line in lines]
-        texts = [" ".join(t) for t in self.templates]
-        return [texts[i] for i in joined]
+WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 def least_documents(n_tokens: Column) -> Column:
@@ -58,29 +36,46 @@ def least_documents(n_tokens: Column) -> Column:
     return F.when(n_tokens > LONG_LINE, 2).otherwise(RECURRING_DOCUMENTS)
 
 
-def masked(tokens: Column) -> Column:
-    """Tokens, those with digits variable."""
-    return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
+def tokens_of(line: str) -> Column:
+    """The tokens between a line's spaces, those with digits variable."""
+    return F.array_remove(F.split(F.regexp_replace(line, WITH_DIGIT, VARIABLE), " "), "")
+
 
+def similar_lines(lines: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` between similar lines of a leaf, given as ``leaf``, ``line``, ``tokens``."""
+    parts = F.floor(F.size("tokens") * (1 - SIMILARITY)) + 1
+    dealt = lines.select("leaf", "line", parts.alias("parts"), F.posexplode("tokens")) \
+        .groupBy("leaf", "line", (F.col("pos") % F.col("parts")).alias("part")) \
+        .agg(F.bit_xor(F.xxhash64("pos", "col")).alias("content"))
+    dealt = materialize(dealt, "parts-of-lines")
+    part = ["leaf", "part", "content"]
+    first = dealt.groupBy(part).agg(F.min("line").alias("first"), F.count("*").alias("n")) \
+        .where("n > 1").drop("n")
+    pairs = dealt.join(first, part).where("line <> first").select("line", "first").distinct()
+    same = F.filter(F.zip_with("tokens", "others", lambda x, y: x == y), lambda equal: equal)
+    return pairs.join(lines.select("line", "tokens"), "line") \
+        .join(lines.select(F.col("line").alias("first"), F.col("tokens").alias("others")), "first") \
+        .where(F.size(same) >= SIMILARITY * F.size("tokens")) \
+        .select(F.col("line").alias("a"), F.col("first").alias("b"))
 
-def parse_leaves(lines: DataFrame) -> DataFrame:
-    """``line`` and ``template`` for distinct lines with their ``leaf``."""
-    def parse(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values("line")
-        return pd.DataFrame({"leaf": part["leaf"], "line": part["line"],
-                             "template": Leaf().parse(part["line"].tolist())})
 
-    size = lines.groupBy("leaf").agg(F.ceil(F.count("*") / LEAF_LINES).alias("parts"))
-    parts = materialize(
-        lines.join(size, "leaf")
-        .withColumn("part", F.pmod(F.xxhash64("line"), F.col("parts")))
-        .groupBy("leaf", "part").applyInPandas(parse, "leaf long, line string, template string"),
-        "line-templates")
-    merged = parts.select("leaf", F.col("template").alias("line")).distinct() \
-        .groupBy("leaf").applyInPandas(parse, "leaf long, line string, template string")
-    return parts.join(merged.select("leaf", F.col("line").alias("template"),
-                                    F.col("template").alias("final")), ["leaf", "template"]) \
-        .select("leaf", "line", F.col("final").alias("template"))
+def templates_of(lines: DataFrame) -> DataFrame:
+    """``line``, ``template``, ``merged`` and ``n_tokens`` for every line and each template it has.
+
+    A line is a template of its own (not ``merged``), and shares one with the lines it is linked
+    with. Templates of mostly variable tokens are left out.
+    """
+    n_tokens = F.size("tokens").alias("n_tokens")
+    own = lines.where(F.size(F.array_remove("tokens", VARIABLE)) >= FIXED * F.size("tokens")) \
+        .select("line", F.col("line").alias("template"), F.lit(False).alias("merged"), n_tokens)
+    groups = components(similar_lines(lines)).toDF("line", "template")
+    shared = materialize(lines.join(groups, "line"), "lines-of-templates")
+    fixed = (F.min("col") == F.max("col")) & (F.min("col") != VARIABLE)
+    kept = shared.select("template", F.posexplode("tokens")).groupBy("template", "pos") \
+        .agg(fixed.cast("int").alias("fixed")).groupBy("template") \
+        .agg(F.avg("fixed").alias("fixed")).where(F.col("fixed") >= FIXED)
+    return own.union(shared.join(kept, "template", "left_semi").select(
+        "line", "template", F.lit(True), n_tokens))
 
 
 def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id",
@@ -88,30 +83,30 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id",
     """Every document without its lines of recurring templates.
 
     Returns ``id_col``, ``text``, ``n_lines`` and ``n_dropped``. Lines end at line feeds, tokens
-    at spaces; blank lines stay. A null text counts as empty, with one blank line. Equal texts count as documents
-    of their own. One row per input row, repeated rows and null ids too. Other columns are ignored.
+    at spaces; blank lines stay. A null text counts as empty, with one blank line. Equal texts count
+    as documents of their own. Lines of any length are compared whole. One row per input row,
+    repeated rows and null ids too; an empty table gives an empty one. Other columns are ignored.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
                        F.split(text, "\n").alias("lines"))
     lines = rows.select("row", F.posexplode("lines").alias("nr", "line")) \
-        .select("row", "nr", F.array_remove(F.split("line", " "), "").alias("tokens")) \
-        .where(F.size("tokens") > 0).withColumn("leaf", F.xxhash64(
-            F.size("tokens"), masked(F.slice("tokens", 1, LEADING_TOKENS))))
-    shared = lines.select("leaf", F.size("tokens").alias("n_tokens"), "row").distinct() \
+        .select("row", "nr", tokens_of("line").alias("tokens")).where(F.size("tokens") > 0) \
+        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)))
+    reached = lines.select("leaf", F.size("tokens").alias("n_tokens"), "row").distinct() \
         .groupBy("leaf", "n_tokens").agg(F.count("*").alias("n")) \
         .where(F.col("n") >= least_documents(F.col("n_tokens"))).select("leaf")
-    likely = materialize(lines.join(shared, "leaf", "left_semi").select(
-        "row", "nr", "leaf", F.array_join(masked(F.col("tokens")), " ").alias("line")),
-        "likely-lines")
-    templates = materialize(parse_leaves(likely.select("leaf", "line").distinct()), "templates")
-    tokens = F.split("template", " ")
-    templates = templates.where(
-        F.size(F.array_remove(tokens, VARIABLE)) >= FIXED * F.size(tokens))
-    found = likely.join(templates, ["leaf", "line"]).select("row", "nr", "leaf", "template")
-    recurring = found.select("leaf", "template", "row").distinct().groupBy("leaf", "template") \
-        .agg(F.count("*").alias("n")).where(F.col("n") >= least_documents(F.size(tokens)))
-    dropped = found.join(recurring, ["leaf", "template"], "left_semi") \
+    likely = materialize(pick(lines, reached, "left_semi").select(
+        "row", "nr", "leaf", F.xxhash64("tokens").alias("line"),
+        F.array_join("tokens", " ").alias("text")), "likely-lines")
+    different = materialize(likely.select("leaf", "line", "text").distinct().select(
+        "leaf", "line", F.split("text", " ").alias("tokens")), "different-lines")
+    found = likely.select("row", "nr", "line").join(templates_of(different), "line")
+    found = materialize(found.drop("line"), "lines-with-templates")
+    template = ["template", "merged", "n_tokens"]
+    recurring = found.select("row", *template).distinct().groupBy(template) \
+        .agg(F.count("*").alias("n")).where(F.col("n") >= least_documents(F.col("n_tokens")))
+    dropped = found.join(recurring, template, "left_semi") \
         .groupBy("row").agg(F.collect_set("nr").alias("dropped"))
     gone = F.coalesce("dropped", F.array().cast("array<int>"))
     return rows.join(dropped, "row", "left").select(

@@ -170,3 +170,61 @@ def test_long_lines_recur_from_two_documents_on(spark):
     found = {r.doc_id: r.text for r in line_templates.drop_recurring_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {0: f"0\n{short}", 1: f"1\n{short}", 2: short}
+
+
+def plain_recurring_lines(texts):
+    """Numbers of the lines to drop from each text, all pairs of lines compared."""
+    def tokens(line):
+        return tuple("<*>" if any(c.isdigit() for c in t) else t for t in line.split(" ") if t)
+
+    places = {}
+    for i, text in enumerate(texts):
+        for nr, line in enumerate((text or "").split("\n")):
+            places.setdefault(tokens(line), []).append((i, nr))
+    places.pop((), None)
+    group = {line: {line} for line in places}
+    for a in places:
+        for b in places:
+            if len(a) == len(b) and a[:3] == b[:3] and group[a] is not group[b] \
+                    and sum(map(str.__eq__, a, b)) >= 0.75 * len(a):
+                group[a] |= group[b]
+                for line in group[b]:
+                    group[line] = group[a]
+    dropped = [set() for _ in texts]
+    for lines in [*({line} for line in places), *group.values()]:
+        where = [p for line in lines for p in places[line]]
+        columns = list(zip(*lines, strict=True))
+        fixed = sum(len(set(c)) == 1 and c[0] != "<*>" for c in columns)
+        if fixed >= 0.5 * len(columns) and len({i for i, _ in where}) >= (2 if len(columns) > 50 else 6):
+            for i, nr in where:
+                dropped[i].add(nr)
+    return dropped
+
+
+def test_recurring_lines_equal_comparison_of_all_pairs(spark):
+    # Invented lines of few forms, in which some words vary, and very long ones.
+    rng = random.Random(8)
+    forms = [[w.replace("w", "v") for w in rng.sample(WORDS, n)]
+             for n in (1, 2, 4, 5, 8, 9, 12, 20, 51, 60, 3000)]
+    forms = [["".join(chr(97 + int(c)) for c in w[1:]) for w in form] for form in forms]
+
+    def line():
+        words = list(rng.choice(forms))
+        for i in range(3, len(words)):
+            if rng.random() < 0.08:
+                words[i] = rng.choice(["red", "green", "7", "x1", "blue"])
+        return "  ".join(words) if rng.random() < 0.1 else " ".join(words)
+
+    texts = ["\n".join(line() for _ in range(rng.randrange(4))) for _ in range(60)]
+    texts += [None, "", "1 2 3 4", *["5 6 7 8"] * 8]
+    found = {r.doc_id: r for r in line_templates.drop_recurring_lines(spark.createDataFrame(
+        [(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, line string")).collect()}
+    for i, gone in enumerate(plain_recurring_lines(texts)):
+        lines = (texts[i] or "").split("\n")
+        assert found[i].text == "\n".join(t for nr, t in enumerate(lines) if nr not in gone)
+        assert (found[i].n_lines, found[i].n_dropped) == (len(lines), len(gone))
+
+
+def test_recurring_lines_of_empty_table(spark):
+    assert line_templates.drop_recurring_lines(
+        spark.createDataFrame([], "doc_id long, text string")).count() == 0
