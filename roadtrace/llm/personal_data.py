@@ -1,7 +1,8 @@
 """Personal data in texts: patterns, and the terms around them that give them away.
 
 Four kinds of identifiers are found by pattern: e-mail and IP addresses, card and phone numbers.
-Each distinct identifier is a protected entity. A word discloses it if seeing the word tells nearly
+Each distinct identifier is a protected entity, and so are the domain and the names in an e-mail
+address, which recur where whole addresses don't. A word discloses it if seeing the word tells nearly
 as much as seeing the entity. Over all documents, the pointwise mutual information of word and
 entity is compared with the entity's own information: the ratio is near 1 for a word that occurs
 exactly in the entity's documents. One of the documents they share is left out of the count, so a
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtrace.llm.near_duplicates import near_duplicates
+from roadtrace.llm.graph import components
 from roadtrace.session import materialize
 
 # Where a match may begin: not inside a run of its first characters, unless a match has just ended.
@@ -30,7 +31,11 @@ KINDS = [*PATTERNS, "term"]
 # A word between spaces or punctuation, not a part of an address or a path.
 TERM = (r"(?<![^\s\"'(\[“‘«，。、：；！？（「『《])\p{L}[\p{L}\p{M}]*+(?:['’-]\p{L}[\p{L}\p{M}]*+)*+"
         r"(?=[”’»，。、：；！？）」』》]|[\"')\],.;:!?]*+(?:\s|$))")
+NAME = "[a-z]{3,}"  # in the part of an e-mail address before the domain
 DISCLOSURE = 0.8
+SHINGLE_WORDS = 5
+COPY_SIMILARITY = 0.75  # of shingles, from which on texts are near copies
+BANDS, HASHES_A_BAND = 16, 4  # near copies share a band but for one pair in 400
 BROADCAST_TERMS = 200_000  # candidate terms; beyond, they are shuffled
 
 
@@ -102,27 +107,85 @@ def places_of_terms(texts: DataFrame) -> DataFrame:
         "end")
 
 
+def shingles(text: str) -> Column:
+    """Hashes of a text's distinct five-word runs; fewer words are one run."""
+    words = F.split(F.lower(F.trim(text)), r"\s+")
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(
+        F.slice(words, i, SHINGLE_WORDS))))
+
+
+def sources_of(texts: DataFrame) -> DataFrame:
+    """``row`` and ``source`` of (row, text) rows: near copies have one source.
+
+    Texts meet in bands of minimum hashes, where each is compared with the first only.
+    """
+    runs = materialize(texts.select("row", shingles("text").alias("runs")), "shingles")
+
+    def least(seed: int) -> Column:
+        return F.array_min(F.transform("runs", lambda run: F.xxhash64(run, F.lit(seed))))
+
+    bands = F.array(*(F.xxhash64(*(least(band * HASHES_A_BAND + i) for i in range(HASHES_A_BAND)))
+                      for band in range(BANDS)))
+    bands = materialize(runs.select("row", F.posexplode(bands).alias("band", "content")), "bands")
+    first = bands.groupBy("band", "content").agg(
+        F.min("row").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pairs = bands.join(first, ["band", "content"]).where("row <> first") \
+        .select("row", "first").distinct()
+    copies = pairs.join(runs, "row") \
+        .join(runs.select(F.col("row").alias("first"), F.col("runs").alias("others")), "first") \
+        .where(F.size(F.array_intersect("runs", "others"))
+               >= COPY_SIMILARITY * F.size(F.array_union("runs", "others")))
+    groups = components(copies.select("row", "first")).toDF("row", "source")
+    return texts.select("row").join(groups, "row", "left") \
+        .select("row", F.coalesce("source", "row").alias("source"))
+
+
+def entities_of(identifiers: DataFrame) -> DataFrame:
+    """``row`` and ``entity``: valid identifiers, and the domains and names of e-mail addresses."""
+    address = F.when(F.col("kind") == KINDS.index("email"), F.col("entity"))
+    names = F.regexp_extract_all(F.substring_index(address, "@", 1), F.lit(NAME), F.lit(0))
+    parts = F.concat(F.array(F.concat(F.lit("@"), F.substring_index(address, "@", -1))), names)
+    return identifiers.where("valid").select("row", F.explode(F.concat(
+        F.array("entity"), F.coalesce(parts, F.array().cast("array<string>")))).alias("entity")) \
+        .distinct()
+
+
+def by_sources(rows: DataFrame, item: str, group: str) -> DataFrame:
+    """Groups of items that have the same sources, two or more: ``item``, ``group``, ``n_sources``.
+
+    A page that lists many entities and words is so paired by group, not by item.
+    """
+    marks = [F.bit_xor(F.xxhash64("source", F.lit(seed))) for seed in (0, 1)]
+    return rows.select("source", item).distinct().groupBy(item).agg(
+        F.count("*").alias("n_sources"), marks[0].alias("a"), marks[1].alias("b")) \
+        .where("n_sources > 1").select(item, F.xxhash64("n_sources", "a", "b").alias(group),
+                                       "n_sources")
+
+
 def disclosing_terms(docs: DataFrame, identifiers: DataFrame) -> DataFrame:
     """Spans of terms that disclose an entity of their document: ``row``, ``start``, ``end``."""
-    found = identifiers.where("valid").select("row", "entity").distinct()
+    found = entities_of(identifiers)
     repeated = found.groupBy("entity").agg(F.count("*").alias("n")).where("n > 1")
     found = materialize(found.join(repeated, "entity", "left_semi"), "repeated-entities")
     texts = materialize(identifiers.where("text is not null").select("row", "text").join(
         found.select("row").distinct(), "row", "left_semi"), "texts-of-entities")
-    # Near copies are one source.
-    sources = materialize(near_duplicates(texts, "row").select(
-        "row", F.col("component_id").alias("source")), "sources")
+    sources = materialize(sources_of(texts), "sources")
     entities = found.join(sources, "row")
-    with_entity = entities.groupBy("entity").agg(F.count_distinct("source").alias("with_entity")) \
-        .where("with_entity > 1")
+    entities = materialize(entities.join(by_sources(entities, "entity", "entities"), "entity")
+                           .select("row", "source", "entities",
+                                   F.col("n_sources").alias("with_entity")).distinct(),
+                           "groups-of-entities")
     terms = materialize(texts.select("row", F.explode(terms_in("text")).alias("term"))
                         .join(sources, "row"), "terms-of-sources")
+    alike = materialize(by_sources(terms, "term", "terms").drop("n_sources"), "groups-of-terms")
     both = materialize(
-        entities.join(with_entity, "entity", "left_semi").select("row", "entity")
-        .join(terms, "row").groupBy("entity", "term")
-        .agg(F.count_distinct("source").alias("with_both")).where("with_both > 1"),
-        "candidate-terms")
-    candidates = both.select("term").distinct()
+        entities.select("source", "entities", "with_entity").distinct()
+        .join(terms.join(alike, "term").select("source", "terms").distinct(), "source")
+        .groupBy("entities", "with_entity", "terms").agg(F.count("*").alias("with_both"))
+        .where("with_both > 1"), "candidate-groups")
+    candidates = materialize(alike.join(both.select("terms").distinct(), "terms", "left_semi")
+                             .select("term"), "candidate-terms")
     if candidates.count() <= BROADCAST_TERMS:
         candidates = F.broadcast(candidates)
     copies = F.count("*") - F.count_distinct("source")
@@ -133,32 +196,36 @@ def disclosing_terms(docs: DataFrame, identifiers: DataFrame) -> DataFrame:
     n = docs.count() - sources.agg(copies).first()[0]
     information = F.log(F.lit(n) / F.col("with_entity"))
     shared = F.log(F.lit(n) * (F.col("with_both") - 1) / F.col("with_term") / F.col("with_entity"))
-    disclosing = both.join(with_entity, "entity").join(with_term, "term") \
-        .where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term")
-    marked = materialize(found.join(disclosing, "entity").select("row", "term").distinct(),
-                         "disclosing-terms")
+    disclosing = both.join(alike, "terms").join(materialize(with_term, "frequencies"), "term") \
+        .where((information > 0) & (shared >= DISCLOSURE * information)).select("entities", "term")
+    marked = materialize(terms.select("row", "term").join(disclosing, "term")
+                         .join(entities, ["row", "entities"], "left_semi")
+                         .select("row", "term").distinct(), "disclosing-terms")
     return places_of_terms(texts.join(marked.select("row").distinct(), "row", "left_semi")) \
         .join(marked, ["row", "term"], "left_semi").select("row", "start", "end")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
-    """``id_col`` and ``spans`` of every document, whole texts searched.
+    """``id_col``, ``spans`` and ``sanitised`` of every document, whole texts searched.
 
     A span has ``start`` and ``end`` in code points, the end not included, and ``kind``, an index
-    of ``KINDS``; spans are in order of start, then kind. A null or empty text has none. One row
-    per input row, repeated rows and null ids too. Other columns are ignored.
+    of ``KINDS``; spans are in order of start, then kind. A null or empty text has none.
+    ``sanitised`` is the text without them, null where there are none. One row per input row,
+    repeated rows and null ids too; an empty table gives an empty one. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     identifiers = materialize(find_identifiers(docs), "identifiers")
     terms = disclosing_terms(docs, identifiers).select(
         F.lit(None).cast(docs.schema["id"].dataType).alias("id"), "row",
-        F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end").alias("span"))
+        F.struct("start", F.lit(KINDS.index("term")).alias("kind"), "end").alias("span"),
+        F.lit(None).cast("string").alias("text"))
     base = identifiers.select("id", "row", F.when(
-        F.col("valid"), F.struct("start", "kind", "end")).alias("span"))
+        F.col("valid"), F.struct("start", "kind", "end")).alias("span"), "text")
     return base.unionByName(terms).groupBy("row").agg(
-        F.max("id").alias(id_col), F.sort_array(F.collect_list("span")).alias("spans")) \
-        .select(id_col, "spans")
+        F.max("id").alias(id_col), F.sort_array(F.collect_list("span")).alias("spans"),
+        F.get(F.collect_list("text"), F.lit(0)).alias("text")) \
+        .select(id_col, "spans", sanitise(F.col("text"), F.col("spans")).alias("sanitised"))
 
 
 def sanitise(text: Column, spans: Column) -> Column:

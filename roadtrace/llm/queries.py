@@ -102,7 +102,7 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in every document: counts by kind and the spans in text form."""
+    """Personal data in every document: counts by kind, spans, and a digest of the text without."""
     found = personal_data.find_personal_data(read_documents(spark, data_dir))
     kinds = F.array(*map(F.lit, personal_data.KINDS))
     base = len(personal_data.PATTERNS)
@@ -119,7 +119,8 @@ def find_private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *map(count, personal_data.PATTERNS),
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] < base)), 256).alias("base_sha256"),
-        listed(F.col("spans")).alias("spans"))
+        listed(F.col("spans")).alias("spans"),
+        F.sha2("sanitised", 256).alias("sanitised_sha256"))
 
 
 def group_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

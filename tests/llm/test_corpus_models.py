@@ -158,3 +158,61 @@ def test_tree_spells_every_word_and_keeps_rare_contexts(spark, monkeypatch, held
 
 def test_language_model_of_empty_table(languages):
     assert suffix_tree_lm.score_texts(languages.where("false"), F.lit(True)).count() == 0
+
+
+def test_disclosing_terms_equal_plain_ratios(spark):
+    # Invented notes of made-up people; a fifth are repeated with one word changed.
+    rng = random.Random(12)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(250)]
+    texts = []
+    for i in range(150):
+        body = rng.choices(words, k=40)
+        if i % 3 == 0:
+            name = rng.choice(["ann", "bob", "li"])
+            body[20:20] = [f"{name}.{rng.randrange(9)}@x{rng.randrange(4)}.org"]
+            body[5:5] = [f"of{name}"] * (rng.random() < 0.9)
+        texts.append(" ".join(body))
+    copies = [t.rsplit(" ", 1)[0] + " changed" for t in texts[::5]]
+    source = {**{i: i for i in range(150)}, **{150 + i: 5 * i for i in range(len(copies))}}
+    texts += copies
+
+    holders, terms = {}, {}
+    for i, text in enumerate(texts):
+        for word in text.split(" "):
+            if "@" in word:
+                name, domain = word.split("@")
+                for entity in (word, "@" + domain, *re.findall("[a-z]{3,}", name)):
+                    holders.setdefault(entity, set()).add(i)
+            else:
+                terms.setdefault(word, set()).add(i)
+    listed = set().union(*(h for h in holders.values() if len(h) > 1))
+    spare = len(listed) - len({source[i] for i in listed})  # near copies beyond the first
+    expected = {i: set() for i in range(len(texts))}
+    for held in holders.values():
+        entity = {source[i] for i in held}
+        for term, where in terms.items():
+            both = len({source[i] for i in held & where})
+            if len(held) < 2 or both < 2:
+                continue
+            n_term = len(where) - len(where & listed) + len({source[i] for i in where & listed})
+            n = len(texts) - spare
+            if math.log(n * (both - 1) / n_term / len(entity)) >= 0.8 * math.log(n / len(entity)):
+                for i in held & where:
+                    expected[i].add(term)
+    assert any(expected.values())
+    found = personal_data.find_personal_data(spark.createDataFrame(
+        [*enumerate(texts)], "doc_id long, text string")).collect()
+    for row in found:
+        text = texts[row.doc_id]
+        assert {text[s.start:s.end] for s in row.spans if s.kind == 4} == expected[row.doc_id]
+        if not row.spans:
+            assert row.sanitised is None
+        else:
+            gone = [text[s.start:s.end] for s in row.spans]
+            assert row.sanitised.split() == ["[email]" if "@" in w else w for w in text.split()
+                                             if "@" in w or w not in gone]
+
+
+def test_personal_data_of_empty_table(spark):
+    assert personal_data.find_personal_data(
+        spark.createDataFrame([], "doc_id long, text string")).count() == 0
