@@ -28,7 +28,6 @@ RECURRING_DOCUMENTS = 6
 LONG_LINE = 50  # tokens; longer lines recur from two documents on
 FIXED = 0.5  # least share of a template's tokens that are the same in all its lines
 VARIABLE = "<*>"
-WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
 
 def least_documents(n_tokens: Column) -> Column:
@@ -37,8 +36,13 @@ def least_documents(n_tokens: Column) -> Column:
 
 
 def tokens_of(line: str) -> Column:
-    """The tokens between a line's spaces, those with digits variable."""
-    return F.array_remove(F.split(F.regexp_replace(line, WITH_DIGIT, VARIABLE), " "), "")
+    """The tokens between a line's spaces."""
+    return F.array_remove(F.split(line, " "), "")
+
+
+def masked(tokens: Column) -> Column:
+    """Tokens, those with digits variable."""
+    return F.transform(tokens, lambda t: F.when(t.rlike("[0-9]"), VARIABLE).otherwise(t))
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -90,15 +94,18 @@ def drop_recurring_lines(docs: DataFrame, id_col: str = "doc_id",
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
                        F.split(text, "\n").alias("lines"))
+    tokens = tokens_of("line")
+    # Tokens are masked only where they are needed: the leading ones, and lines that may recur.
     lines = rows.select("row", F.posexplode("lines").alias("nr", "line")) \
-        .select("row", "nr", tokens_of("line").alias("tokens")).where(F.size("tokens") > 0) \
-        .withColumn("leaf", F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)))
-    reached = lines.select("leaf", F.size("tokens").alias("n_tokens"), "row").distinct() \
+        .where(F.trim("line") != "").select("row", "nr", "line", F.size(tokens).alias("n_tokens"),
+                                            F.slice(tokens, 1, LEADING_TOKENS).alias("leading")) \
+        .withColumn("leaf", F.xxhash64("n_tokens", masked(F.col("leading"))))
+    reached = lines.select("leaf", "n_tokens", "row").distinct() \
         .groupBy("leaf", "n_tokens").agg(F.count("*").alias("n")) \
         .where(F.col("n") >= least_documents(F.col("n_tokens"))).select("leaf")
-    likely = materialize(pick(lines, reached, "left_semi").select(
-        "row", "nr", "leaf", F.xxhash64("tokens").alias("line"),
-        F.array_join("tokens", " ").alias("text")), "likely-lines")
+    likely = pick(lines.select("row", "nr", "leaf", "line"), reached, "left_semi").select(
+        "row", "nr", "leaf", F.array_join(masked(tokens), " ").alias("text"))
+    likely = materialize(likely.withColumn("line", F.xxhash64("text")), "likely-lines")
     different = materialize(likely.select("leaf", "line", "text").distinct().select(
         "leaf", "line", F.split("text", " ").alias("tokens")), "different-lines")
     found = likely.select("row", "nr", "line").join(templates_of(different), "line")
