@@ -14,6 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadtrace.functions.timeparse import parse_instant
+from roadtrace.operators.concurrency import concurrent_intervals
 from roadtrace.operators.percentiles import exact_percentiles
 from roadtrace.operators.points import POINT_KEY, TRIP_KEY, assign_dense_ids
 from roadtrace.operators.routes import CHANGE_COST, cheapest_roads
@@ -342,3 +344,13 @@ def road_hourly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.avg("leg_speed").alias("mean_speed"))
     return means.join(exact_percentiles(legs, keys, "leg_speed",
                                         {"p15": 0.15, "p50": 0.5, "p85": 0.85}), keys)
+
+
+def concurrent_trips_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many trips of each vehicle id run at the same time: an id that several vehicles share
+    shows trips that overlap. A trip lasts from its first to its last fix that has a time."""
+    fixes = common.raw_history(spark, data_dir).select(
+        "entity_id", TRIP_KEY, parse_instant(F.col("time")).alias("time")).where("time is not null")
+    trips = fixes.groupBy("entity_id", TRIP_KEY).agg(F.min("time").alias("start"),
+                                                     F.max("time").alias("end"))
+    return concurrent_intervals(trips, "entity_id").withColumnRenamed("n_intervals", "n_trips")
