@@ -155,7 +155,7 @@ def read_spec(spark: SparkSession, tokenizer_file: str) -> Broadcast:
 
 def encode_batches(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(id, text) rows as (id, n_tokens, token_ids)."""
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, *bpe.memos):
         ids = [bpe.encode(t) if t else b"" for t in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array([len(x) // 4 for x in ids], pa.int64()),
@@ -164,7 +164,7 @@ def encode_batches(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[
 
 def decode_batches(bpe: ByteBpe, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Adds ``decoded`` to the rows of :func:`encode_batches`."""
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, *bpe.memos):
         texts = [bpe.decode(x) if x else "" for x in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])

@@ -28,3 +28,19 @@ class Memo(dict):
         if len(self) > self.limit:
             self.older = dict(self)
             self.clear()
+
+    def forget(self) -> None:
+        self.older = {}
+        self.clear()
+
+
+_IN_USE: list[Memo] = []
+
+
+def hold_only(*memos: Memo) -> None:
+    """Frees what earlier tasks of this worker remembered in other memos, as a worker outlives its
+    tasks and jobs of different kinds follow each other."""
+    for memo in _IN_USE:
+        if all(memo is not m for m in memos):
+            memo.forget()
+    _IN_USE[:] = memos

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from roadtrace.llm.batches import small_batches
 from roadtrace.llm.graph import components
 from roadtrace.llm.selection import pick
-from roadtrace.llm.words import hash_words, split_words
+from roadtrace.llm.words import WORD_HASHES, hash_words, split_words
 from roadtrace.session import materialize
 
 SHINGLE_WORDS = 5
@@ -112,7 +112,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
     tags = np.arange(BANDS, dtype=np.int64) << (8 * ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, WORD_HASHES):
             sizes, digests, registers, bands = [], [], [], []
             for text in batch.column(1).to_pylist():
                 shingles = shingle_hashes(text)
@@ -131,7 +131,7 @@ def sketch_documents(docs: DataFrame) -> DataFrame:
 def full_sets(docs: DataFrame) -> DataFrame:
     """``id`` and ``shingles``, the whole set of hashes, of (id, text) rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, WORD_HASHES):
             sets = [shingle_hashes(t).view(np.int64) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
