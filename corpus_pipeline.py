@@ -21,7 +21,7 @@ from roadtrace.llm import (
 from roadtrace.session import materialize
 
 LEAST_LANGUAGE_SCORE = 0.4
-ROWS_A_BATCH = 1_000  # texts that travel to a Python worker at once
+ROWS_A_BATCH, BYTES_A_BATCH = 1_000, "4m"  # texts that travel to a Python worker at once
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -88,6 +88,7 @@ STAGES = [
 def in_small_batches(spark: SparkSession) -> None:
     """Keeps the memory low that Spark and its Python workers need for texts on their way."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_A_BATCH)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_A_BATCH)
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
