@@ -20,6 +20,8 @@ STATE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Else each partition of the state reserves some megabytes of disk, however little it holds.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Else executors keep the state open, and its memory, long after the stream has ended.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 BATCH_BYTES = 16 << 30  # digests taken in by one micro-batch
 BROADCAST_DIGESTS = 200_000  # repeated digests of about 100 bytes; beyond, they are shuffled
