@@ -109,10 +109,13 @@ def places_of_terms(texts: DataFrame) -> DataFrame:
 
 def shingles(text: str) -> Column:
     """Hashes of a text's distinct five-word runs; fewer words are one run."""
+    def runs(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE_WORDS)))
+
+    # The words are an element of an array, so that the text is split once and not for each run.
     words = F.split(F.lower(F.trim(text)), r"\s+")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(
-        F.slice(words, i, SHINGLE_WORDS))))
+    return F.array_distinct(F.flatten(F.transform(F.array(words), runs)))
 
 
 def sources_of(texts: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -216,3 +217,13 @@ def test_disclosing_terms_equal_plain_ratios(spark):
 def test_personal_data_of_empty_table(spark):
     assert personal_data.find_personal_data(
         spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shingles_of_a_long_text(spark):
+    """Each text is split once: splitting it for each of 40,000 runs would take minutes."""
+    start = time.monotonic()
+    sizes = spark.range(1).select(F.concat_ws(" ", F.sequence(F.lit(1), F.lit(40_000))).alias("text")) \
+        .union(spark.createDataFrame([("one two",), ("",)], "text string")) \
+        .select(F.size(personal_data.shingles("text"))).collect()
+    assert [r[0] for r in sizes] == [39_996, 1, 1]
+    assert time.monotonic() - start < 30
