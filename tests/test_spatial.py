@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from roadtrace.operators.spatial import (RoadIndex, decode_roads, nearest_road, nearest_tiles,
                                          tile_tree)
@@ -159,3 +160,20 @@ def test_composite_key(spark):
     out = nearest_road(df, road_frame(spark, roads), key=("trajectory_id", "time")).collect()
     got = sorted((r.trajectory_id, r.time.second, r.matched_road_id) for r in out)
     assert got == [(7, 0, 1), (7, 1, 2), (8, 0, 1)]
+
+
+@pytest.mark.parametrize("by", ["geometry", "bbox"])
+def test_points_stay_single_rows_in_a_crowded_cell(spark, by):
+    """A point is joined to one list of roads, not to a row for each of them."""
+    roads = [(i, [(0.0001, i * 1e-6), (0.0009, i * 1e-6)]) for i in range(1, 400)]
+    index = RoadIndex(road_frame(spark, roads), by)
+    pts = [(i, 0.0005, i * 1e-5 + 2e-7) for i in range(40)]
+    df = spark.createDataFrame(pts, "point_id long, lon double, lat double")
+    for rows in (500_000, 0):  # lists that are broadcast, and lists that are shuffled
+        joined = index.with_cell_lists(df, {"_px": F.col("lon"), "_py": F.col("lat")}, 0, rows)
+        assert joined.count() == len(pts)
+        assert joined.select(F.min(F.size("shapes"))).first()[0] == len(roads)
+        got = nearest_road(df, index, by=by, broadcast_rows=rows, measures=())
+        assert got.columns == ["point_id", "lon", "lat", "matched_road_id"]
+        assert {r[0]: r[3] for r in got.collect()} == \
+            {p: best[1] for p, best in brute_force(pts, roads, by).items()}
