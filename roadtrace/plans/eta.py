@@ -68,7 +68,7 @@ def speed_model_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_leg_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted speed of every matched history point whose road features are complete."""
-    history = materialize(common.matched_history(spark, data_dir), "matched-history")
+    history = common.matched_history(spark, data_dir)
     model, _, _, _ = speed_model(spark, data_dir, history)
     matched = attach_road_attributes(history, common.roads(spark, data_dir))
     return predict_speed(model, matched).where(F.col("predicted_speed").isNotNull()) \
@@ -137,8 +137,7 @@ def matched_and_completed(spark: SparkSession, data_dir: str, road_index: RoadIn
     with ThreadPoolExecutor(1) as pool:
         completed = None if road_table is not None else \
             pool.submit(completed_roads, spark, data_dir)
-        history = materialize(common.matched_history(spark, data_dir, road_index),
-                              "matched-history")
+        history = common.matched_history(spark, data_dir, road_index)
         return history, road_table if completed is None else completed.result()
 
 
@@ -154,7 +153,7 @@ def estimate_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None =
     model, test, n_train, mean = speed_model(spark, data_dir, history, completed)
     write_table(_holdout_errors(model, test, n_train, mean), os.path.join(out, "speed_holdout"))
     routes = eta_route_points(common.raw_eta(spark, data_dir))
-    matched = common.match_points(routes, road_index)
+    matched = common.match_points(routes, road_index, measures=())
     scored = predict_speed(model, attach_road_attributes(matched, completed))
     speed = F.coalesce(F.col("predicted_speed"), F.lit(float(mean)))
     filled = _arrival_times(_route_legs(scored), speed).select(*ETA_COLUMNS)
