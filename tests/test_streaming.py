@@ -99,6 +99,19 @@ def test_late_fixes_across_batches_and_restarts(spark, tmp_path):
     assert stream_late_fix_report(spark, data, out_dir=out).count() == 2
 
 
+def test_late_fixes_of_trips_that_share_a_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadtrace.streaming.late.TRIP_GROUPS", 1)
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    write_batch(spark, data, "part=0", feed_rows([0, 1, 2], trip=1, minutes={0: 50, 1: 40, 2: 60})
+                + feed_rows([3, 4], trip=2, minutes={3: 5, 4: 6}))
+    stream_late_fix_report(spark, data, out_dir=out)
+    write_batch(spark, data, "part=1", feed_rows([5], trip=2, minutes={5: 4})
+                + feed_rows([6], trip=3, minutes={6: 0}) + feed_rows([7], trip=1, minutes={7: 70}))
+    rows = stream_late_fix_report(spark, data, out_dir=out).collect()
+    assert sorted((r.point_id, r.trajectory_id, r.delay_s, r.batch_id) for r in rows) == \
+        [(1, 1, 600.0, 0), (5, 2, 120.0, 1)]
+
+
 def test_late_fixes_without_rows(spark, tmp_path):
     data = str(tmp_path / "data")
     write_batch(spark, data, "part=0", [])
