@@ -177,3 +177,31 @@ def test_points_stay_single_rows_in_a_crowded_cell(spark, by):
         assert got.columns == ["point_id", "lon", "lat", "matched_road_id"]
         assert {r[0]: r[3] for r in got.collect()} == \
             {p: best[1] for p, best in brute_force(pts, roads, by).items()}
+
+
+@pytest.fixture
+def no_small_broadcasts(spark):
+    """Small tables are joined as large ones are."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("by", ["geometry", "bbox"])
+def test_copies_meet_the_lists_in_one_shuffle(spark, by, no_small_broadcasts):
+    """Copies of a point need no shuffle of their own, and only what is asked for is carried."""
+    roads = random_network(np.random.default_rng(3))
+    index = RoadIndex(road_frame(spark, roads), by)
+    # The last two are far from every road.
+    pts = [(i, i * 0.002, 0.03 - i * 0.001) for i in range(20)] + [(20, 3.0, 4.0), (21, -2.0, 0.5)]
+    df = spark.createDataFrame(pts * 3, "point_id long, lon double, lat double").repartition(5)
+    want = sorted((p, best[1]) for p, best in brute_force(pts, roads, by).items())
+    for rows in (500_000, 0):  # lists that are broadcast, and lists that are shuffled
+        joined = index.with_cell_lists(df, {"_px": F.col("lon"), "_py": F.col("lat")}, 0, rows,
+                                       once=("point_id",))
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == (1 if rows else 2)  # points, lists
+        got = nearest_road(df, index, by=by, broadcast_rows=rows, measures=(), carry=("point_id",),
+                           copies=True)
+        assert got.columns == ["point_id", "matched_road_id"]
+        assert sorted(map(tuple, got.collect())) == want
