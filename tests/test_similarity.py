@@ -3,7 +3,7 @@
 import numpy as np
 
 from roadtrace.operators.percentiles import exact_percentiles
-from roadtrace.operators.similarity import most_similar
+from roadtrace.operators.similarity import _compared, most_similar
 
 
 def brute_force(sets):
@@ -40,6 +40,14 @@ def test_runs_of_neighbouring_roads(spark):
     check(spark, {a: set(range(int(s), int(s + rng.integers(1, 25)))) for a, s in enumerate(starts)})
 
 
+def test_two_sets_are_compared_once_for_both(spark):
+    sets = spark.createDataFrame([(1, [1, 2, 3], True), (2, [2, 3, 4], True), (3, [3], False)],
+                                 "key long, items array<long>, alone boolean")
+    found = _compared(spark.createDataFrame([(1, 2), (3, 1)], "a long, b long"), sets)
+    assert sorted((r.a, r.b, r.n_shared, r.similarity) for r in found.collect()) == \
+        [(1, 2, 2, 0.5), (1, 3, 1, 1 / 3), (2, 1, 2, 0.5)]
+
+
 def test_percentiles_by_rank(spark):
     rng = np.random.default_rng(10)
     groups = {"busy": np.concatenate([np.zeros(500), rng.lognormal(-6, 2, 3000)]), "one": [0.25],
