@@ -205,3 +205,15 @@ def test_copies_meet_the_lists_in_one_shuffle(spark, by, no_small_broadcasts):
                            copies=True)
         assert got.columns == ["point_id", "matched_road_id"]
         assert sorted(map(tuple, got.collect())) == want
+
+
+def test_points_and_long_lists_are_joined_without_sorting(spark):
+    roads = random_network(np.random.default_rng(5))
+    index = RoadIndex(road_frame(spark, roads))
+    points = spark.range(50).select("id", (F.col("id") / 1000).alias("x"), F.lit(0.02).alias("y"))
+    position = {"_px": F.col("x"), "_py": F.col("y")}
+    for once in ((), ("id",)):
+        joined = index.with_cell_lists(points.union(points), position, 0, 0, once)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "Sort" not in plan
+        assert joined.count() == (50 if once else 100)
