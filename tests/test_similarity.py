@@ -1,6 +1,7 @@
 """Most similar sets and exact percentiles against comparisons of everything."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from roadtrace.operators.percentiles import exact_percentiles
 from roadtrace.operators.similarity import _compared, most_similar
@@ -60,3 +61,22 @@ def test_percentiles_by_rank(spark):
     for row in got:
         want = np.percentile(groups[row["road"]], [100 * s for s in shares.values()])
         np.testing.assert_allclose([row[name] for name in shares], want, rtol=1e-9)
+
+
+def test_percentiles_shuffle_rows_once_unless_a_key_is_crowded(spark, tmp_path):
+    rng = np.random.default_rng(11)
+    values = {(road, hour): rng.lognormal(0, 1, 400 if road == 3 else 7)
+              for road in range(6) for hour in range(2)}
+    spark.createDataFrame([(*k, float(v)) for k, vs in values.items() for v in vs],
+                          "road long, hour int, speed double").write.parquet(str(tmp_path / "legs"))
+    legs = spark.read.parquet(str(tmp_path / "legs"))
+    for crowded_rows in (1_000, 100):
+        found = exact_percentiles(legs, ["road", "hour"], "speed", {"mid": 0.5, "high": 0.85},
+                                  (F.count("*").alias("n"),), crowded_rows)
+        if crowded_rows == 1_000:
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange hashpartitioning") == 1
+        got = {(r.road, r.hour): (r.n, r.mid, r.high) for r in found.collect()}
+        assert set(got) == set(values)
+        for k, row in got.items():
+            np.testing.assert_allclose(row, [len(values[k]), *np.percentile(values[k], [50, 85])])
