@@ -59,9 +59,13 @@ def merge_point_batches(spark: SparkSession, data_dir: str, out_dir: str | None
                                                   "lon", "lat")
 
 
-def _match_new_points(batch: DataFrame, road_index: RoadIndex, target: str) -> DataFrame:
-    """The batch's valid points that ``target`` does not hold yet, matched to their roads."""
-    return common.match_points(with_new_keys(typed_points(batch), target), road_index)
+def _match_new_points(batch: DataFrame, road_index: RoadIndex, target: str,
+                      keep: tuple[str, ...], measures: tuple[str, ...] = ()) -> DataFrame:
+    """The batch's valid points that ``target`` does not hold yet, matched to their roads: their columns
+    ``keep``, which alone are written on the way, and ``measures`` of the match."""
+    points = with_new_keys(typed_points(batch), target)
+    needed = dict.fromkeys([*keep, "lon", "lat"])
+    return common.match_points(points.select(*needed), road_index, carry=keep, measures=measures)
 
 
 def stream_map_match_history(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -74,7 +78,10 @@ def stream_map_match_history(spark: SparkSession, data_dir: str, out_dir: str |
     road_index = RoadIndex(common.roads(spark, data_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_rows(_match_new_points(batch, road_index, matches_path).select(
+        append_rows(_match_new_points(
+            batch, road_index, matches_path,
+            keep=(POINT_KEY, TRIP_KEY, "entity_id", "time", "lon", "lat", "key_bucket"),
+            measures=("snap_lon", "snap_lat")).select(
             POINT_KEY, TRIP_KEY, F.col("wlon").alias("lon"), F.col("wlat").alias("lat"),
             "matched_road_id", "snap_lon", "snap_lat", "entity_id", "time", "key_bucket"),
             matches_path)
@@ -100,7 +107,8 @@ def stream_road_traffic_windows(spark: SparkSession, data_dir: str, out_dir: str
     road_index = RoadIndex(common.roads(spark, data_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_rows(_match_new_points(batch, road_index, matches_path).select(
+        append_rows(_match_new_points(
+            batch, road_index, matches_path, keep=(POINT_KEY, TRIP_KEY, "time", "key_bucket")).select(
             POINT_KEY, TRIP_KEY, "matched_road_id", "time", "key_bucket"), matches_path)
 
     run_batches(_history_stream(spark, data_dir, max_files_per_trigger), handle,

@@ -40,7 +40,7 @@ def with_new_keys(batch: DataFrame, target: str, key: str = "point_id",
 
 def append_rows(rows: DataFrame, target: str) -> None:
     """Adds rows of :func:`with_new_keys` to ``target``."""
-    rows.write.mode("append").partitionBy("key_bucket").parquet(target)
+    rows.write.mode("append").option("compression", "zstd").partitionBy("key_bucket").parquet(target)
 
 
 def insert_new_keys(batch: DataFrame, target: str, key: str = "point_id",

@@ -3,8 +3,9 @@
 import datetime as dt
 import os
 
-from roadtrace.plans.streams import (merge_point_batches, stream_late_fix_report,
-                                     stream_map_match_history,
+from roadtrace.operators.spatial import RoadIndex
+from roadtrace.plans.streams import (_match_new_points, merge_point_batches,
+                                     stream_late_fix_report, stream_map_match_history,
                                      stream_vehicle_sessions)
 from roadtrace.sources.tables import POINT_SCHEMA, ROAD_SCHEMA
 from roadtrace.streaming.merge import insert_new_keys, read_merged
@@ -116,3 +117,13 @@ def test_late_fixes_without_rows(spark, tmp_path):
     data = str(tmp_path / "data")
     write_batch(spark, data, "part=0", [])
     assert stream_late_fix_report(spark, data, out_dir=str(tmp_path / "out")).count() == 0
+
+
+def test_only_needed_columns_of_new_points_are_matched(spark, tmp_path):
+    roads = spark.createDataFrame([(1, "LINESTRING (116.2 39.9, 116.4 39.9)")],
+                                  "id long, geometry string")
+    matched = _match_new_points(
+        spark.createDataFrame(feed_rows([1, 2]), POINT_SCHEMA), RoadIndex(roads), str(tmp_path / "matches"),
+        keep=("point_id", "key_bucket"))
+    assert sorted(matched.columns) == ["key_bucket", "matched_road_id", "point_id"]
+    assert sorted(r.point_id for r in matched.collect()) == [1, 2]
