matching_confidence: one search finds both the nearest and the second-nearest road

Symptom: every history point was matched twice, once for its nearest and once for its second-nearest road.
Evidence: over 10 times sf0.1 the second pass read, shuffled and compared all 5.4 million points again, though the list of roads near a point had already held both roads for all but 50,000 of them.
Fix: the first search also returns the distance to the second-nearest road; only points whose second road is far away are searched again, without reading the lists.
Effect: at 1 GB of input CPU 2832 -> 1915 s, shuffle 3.51 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.35 GB, longest task 29 -> 25 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 14663 -> 9512 s, shuffle 20.04 -> 9.63 GB, spill 0.00 -> 0.00 GB, read 16.97 -> 19.32 GB, longest task 121 -> 86 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 2836 -> 1785 s, shuffle 3.51 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.00 -> 3.35 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -47,6 +47,7 @@ SHAPE = ("road_id", "part", "ax", "ay", "bx", "by")
 BEST = T.StructType([T.StructField("d2", T.DoubleType()), T.StructField("road_id", T.LongType()),
                      T.StructField("part", T.IntegerType()), T.StructField("qx", T.DoubleType()),
                      T.StructField("qy", T.DoubleType())])
+BEST_TWO = T.StructType([*BEST.fields, T.StructField("other_d2", T.DoubleType())])
 
 ROAD_ATTRIBUTES = ["highway", "lanes", "maxspeed", "tunnel", "bridge", "roundabout", "oneway"]
 
@@ -171,10 +172,12 @@ def _compare_lists(rows: DataFrame, out: str, kind: T.DataType, compare: Callabl
     return rows.select(*kept, "shapes").mapInArrow(run, schema)
 
 
-def _nearest_listed(rows: DataFrame, kind: str, out: str = "_best") -> DataFrame:
+def _nearest_listed(rows: DataFrame, kind: str, out: str = "_best",
+                    second: bool = False) -> DataFrame:
     """The nearest of each row's ``shapes`` to ``_px``, ``_py`` as ``out``, null without a shape.
     Ties go to the lowest road and its first segment. Shapes of the road in column ``_not``, if
-    there is one, don't count."""
+    there is one, don't count. With ``second``, ``out`` also has ``other_d2``, the squared distance to
+    the nearest listed shape of any other road, infinite if there is none."""
     def compare(values: dict, sizes: np.ndarray, shapes: dict) -> pa.Array:
         px, py = (np.repeat(np.asarray(values[c]), sizes) for c in ("_px", "_py"))
         qx, qy, d2 = nearest_on_shapes(px, py, *(shapes[c] for c in SHAPE[2:]), kind)
@@ -188,12 +191,16 @@ def _nearest_listed(rows: DataFrame, kind: str, out: str = "_best") -> DataFrame
         hits = np.flatnonzero(d2 == np.repeat(least, sizes))
         first = hits[np.searchsorted(hits, starts)]
         none = np.isinf(least)
-        return pa.StructArray.from_arrays(
-            [pa.array(least), pa.array(shapes["road_id"][first]), pa.array(shapes["part"][first]),
-             *(pa.nulls(len(first), pa.float64()) if q is None else pa.array(q[first])
-               for q in (qx, qy))], BEST.names, mask=pa.array(none))
+        columns = [pa.array(least), pa.array(shapes["road_id"][first]), pa.array(shapes["part"][first]),
+                   *(pa.nulls(len(first), pa.float64()) if q is None else pa.array(q[first])
+                     for q in (qx, qy))]
+        if second:
+            d2[shapes["road_id"] == np.repeat(shapes["road_id"][first], sizes)] = np.inf
+            columns.append(pa.array(np.minimum.reduceat(d2, starts)))
+        return pa.StructArray.from_arrays(columns, best.names, mask=pa.array(none))
 
-    return _compare_lists(rows, out, BEST, compare)
+    best = BEST_TWO if second else BEST
+    return _compare_lists(rows, out, best, compare)
 
 
 def _with_tile(shapes: DataFrame, size: float) -> DataFrame:
@@ -339,11 +346,15 @@ def nearest_road(points: DataFrame, roads, x: str | F.Column = "lon", y: str | F
                  key: str | tuple[str, ...] = "point_id",
                  other_than: str | None = None,
                  measures: tuple[str, ...] | None = None,
-                 carry: tuple[str, ...] | None = None, copies: bool = False) -> DataFrame:
+                 carry: tuple[str, ...] | None = None, copies: bool = False,
+                 beyond_reach: bool = False) -> DataFrame:
     """Exact nearest road for every point; every point gets one, however far.
 
-    ``other_than`` names a column with a road id that doesn't count for its point, so that a second
-    call finds the second-nearest road; it is null where there is no other road.
+    With ``second_distance`` in ``measures``, the same search gives the distance to the second-nearest
+    road where the lists settle it, and null elsewhere (``by="geometry"`` only). ``other_than`` names a
+    column with a road id that doesn't count for its point, so that a second call finds the
+    second-nearest road at any distance; it is null where there is no other road. ``beyond_reach`` says
+    that the lists are known not to settle any of the points, so they aren't read.
 
     ``points`` needs finite ``x``/``y`` (WGS-84 degrees, columns or expressions over them) and
     ``key``, one column or several, unique per row; with ``copies``, rows that share it are copies and
@@ -377,17 +388,24 @@ def nearest_road(points: DataFrame, roads, x: str | F.Column = "lon", y: str | F
     added = {"matched_road_id": F.col("_best.road_id")} | {
         name: F.expr(c) for name, c in MEASURES[index.kind].items()
         if measures is None or name in measures}
+    second = "second_distance" in (measures or ())
+    if second and index.kind != "segment":
+        raise ValueError("second_distance needs by='geometry'")
     first, once = points, tuple(keys) if copies else ()
-    for level in index.levels:
-        first = _nearest_listed(index.with_cell_lists(first.drop(*position), position, level,
-                                                      broadcast_rows, once), index.kind, "_found")
+    if beyond_reach:
+        first = points.withColumns(position | {"_best": F.lit(None).cast(BEST)})
+    for level in [] if beyond_reach else index.levels:
+        first = _nearest_listed(index.with_cell_lists(first.drop(*position), position, level, broadcast_rows,
+                                                      once), index.kind, "_found", second)
         best = F.least("_best", "_found") if "_best" in first.columns else F.col("_found")
         first, once = first.withColumn("_best", best).drop("_found"), ()
     reach = CERTAIN_SHARE * index.cell_deg
     certain = F.when(F.col("_best.d2") < reach * reach, F.col("_best"))
+    other = F.col("_best.other_d2")
+    listed = {"second_distance": F.when(other < reach * reach, F.sqrt(other))} if second else {}
     # Only points that are still to be matched keep their position.
     first = materialize(first.withColumn("_best", certain).select(
-        *(points.columns if carry is None else carry), *(c.alias(n) for n, c in added.items()),
+        *(points.columns if carry is None else carry), *(c.alias(n) for n, c in (added | listed).items()),
         *(F.when(F.col("_best").isNull(), F.col(c)).alias(c) for c in position)), "match-round")
 
     far = materialize(first.where("matched_road_id is null").drop(*added), "far-points")

@@ -316,16 +316,20 @@ def matching_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance from each valid history point to its nearest and to its second-nearest road, and the
     gap between them, which is small where the match is ambiguous."""
     index = RoadIndex(common.roads(spark, data_dir))
-    first = common.matched_history(spark, data_dir, index, measures=("snap_distance",),
-                                   carry=(POINT_KEY, "lon", "lat")).select(
-        POINT_KEY, "lon", "lat", F.col("matched_road_id").alias("first_road"),
-        F.round("snap_distance", 6).alias("distance"))
-    second = common.match_points(first, index, other_than="first_road", measures=("snap_distance",),
-                                 carry=(POINT_KEY, "first_road", "distance")) \
-        .withColumn("second_distance", F.round("snap_distance", 6))
-    return second.select(POINT_KEY, F.col("first_road").alias("matched_road_id"), "distance",
-                         "second_distance",
-                         (F.col("second_distance") - F.col("distance")).alias("gap"))
+    first = common.matched_history(spark, data_dir, index, measures=("snap_distance", "second_distance"),
+                                   carry=(POINT_KEY, "lon", "lat")) \
+        .select(POINT_KEY, "lon", "lat", F.col("matched_road_id").alias("first_road"),
+                F.round("snap_distance", 6).alias("distance"), "second_distance")
+    # The search for the nearest road already meets the second-nearest one, unless that is far away.
+    carry = (POINT_KEY, "first_road", "distance")
+    far = common.match_points(first.where("second_distance is null"), index, other_than="first_road",
+                              measures=("snap_distance",), carry=carry, beyond_reach=True)
+    both = first.where("second_distance is not null").select(*carry, "second_distance") \
+        .unionByName(far.select(*carry, F.col("snap_distance").alias("second_distance"))) \
+        .withColumn("second_distance", F.round("second_distance", 6))
+    return both.select(POINT_KEY, F.col("first_road").alias("matched_road_id"), "distance",
+                       "second_distance",
+                       (F.col("second_distance") - F.col("distance")).alias("gap"))
 
 
 def similar_trips(spark: SparkSession, data_dir: str) -> DataFrame:

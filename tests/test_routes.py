@@ -4,7 +4,10 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from roadtrace.operators.routes import CHANGE_COST, cheapest_roads
-from roadtrace.operators.spatial import RoadIndex, nearest_road, roads_near
+from roadtrace.operators.spatial import CERTAIN_SHARE, RoadIndex, nearest_road, roads_near
+from roadtrace.plans.common import history_points, with_wgs
+from roadtrace.plans.history import matching_confidence
+from roadtrace.sources.tables import POINT_SCHEMA, ROAD_SCHEMA
 
 
 def wkt(vertices):
@@ -104,6 +107,42 @@ def test_second_nearest_road(spark):
         assert np.isclose(row["snap_distance"], sorted(away.values())[1], atol=1e-12)
 
 
+def test_second_distance_of_the_first_search(spark):
+    roads, found = grid_roads(), trips(6)
+    index, points = frames(spark, roads, found)
+    rows = nearest_road(points, index, measures=("snap_distance", "second_distance")).collect()
+    assert len(rows) == points.count()
+    for row in rows:
+        away = distances(found[row["point_id"] // 1000][row["point_id"] % 1000], roads)
+        nearest, second = sorted(away.values())[:2]
+        assert np.isclose(row["snap_distance"], nearest, atol=1e-12)
+        if second < CERTAIN_SHARE * index.cell_deg:
+            assert np.isclose(row["second_distance"], second, atol=1e-12)
+        else:
+            assert row["second_distance"] is None
+
+
+def test_confidence_of_odd_points(spark, tmp_path):
+    # Made-up fixes: one by two roads, one by a single road, one far away, a copy, two that can't be read.
+    at = {1: "[116.4,39.9]", 2: "[116.419,39.9]", 3: "(121.5, 31.2)", 4: None, 5: "[1]"}
+    rows = [(i, "trajectory", None, 5, at[i], None) for i in (1, 2, 3, 4, 5, 1)]
+    spark.createDataFrame(rows, POINT_SCHEMA).write.parquet(str(tmp_path / "traj_points.parquet"))
+    places = {r.point_id: np.array([r.wlon, r.wlat])
+              for r in with_wgs(history_points(spark, str(tmp_path))).collect()}
+    x, y = places[1]
+    roads = {1: [(x, y - 1e-4), (x + 0.02, y - 1e-4)], 2: [(x, y + 5e-4), (x + 1e-3, y + 5e-4)]}
+    spark.createDataFrame([{"id": i, "geometry": wkt([tuple(map(float, p)) for p in v])}
+                           for i, v in roads.items()], ROAD_SCHEMA) \
+        .write.parquet(str(tmp_path / "roads.parquet"))
+    rows = matching_confidence(spark, str(tmp_path)).collect()
+    assert sorted(r.point_id for r in rows) == [1, 2, 3]
+    for row in rows:
+        (nearest, road), (second, _) = sorted((d, i) for i, d in
+                                              distances(places[row.point_id], roads).items())
+        assert row.matched_road_id == road
+        assert np.allclose([row.distance, row.second_distance], [nearest, second], atol=1e-6)
+
+
 def test_no_second_road(spark):
     index, points = frames(spark, {7: [(0.0, 0.0), (1e-3, 0.0)]}, {0: [(0.0, 1e-4), (0.5, 0.5)]})
     first = points.withColumn("first", F.lit(7).cast("long"))
