@@ -50,7 +50,7 @@ def merge_point_batches(spark: SparkSession, data_dir: str, out_dir: str | None
     points_path, quarantine_path = os.path.join(out, "points"), os.path.join(out, "quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        insert_new_keys(typed_points(batch), points_path)
+        insert_new_keys(typed_points(batch, copies=True), points_path)
         insert_new_keys(quarantined_points(batch), quarantine_path)
 
     run_batches(_history_stream(spark, data_dir, max_files_per_trigger), handle,

@@ -8,7 +8,7 @@ from roadtrace.plans.streams import (_match_new_points, merge_point_batches,
                                      stream_late_fix_report, stream_map_match_history,
                                      stream_vehicle_sessions)
 from roadtrace.sources.tables import POINT_SCHEMA, ROAD_SCHEMA
-from roadtrace.streaming.merge import insert_new_keys, read_merged
+from roadtrace.streaming.merge import insert_new_keys, read_merged, with_new_keys
 
 
 def feed_rows(ids, trip=1, entity=5, minutes=None):
@@ -20,6 +20,11 @@ def feed_rows(ids, trip=1, entity=5, minutes=None):
              entity, f"[{116.0 + i * 1e-4:.6f},39.000000]", trip) for i in ids]
 
 
+def hash_tables(rows):
+    """How many steps of the plan of ``rows`` hold their input in a hash table."""
+    return rows._jdf.queryExecution().executedPlan().toString().count("HashAggregate(")
+
+
 def write_batch(spark, folder, name, rows):
     spark.createDataFrame(rows, POINT_SCHEMA).coalesce(1).write.parquet(
         os.path.join(folder, "traj_points.parquet", name))
@@ -127,3 +132,17 @@ def test_only_needed_columns_of_new_points_are_matched(spark, tmp_path):
         keep=("point_id", "key_bucket"))
     assert sorted(matched.columns) == ["key_bucket", "matched_road_id", "point_id"]
     assert sorted(r.point_id for r in matched.collect()) == [1, 2]
+
+
+def test_merged_points_are_held_once(spark, tmp_path, monkeypatch):
+    held = []
+
+    def watched(batch, target):
+        held.append(hash_tables(with_new_keys(batch, target)))
+        insert_new_keys(batch, target)
+
+    monkeypatch.setattr("roadtrace.plans.streams.insert_new_keys", watched)
+    data = str(tmp_path / "data")
+    write_batch(spark, data, "part=0", feed_rows([1, 2, 2]))
+    assert sorted(r.point_id for r in merge_point_batches(spark, data, str(tmp_path / "out")).collect()) == [1, 2]
+    assert held[0] == 2  # one before the shuffle and one after it
