@@ -63,7 +63,7 @@ def _match_new_points(batch: DataFrame, road_index: RoadIndex, target: str,
                       keep: tuple[str, ...], measures: tuple[str, ...] = ()) -> DataFrame:
     """The batch's valid points that ``target`` does not hold yet, matched to their roads: their columns
     ``keep``, which alone are written on the way, and ``measures`` of the match."""
-    points = with_new_keys(typed_points(batch), target)
+    points = with_new_keys(typed_points(batch, copies=True), target)
     needed = dict.fromkeys([*keep, "lon", "lat"])
     return common.match_points(points.select(*needed), road_index, carry=keep, measures=measures)
 

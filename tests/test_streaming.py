@@ -134,6 +134,23 @@ def test_only_needed_columns_of_new_points_are_matched(spark, tmp_path):
     assert sorted(r.point_id for r in matched.collect()) == [1, 2]
 
 
+def test_new_points_are_held_once_before_matching(spark, tmp_path, monkeypatch):
+    roads = spark.createDataFrame([(1, "LINESTRING (116.2 39.9, 116.4 39.9)")],
+                                  "id long, geometry string")
+    held = []
+
+    def watched(batch, target):
+        held.append(hash_tables(rows := with_new_keys(batch, target)))
+        return rows
+
+    monkeypatch.setattr("roadtrace.plans.streams.with_new_keys", watched)
+    matched = _match_new_points(
+        spark.createDataFrame(feed_rows([1, 2, 2]), POINT_SCHEMA), RoadIndex(roads),
+        str(tmp_path / "matches"), keep=("point_id",))
+    assert sorted(r.point_id for r in matched.collect()) == [1, 2]
+    assert held == [2]  # one before the shuffle and one after it
+
+
 def test_merged_points_are_held_once(spark, tmp_path, monkeypatch):
     held = []
 
